@@ -86,3 +86,8 @@ def hour_of(col: Column | str) -> Column:
     """Zone-less timestamp truncated to the hour."""
     c = F.col(col) if isinstance(col, str) else col
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal that does not depend on the session or Python time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
