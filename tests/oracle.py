@@ -39,6 +39,8 @@ def _norm(v):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
