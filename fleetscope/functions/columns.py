@@ -79,7 +79,10 @@ def os_edition_of(caption: Column) -> Column:
 def ts_micros(col: Column | str) -> Column:
     """Microseconds since the epoch of a zone-less timestamp, independent of the session zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    day_us = F.unix_date(F.to_date(c)).cast("bigint") * 86_400_000_000
+    time_us = F.hour(c).cast("bigint") * 3_600_000_000 + F.minute(c).cast("bigint") * 60_000_000
+    sec_us = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    return day_us + time_us + sec_us
 
 
 def hour_of(col: Column | str) -> Column:

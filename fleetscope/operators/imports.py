@@ -121,7 +121,7 @@ def apply_imports(devices: DataFrame, plan: DataFrame, id_base: int) -> DataFram
     """
     acts = plan.filter(F.col("action") != "mac_conflict")
     name_u = F.upper(F.trim("computer_name"))
-    new_id = F.lit(id_base) + F.abs(F.xxhash64(name_u) % F.lit(10**12))
+    new_id = F.lit(id_base) + F.abs(F.xxhash64(F.col("name_u")) % F.lit(10**12))
     deleted = acts.filter(F.col("action") == "replace_discovered").select("machine_id")
     updates = (
         acts.filter(F.col("action").isin("change_mac", "reinstall"))

@@ -253,7 +253,7 @@ def device_inventory(
     left-joins on ``machine_id``; Catalyst prunes every unused column.
     """
     ws = active_workstations(devices)
-    bios_l = latest_bios(bios, devices)
+    bios_l = latest_bios(bios)
     cpu = cpu_rollup(cpus)
     mem = memory_rollup(memory)
     disk = disk_rollup(disks)
@@ -289,7 +289,7 @@ def device_inventory(
         F.col("slot_count").alias("MemorySlotCount"),
         F.col("bios_date").alias("BIOSDate"),
         F.col("bios_manufacturer").alias("BIOSManufacturer"),
-        F.col("smbios_guid").alias("BIOSGuid"),
+        F.when(F.col("instance_key").isNotNull(), F.col("smbios_guid")).alias("BIOSGuid"),
         F.col("bios_version").alias("BIOSversion"),
         F.col("total_mb").alias("TotalDiskSpace"),
         F.col("free_mb").alias("FreeDiskSpace"),

@@ -19,7 +19,7 @@ def inventory_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_inventory_export(spark: SparkSession, root: str) -> DataFrame:
-    """Build the inventory, write it as ``inventory_M-d-yyyy`` and return the written report."""
+    """Build the inventory, write it as ``inventory_M-d-yyyy`` and return the report."""
     report = inventory_report(spark, root)
-    path = write_csv_report(report, output_dir(spark, "reports"), "inventory", AS_OF_DATE)
-    return spark.read.option("header", True).schema(report.schema).csv(path).orderBy("MachineID")
+    write_csv_report(report, output_dir(spark, "reports"), "inventory", AS_OF_DATE)
+    return report
