@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +56,12 @@ def _run(stream: DataFrame, checkpoint: str, sink: str, transform, mode: str = "
     query.awaitTermination()
 
 
-def _read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
+def _read_sink(spark: SparkSession, sink: str, ddl: str) -> DataFrame:
+    """The sink's batches, or an empty table of the sink's columns before the first batch."""
     try:
         return spark.read.parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
+    except AnalysisException:
+        return spark.createDataFrame([], f"{ddl}, batch_id int")
 
 
 def hourly_online_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, delay: str = HOURLY_DELAY) -> DataFrame:
@@ -83,7 +85,7 @@ def hourly_online_stream(spark: SparkSession, folder: str, pattern: str, schema,
     )
     sink = f"{out}/sink"
     _run(agg, f"{out}/checkpoint", sink, lambda b, _: b)
-    rows = spark.read.parquet(sink)
+    rows = _read_sink(spark, sink, "hour timestamp_ntz, internet bigint, intranet bigint, gateway bigint")
     latest = rows.groupBy("hour").agg(F.max(F.struct("batch_id", "internet", "intranet", "gateway")).alias("l"))
     return latest.select("hour", "l.internet", "l.intranet", "l.gateway")
 
@@ -109,7 +111,7 @@ def status_volume_stream(spark: SparkSession, folder: str, pattern: str, schema,
 
     sink = f"{out}/sink"
     _run(fresh, f"{out}/checkpoint", sink, count_batch, mode="append")
-    return spark.read.parquet(sink).groupBy("day", "component").agg(F.sum("messages").alias("messages"))
+    return _read_sink(spark, sink, "day date, component string, messages bigint").groupBy("day", "component").agg(F.sum("messages").alias("messages"))
 
 
 def scan_matches_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str) -> DataFrame:
@@ -122,7 +124,8 @@ def scan_matches_stream(spark: SparkSession, folder: str, pattern: str, schema,
 
     sink = f"{out}/sink"
     _run(lines, f"{out}/checkpoint", sink, scans, mode="append")
-    return spark.read.parquet(sink).select("host", "file_path", "line_no", "ts")
+    rows = _read_sink(spark, sink, "host string, file_path string, line_no bigint, ts timestamp_ntz")
+    return rows.select("host", "file_path", "line_no", "ts")
 
 
 def inbox_backlog_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str) -> DataFrame:
@@ -130,7 +133,8 @@ def inbox_backlog_stream(spark: SparkSession, folder: str, pattern: str, schema,
     listing = landed(spark, folder, pattern, schema)
     sink = f"{out}/sink"
     _run(listing, f"{out}/checkpoint", sink, lambda b, _: inbox_backlog(b), mode="append")
-    return spark.read.parquet(sink).withColumnRenamed("batch_id", "snapshot").select("snapshot", "directory", "files")
+    rows = _read_sink(spark, sink, "directory string, files bigint")
+    return rows.withColumnRenamed("batch_id", "snapshot").select("snapshot", "directory", "files")
 
 
 def _state_dir(spark: SparkSession, name: str, root: str) -> str:
