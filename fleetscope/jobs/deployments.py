@@ -90,3 +90,21 @@ FROM u JOIN devices d ON d.machine_id = u.machine_id
 WHERE u.rule_id = {METERING_RULE_ID}
   AND date_diff('day', CAST(u.last_usage AS DATE), DATE '{AS_OF_DATE.isoformat()}') < {METERING_DAYS}
 """
+
+
+def deployment_state_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return dep.deployment_state_matrix(Fleet(spark, root).deployment_results)
+
+
+DEPLOYMENT_STATE_MATRIX_SQL = """
+WITH r AS (
+  SELECT collection_name, machine_id, CAST(floor(enforcement_state / 1000.0) AS INTEGER) AS c
+  FROM deployment_results WHERE enforcement_state IS NOT NULL)
+SELECT collection_name, count(DISTINCT machine_id) AS devices,
+  count(DISTINCT CASE WHEN c = 1 THEN machine_id END) AS success,
+  count(DISTINCT CASE WHEN c = 2 THEN machine_id END) AS in_progress,
+  count(DISTINCT CASE WHEN c = 3 THEN machine_id END) AS requirements_not_met,
+  count(DISTINCT CASE WHEN c = 4 THEN machine_id END) AS unknown,
+  count(DISTINCT CASE WHEN c = 5 THEN machine_id END) AS failed
+FROM r GROUP BY 1
+"""

@@ -177,3 +177,29 @@ h AS (
 SELECT split_part(h.file_path, '/', 2) AS host, {_fw('d')} AS domain_state, {_fw('p')} AS private_state, {_fw('u')} AS public_state
 FROM h
 """
+
+
+STALE_SCAN_DAYS = 7
+
+
+def stale_scan_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts whose last successful update scan is missing or older than a week before the reporting day."""
+    from fleetscope.jobs.settings import AS_OF
+
+    return lg.stale_scan_hosts(_trace_records(spark, root), AS_OF, STALE_SCAN_DAYS)
+
+
+def _stale_sql() -> str:
+    from fleetscope.jobs.settings import AS_OF
+
+    return f"""
+WITH t AS ({TRACE_RECORDS_SQL}),
+h AS (SELECT DISTINCT host FROM t),
+l AS (SELECT host, max(ts) AS last_scan FROM t WHERE contains(lower(message), 'successfully completed scan.') GROUP BY 1)
+SELECT h.host, l.last_scan, CAST(date_diff('day', CAST(l.last_scan AS DATE), DATE '{AS_OF.date().isoformat()}') AS INTEGER) AS days_since
+FROM h LEFT JOIN l ON l.host = h.host
+WHERE l.last_scan IS NULL OR date_diff('day', CAST(l.last_scan AS DATE), DATE '{AS_OF.date().isoformat()}') > {STALE_SCAN_DAYS}
+"""
+
+
+STALE_SCAN_HOSTS_SQL = _stale_sql()

@@ -337,3 +337,43 @@ def matching_enrollments(snapshots: DataFrame, url: str) -> DataFrame:
     )
     return regs.groupBy("machine_id", prop("Path").alias("path")).agg(F.max("collected_at").alias("seen_at"))
 
+
+
+def wmi_datetime(text: F.Column) -> F.Column:
+    """A WMI date string ``yyyyMMddHHmmss.ffffff+zzz`` as a zone-less timestamp (NULL if malformed)."""
+    digits = F.regexp_extract(text, r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})", 0)
+    return F.when(
+        digits != "",
+        F.try_make_timestamp_ntz(
+            F.substring(text, 1, 4).try_cast("int"), F.substring(text, 5, 2).try_cast("int"),
+            F.substring(text, 7, 2).try_cast("int"), F.substring(text, 9, 2).try_cast("int"),
+            F.substring(text, 11, 2).try_cast("int"), F.substring(text, 13, 2).try_cast("int"),
+        ),
+    )
+
+
+def _formatted(text: F.Column) -> F.Column:
+    return F.coalesce(F.date_format(wmi_datetime(text), "yyyy/MM/dd HH:mm:ss"), F.lit("N/A"))
+
+
+def client_deployments(assignments: DataFrame, distributions: DataFrame) -> DataFrame:
+    """Compliance, application, update, package and task-sequence deployments per host, by id.
+
+    ``assignments`` (machine_id, kind in 'compliance'/'application'/'update', assignment_id,
+    assignment_name, start_time, deadline) and ``distributions`` (machine_id, class_name, adv_id,
+    pkg_name, start_time); distributions of class ``CCM_TaskSequence`` are task sequences, the rest
+    packages. Dates are WMI strings, shown as ``yyyy/MM/dd HH:mm:ss`` or ``N/A``.
+    """
+    a = assignments.select(
+        "machine_id", "kind", F.col("assignment_id").alias("id"), F.col("assignment_name").alias("name"),
+        _formatted(F.col("start_time")).alias("start"), _formatted(F.col("deadline")).alias("deadline"),
+    )
+    d = distributions.select(
+        "machine_id",
+        F.when(F.col("class_name") == "CCM_TaskSequence", F.lit("task_sequence")).otherwise(F.lit("package")).alias("kind"),
+        F.col("adv_id").alias("id"), F.col("pkg_name").alias("name"),
+        _formatted(F.col("start_time")).alias("start"),
+    )
+    return a.unionByName(d, allowMissingColumns=True).withColumn(
+        "deadline", F.coalesce("deadline", F.lit("N/A"))
+    ).orderBy("machine_id", "id")

@@ -101,3 +101,24 @@ def metered_usage(
     return kept.join(devices.select("machine_id", "name", "domain", "client"), "machine_id").select(
         "machine_id", "name", "domain", "client", "file_name", "last_usage"
     )
+
+
+# Enforcement-state classes by thousands digit, in report order.
+STATE_CLASSES = [(1, "success"), (2, "in_progress"), (3, "requirements_not_met"), (4, "unknown"), (5, "failed")]
+
+
+def deployment_state_matrix(results: DataFrame) -> DataFrame:
+    """Per target collection: distinct devices, and distinct devices with a row in each state class.
+
+    One aggregation per (collection, device) with class flags, then sums per
+    collection; the fleet-wide collection is combined map-side at both steps.
+    """
+    cls = F.floor(F.col("enforcement_state") / 1000)
+    per_device = (
+        results.filter(F.col("enforcement_state").isNotNull())
+        .groupBy("collection_name", "machine_id")
+        .agg(*[F.max((cls == k).cast("int")).alias(name) for k, name in STATE_CLASSES])
+    )
+    return per_device.groupBy("collection_name").agg(
+        F.count(F.lit(1)).alias("devices"), *[F.sum(name).cast("bigint").alias(name) for _, name in STATE_CLASSES]
+    )

@@ -97,3 +97,17 @@ def firewall_state(lines: DataFrame) -> DataFrame:
         F.element_at(F.split("file_path", "/"), 2).alias("host"),
         *[f"{p.lower()}_state" for p in FIREWALL_PROFILES],
     )
+
+
+def stale_scan_hosts(records: DataFrame, as_of, days: int) -> DataFrame:
+    """Hosts with trace logs whose last successful scan is missing or older than ``days`` before ``as_of``."""
+    from fleetscope.functions.columns import ntz_literal
+
+    hosts = records.select("host").distinct()
+    last = scan_completions(records).groupBy("host").agg(F.max("ts").alias("last_scan"))
+    cutoff = ntz_literal(as_of)
+    return (
+        hosts.join(last, "host", "left")
+        .withColumn("days_since", F.datediff(cutoff, F.col("last_scan")))
+        .filter(F.col("last_scan").isNull() | (F.col("days_since") > days))
+    )

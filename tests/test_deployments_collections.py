@@ -12,6 +12,7 @@ CASES = [
     (dj.deployment_success_by_site, dj.DEPLOYMENT_SUCCESS_BY_SITE_SQL),
     (dj.approx_devices_per_assignment, dj.APPROX_DEVICES_PER_ASSIGNMENT_SQL),
     (dj.metered_usage, dj.METERED_USAGE_SQL),
+    (dj.deployment_state_matrix, dj.DEPLOYMENT_STATE_MATRIX_SQL),
     (cj.collections_by_name, cj.COLLECTIONS_BY_NAME_SQL),
     (cj.collection_dependencies, cj.COLLECTION_DEPENDENCIES_SQL),
     (cj.collection_dependency_closure, cj.COLLECTION_DEPENDENCY_CLOSURE_SQL),
