@@ -43,30 +43,55 @@ def _parse_ts(date: F.Column, time12: F.Column) -> F.Column:
     )
 
 
+BLOCK_LINES = 1 << 16
+
+
+def _last_marks(rows: DataFrame) -> DataFrame:
+    """Add ``_rec`` (last start line at or before each line) and ``_end`` (last closing line before it).
+
+    Lines are cut into blocks of ``BLOCK_LINES`` consecutive line numbers;
+    running maxima are taken within each block, and the value carried in from
+    earlier blocks comes from a per-block summary (one row per block). A huge
+    file is therefore spread over many tasks instead of one.
+    """
+    rows = rows.withColumn("_blk", F.floor(F.col("line_no") / BLOCK_LINES))
+    in_block = Window.partitionBy("file_path", "_blk").orderBy("line_no")
+    starts = F.when(F.col("_start"), F.col("line_no"))
+    ends = F.when(F.col("_close"), F.col("line_no"))
+    local = rows.withColumn(
+        "_rec_local", F.max(starts).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn("_end_local", F.max(ends).over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
+    blocks = rows.groupBy("file_path", "_blk").agg(F.max(starts).alias("_s"), F.max(ends).alias("_e"))
+    earlier = Window.partitionBy("file_path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(
+        "file_path", "_blk", F.max("_s").over(earlier).alias("_rec_carry"), F.max("_e").over(earlier).alias("_end_carry")
+    )
+    return local.join(carry, ["file_path", "_blk"], "left").select(
+        "file_path", "line_no", "line", "_start", "_close",
+        F.coalesce("_rec_local", "_rec_carry").alias("_rec"),
+        F.coalesce("_end_local", "_end_carry").alias("_end"),
+    )
+
+
 def parse_trace_lines(lines: DataFrame, prefix: str = "clientlogs/") -> tuple[DataFrame, DataFrame]:
     """(records, quarantined lines) from landed trace-log lines under ``prefix``.
 
-    Per file the lines are scanned in order once: a running count of closing
-    lines and the last start line tell each line which record it belongs to
-    and whether that record has already closed. Lines before the first start,
-    after a record closed, or in a record that never closes are quarantined.
+    A line belongs to the record of the last start line at or before it,
+    unless a closing line came between them. Lines before the first start,
+    after a record closed, or in a record that never closes are quarantined;
+    only complete records are assembled into text.
     """
     rows = lines.filter(F.col("file_path").startswith(prefix)).select("file_path", "line_no", "line")
-    ordered = Window.partitionBy("file_path").orderBy("line_no")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    has_start = F.instr("line", START) > 0
-    has_end = F.col("line").rlike(END_PATTERN)
-    marked = rows.withColumn("_start", has_start).withColumn(
-        "_ends_before", F.coalesce(F.sum(has_end.cast("int")).over(before), F.lit(0))
-    )
-    marked = marked.withColumn("_rec", F.max(F.when(F.col("_start"), F.col("line_no"))).over(running)).withColumn(
-        "_rec_ends", F.max(F.when(F.col("_start"), F.col("_ends_before"))).over(running)
+    marked = _last_marks(
+        rows.withColumn("_start", F.instr("line", START) > 0).withColumn("_close", F.col("line").rlike(END_PATTERN))
     )
-    inside = F.col("_rec").isNotNull() & (F.col("_ends_before") == F.col("_rec_ends"))
+    inside = F.col("_rec").isNotNull() & (F.col("_end").isNull() | (F.col("_end") < F.col("_rec")))
     member = marked.filter(inside)
     stray = marked.filter(~inside).select("file_path", "line_no", "line")
-    grouped = member.groupBy("file_path", F.col("_rec").alias("line_no")).agg(
+    closed = member.groupBy("file_path", "_rec").agg(F.max(F.col("_close").cast("int")).alias("_closed"))
+    member = member.join(closed, ["file_path", "_rec"])
+    unclosed = member.filter(F.col("_closed") == 0).select("file_path", "line_no", "line")
+    grouped = member.filter(F.col("_closed") == 1).groupBy("file_path", F.col("_rec").alias("line_no")).agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
     )
     texts = grouped.select(
@@ -92,4 +117,5 @@ def parse_trace_lines(lines: DataFrame, prefix: str = "clientlogs/") -> tuple[Da
         _field(7).try_cast("int").alias("thread"),
         _field(8).alias("source_file"),
     )
-    return records, stray.unionByName(bad.select("file_path", "line_no", "line"))
+    quarantine = stray.unionByName(unclosed).unionByName(bad.select("file_path", "line_no", "line"))
+    return records, quarantine

@@ -31,3 +31,31 @@ CASES = [
 def test_matches_sql(spark, job, sql, sf):
     root = data_dir(sf)
     assert_same(job(spark, root), root, sql)
+
+
+def test_trace_parser_blocks_and_quarantine(spark, monkeypatch):
+    """Records spanning block edges parse the same; stray, unclosed and junk lines are quarantined."""
+    from fleetscope.sources import trace_log
+
+    # Invented log lines for the test.
+    rec = '<![LOG[{m}]LOG]!><time="10:00:0{s}.000+060" date="06-01-2026" component="c" context="" type="1" thread="7" file="a.cpp:1">'
+    lines = [
+        "junk before any record",
+        rec.format(m="one", s=1),
+        "<![LOG[two starts",
+        "continues",
+        'and ends]LOG]!><time="10:00:02.000-120" date="06-01-2026" component="c" context="" type="" thread="8" file="b.cpp:2">',
+        "stray after a record",
+        "<![LOG[never closes",
+        "still open",
+        rec.format(m="three", s=3),
+    ]
+    df = spark.createDataFrame(
+        [("clientlogs/H1/x.log", i + 1, text) for i, text in enumerate(lines)], "file_path string, line_no long, line string"
+    )
+    for block in (2, 3, 1 << 16):
+        monkeypatch.setattr(trace_log, "BLOCK_LINES", block)
+        records, bad = trace_log.parse_trace_lines(df)
+        got = sorted((r.line_no, r.message, r.bias, r.severity) for r in records.collect())
+        assert got == [(2, "one", 60, 1), (3, "two starts\ncontinues\nand ends", -120, None), (9, "three", 60, 1)]
+        assert sorted(r.line_no for r in bad.collect()) == [1, 6, 7, 8]
