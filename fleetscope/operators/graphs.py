@@ -1,10 +1,12 @@
 """Reachability over edge DataFrames by iterated joins (breadth-first, semi-naive).
 
 Each round joins only the newest frontier with the edges and removes pairs
-already reached, so work per round is proportional to the new pairs. The
-reached set is checkpointed every round to keep lineage short and to survive
-executor loss. The loop stops when a round adds nothing; one count per round
-is the only value that reaches the driver.
+already reached, so work per round is proportional to the new pairs. A
+round's new pairs are persisted (recomputable from a short lineage) and the
+reached set is checkpointed every ``CHECKPOINT_EVERY`` rounds, which keeps
+lineage bounded and lets a lost executor recover from the last checkpoint.
+The loop stops when a round adds nothing; one count per round is the only
+value that reaches the driver.
 """
 
 from __future__ import annotations
@@ -14,17 +16,24 @@ from pyspark.sql import functions as F
 
 from fleetscope.session import cut_lineage
 
+CHECKPOINT_EVERY = 8
 
-def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+
+def _materialised(df: DataFrame) -> tuple[DataFrame, int]:
+    kept = df.persist()
+    return kept, kept.count()
+
+
+def shortest_hops(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """All (src, dst) with dst reachable from src by one or more edges, with the fewest hops.
 
-    ``edges`` has columns ``src`` and ``dst`` (non-null). A node reaches
-    itself only through a cycle. Cycles terminate because a pair is reached once.
+    ``edges`` has columns ``src`` and ``dst``. A node reaches itself only
+    through a cycle. Cycles terminate because a pair is reached once.
     """
-    e = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    e = cut_lineage(e)
+    e = cut_lineage(edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     reached = cut_lineage(e.withColumn("hops", F.lit(1)))
     frontier = reached
+    held = []
     for depth in range(2, max_rounds + 1):
         step = (
             frontier.select("src", F.col("dst").alias("mid"))
@@ -32,25 +41,35 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .select("src", "dst")
             .distinct()
         )
-        new = step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti").withColumn("hops", F.lit(depth))
-        new = cut_lineage(new)
-        if new.isEmpty():
+        new, n = _materialised(step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti").withColumn("hops", F.lit(depth)))
+        if n == 0:
+            new.unpersist()
             break
-        reached = cut_lineage(reached.unionByName(new))
+        held.append(new)
+        reached = reached.unionByName(new)
+        if depth % CHECKPOINT_EVERY == 0:
+            reached = cut_lineage(reached)
+            for part in held[:-1]:
+                part.unpersist()
+            held = held[-1:]
         frontier = new
     return reached.withColumn("hops", F.col("hops").cast("int"))
 
 
-def reachable_from(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable_from(seeds: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Nodes reachable from ``seeds`` (column ``node``) along ``edges`` (src, dst), seeds included."""
-    e = cut_lineage(edges.select("src", "dst").distinct())
-    reached = cut_lineage(seeds.select("node").distinct())
+    e = edges.select("src", "dst").distinct().persist()
+    reached, n = _materialised(seeds.select("node").distinct())
     frontier = reached
-    for _ in range(max_rounds):
+    for depth in range(1, max_rounds + 1):
+        if n == 0:
+            break
         step = frontier.join(e.withColumnRenamed("src", "node"), "node").select(F.col("dst").alias("node")).distinct()
-        new = cut_lineage(step.join(reached, "node", "left_anti"))
-        if new.isEmpty():
+        new, n = _materialised(step.join(reached, "node", "left_anti"))
+        if n == 0:
             break
-        reached = cut_lineage(reached.unionByName(new))
+        reached = reached.unionByName(new)
+        if depth % CHECKPOINT_EVERY == 0:
+            reached = cut_lineage(reached)
         frontier = new
     return reached

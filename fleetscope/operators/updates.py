@@ -95,11 +95,13 @@ def decline_updates(revisions: DataFrame, ids: Sequence[str] | DataFrame) -> Dat
     return marked.withColumn("declined", F.col("declined") | hit).select(*revisions.columns)
 
 
-def blocked_deletions(revisions: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+def blocked_deletions(revisions: DataFrame, targets: DataFrame | None = None, edges: DataFrame | None = None) -> DataFrame:
     """Per target update: blocked when any of its revisions is the child end of any edge."""
     if targets is None:
         targets = revisions.filter("is_obsolete").select("local_update_id").distinct()
-    pointed = revision_edges(revisions).select(F.col("child").alias("revision_id")).distinct().withColumn("_p", F.lit(True))
+    if edges is None:
+        edges = revision_edges(revisions)
+    pointed = edges.select(F.col("child").alias("revision_id")).distinct().withColumn("_p", F.lit(True))
     revs = revisions.select("local_update_id", "revision_id").join(targets, "local_update_id", "left_semi")
     flags = revs.join(pointed, "revision_id", "left").groupBy("local_update_id").agg(
         F.bool_or(F.coalesce("_p", F.lit(False))).alias("blocked")
@@ -121,11 +123,11 @@ def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool
     """
     revs = revisions.select(
         "revision_id", "local_update_id", "explicitly_deployable", "update_type", "is_locally_published"
-    )
-    edges = revision_edges(revisions)
-    blocked = blocked_deletions(revisions, targets.select("local_update_id").distinct())
+    ).persist()
+    edges = revision_edges(revisions).persist()
+    blocked = blocked_deletions(revs, targets.select("local_update_id").distinct(), edges)
     unblocked = blocked.filter(~F.col("blocked")).select("local_update_id")
-    own = revs.join(unblocked, "local_update_id", "left_semi")
+    own = revs.join(unblocked, "local_update_id", "left_semi").persist()
     own_ids = own.select("revision_id")
     bundled = (
         edges.filter(F.col("kind") == "bundle")
@@ -134,7 +136,7 @@ def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool
         .join(revs.filter(~F.col("explicitly_deployable")).select("revision_id"), "revision_id", "left_semi")
     )
     candidates = own_ids.unionByName(bundled)
-    if not own.filter("is_locally_published").isEmpty():
+    if own.filter("is_locally_published").limit(1).count() > 0:
         local_categories = (
             edges.filter(F.col("kind") == "prerequisite")
             .select(F.col("child").alias("revision_id"))
@@ -145,7 +147,7 @@ def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool
             )
         )
         candidates = candidates.unionByName(local_categories)
-    candidates = cut_lineage(candidates.distinct())
+    candidates = candidates.distinct().persist()
     cand_parent = candidates.withColumnRenamed("revision_id", "parent")
     cand_child = candidates.withColumnRenamed("revision_id", "child")
     inner = edges.join(cand_child, "child", "left_semi")
@@ -172,12 +174,14 @@ def purge_updates(
     current = cut_lineage(revisions)
     removed = []
     for round_no in range(1, max_rounds + 1):
-        plan = cut_lineage(plan_update_deletion(current, select_targets(current)))
-        if plan.isEmpty():
+        plan = plan_update_deletion(current, select_targets(current)).select("revision_id").persist()
+        if plan.count() == 0:
+            plan.unpersist()
             break
-        gone = current.join(plan.select("revision_id"), "revision_id", "left_semi").withColumn("round", F.lit(round_no))
+        gone = current.join(plan, "revision_id", "left_semi").withColumn("round", F.lit(round_no))
         removed.append(cut_lineage(gone))
-        current = cut_lineage(current.join(plan.select("revision_id"), "revision_id", "left_anti"))
+        current = cut_lineage(current.join(plan, "revision_id", "left_anti"))
+        plan.unpersist()
     if removed:
         deleted = removed[0]
         for part in removed[1:]:
