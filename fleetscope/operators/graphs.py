@@ -1,12 +1,13 @@
 """Reachability over edge DataFrames by iterated joins (breadth-first, semi-naive).
 
 Each round joins only the newest frontier with the edges and removes pairs
-already reached, so work per round is proportional to the new pairs. A
-round's new pairs are persisted (recomputable from a short lineage) and the
-reached set is checkpointed every ``CHECKPOINT_EVERY`` rounds, which keeps
-lineage bounded and lets a lost executor recover from the last checkpoint.
-The loop stops when a round adds nothing; one count per round is the only
-value that reaches the driver.
+already reached, so work per round is proportional to the new pairs. Every
+round's new pairs are checkpointed, so each round starts from files rather
+than from the history of earlier rounds, and a lost executor recomputes at
+most one round. The reached set is the union of those checkpointed parts,
+compacted into one checkpoint every ``COMPACT_EVERY`` rounds. The loop stops
+when a round adds nothing; one count per round is the only value that
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -16,12 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.session import cut_lineage
 
-CHECKPOINT_EVERY = 8
-
-
-def _materialised(df: DataFrame) -> tuple[DataFrame, int]:
-    kept = df.persist()
-    return kept, kept.count()
+COMPACT_EVERY = 8
 
 
 def shortest_hops(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
@@ -33,7 +29,6 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     e = cut_lineage(edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     reached = cut_lineage(e.withColumn("hops", F.lit(1)))
     frontier = reached
-    held = []
     for depth in range(2, max_rounds + 1):
         step = (
             frontier.select("src", F.col("dst").alias("mid"))
@@ -41,35 +36,30 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
             .select("src", "dst")
             .distinct()
         )
-        new, n = _materialised(step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti").withColumn("hops", F.lit(depth)))
-        if n == 0:
-            new.unpersist()
+        new = cut_lineage(step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti").withColumn("hops", F.lit(depth)))
+        if new.isEmpty():
             break
-        held.append(new)
         reached = reached.unionByName(new)
-        if depth % CHECKPOINT_EVERY == 0:
+        if depth % COMPACT_EVERY == 0:
             reached = cut_lineage(reached)
-            for part in held[:-1]:
-                part.unpersist()
-            held = held[-1:]
         frontier = new
     return reached.withColumn("hops", F.col("hops").cast("int"))
 
 
 def reachable_from(seeds: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Nodes reachable from ``seeds`` (column ``node``) along ``edges`` (src, dst), seeds included."""
-    e = edges.select("src", "dst").distinct().persist()
-    reached, n = _materialised(seeds.select("node").distinct())
+    reached = cut_lineage(seeds.select("node").distinct())
+    if reached.isEmpty():
+        return reached
+    e = cut_lineage(edges.select("src", "dst").distinct())
     frontier = reached
     for depth in range(1, max_rounds + 1):
-        if n == 0:
-            break
         step = frontier.join(e.withColumnRenamed("src", "node"), "node").select(F.col("dst").alias("node")).distinct()
-        new, n = _materialised(step.join(reached, "node", "left_anti"))
-        if n == 0:
+        new = cut_lineage(step.join(reached, "node", "left_anti"))
+        if new.isEmpty():
             break
         reached = reached.unionByName(new)
-        if depth % CHECKPOINT_EVERY == 0:
+        if depth % COMPACT_EVERY == 0:
             reached = cut_lineage(reached)
         frontier = new
     return reached
