@@ -6,7 +6,6 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from fleetscope.operators.health import hourly_online_clients
 from fleetscope.streaming import jobs as sj
 from tests.conftest import data_dir
 from tests.oracle import rows_of

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetscope.jobs import updates as uj
 from fleetscope.operators import updates as upd
