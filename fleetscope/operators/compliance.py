@@ -377,3 +377,21 @@ def client_deployments(assignments: DataFrame, distributions: DataFrame) -> Data
     return a.unionByName(d, allowMissingColumns=True).withColumn(
         "deadline", F.coalesce("deadline", F.lit("N/A"))
     ).orderBy("machine_id", "id")
+
+
+def hotfix_coverage(devices: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per client OS version and hotfix: clients that have it, all clients of that version, and the share."""
+    clients = devices.filter(F.col("client") == 1).select("machine_id", "os_version")
+    totals = clients.groupBy("os_version").agg(F.count(F.lit(1)).alias("clients"))
+    fixes = (
+        snapshot_class(snapshots, "QuickFixEngineering")
+        .select("machine_id", F.upper(prop("HotFixID")).alias("hotfix_id"))
+        .filter(F.col("hotfix_id").isNotNull())
+        .distinct()
+    )
+    having = fixes.join(clients, "machine_id").groupBy("os_version", "hotfix_id").agg(F.count(F.lit(1)).alias("clients_with"))
+    joined = having.join(totals, having["os_version"].eqNullSafe(totals["os_version"])).drop(totals["os_version"])
+    return joined.select(
+        "os_version", "hotfix_id", "clients_with", "clients",
+        (F.col("clients_with").cast("double") / F.col("clients").cast("double")).alias("coverage"),
+    )

@@ -8,6 +8,7 @@ the new catalogue state, which callers write as a new snapshot.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -111,7 +112,9 @@ def blocked_deletions(revisions: DataFrame, targets: DataFrame | None = None, ed
     )
 
 
-def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool = False) -> DataFrame:
+def plan_update_deletion(
+    revisions: DataFrame, targets: DataFrame, closure: bool = False, held: list | None = None
+) -> DataFrame:
     """Revisions to delete for the unblocked ``targets`` (column ``local_update_id``), pooled.
 
     Candidates: the targets' own revisions, their non-deployable bundled
@@ -120,14 +123,20 @@ def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool
     revision outside the candidates points to it, and then every candidate
     below a spared one (edges from a higher to a lower id; all edges with
     ``closure``) is spared too. The rest is deleted.
+
+    Intermediate results reused within the plan are persisted; pass ``held``
+    to receive them for unpersisting once the plan has been materialised.
     """
+    keep = held if held is not None else []
     revs = revisions.select(
         "revision_id", "local_update_id", "explicitly_deployable", "update_type", "is_locally_published"
     ).persist()
     edges = revision_edges(revisions).persist()
+    keep += [revs, edges]
     blocked = blocked_deletions(revs, targets.select("local_update_id").distinct(), edges)
     unblocked = blocked.filter(~F.col("blocked")).select("local_update_id")
     own = revs.join(unblocked, "local_update_id", "left_semi").persist()
+    keep.append(own)
     own_ids = own.select("revision_id")
     bundled = (
         edges.filter(F.col("kind") == "bundle")
@@ -148,6 +157,7 @@ def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool
         )
         candidates = candidates.unionByName(local_categories)
     candidates = candidates.distinct().persist()
+    keep.append(candidates)
     cand_parent = candidates.withColumnRenamed("revision_id", "parent")
     cand_child = candidates.withColumnRenamed("revision_id", "child")
     inner = edges.join(cand_child, "child", "left_semi")
@@ -160,28 +170,25 @@ def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool
     return doomed.join(revs.select("revision_id", "local_update_id"), "revision_id", "inner")
 
 
-def purge_updates(
-    revisions: DataFrame,
-    select_targets: Callable[[DataFrame], DataFrame],
-    max_rounds: int = 1000,
-) -> tuple[DataFrame, DataFrame]:
+def purge_updates(revisions: DataFrame, select_targets: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Delete the selected updates under the deletion guards, round after round, until nothing changes.
 
     Returns (new catalogue, deleted revisions with the round they went in).
     Each round's state is checkpointed, so a lost executor re-reads a round,
-    not the whole history.
+    not the whole history. Every round deletes at least one revision, so the
+    loop ends after at most as many rounds as there are revisions.
     """
     current = cut_lineage(revisions)
     removed = []
-    for round_no in range(1, max_rounds + 1):
-        plan = plan_update_deletion(current, select_targets(current)).select("revision_id").persist()
-        if plan.count() == 0:
-            plan.unpersist()
+    for round_no in itertools.count(1):
+        held: list = []
+        plan = cut_lineage(plan_update_deletion(current, select_targets(current), held=held).select("revision_id"))
+        for df in held:
+            df.unpersist()
+        if plan.isEmpty():
             break
-        gone = current.join(plan, "revision_id", "left_semi").withColumn("round", F.lit(round_no))
-        removed.append(cut_lineage(gone))
+        removed.append(cut_lineage(current.join(plan, "revision_id", "left_semi").withColumn("round", F.lit(round_no))))
         current = cut_lineage(current.join(plan, "revision_id", "left_anti"))
-        plan.unpersist()
     if removed:
         deleted = removed[0]
         for part in removed[1:]:

@@ -18,6 +18,7 @@ CASES = [
     (cj.client_hotfixes, cj.CLIENT_HOTFIXES_SQL),
     (cj.update_server_endpoints, cj.UPDATE_SERVER_ENDPOINTS_SQL),
     (cj.matching_enrollments, cj.MATCHING_ENROLLMENTS_SQL),
+    (cj.hotfix_coverage, cj.HOTFIX_COVERAGE_SQL),
 ]
 
 
