@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.fleetscope.outputDir"
+RUN_ID_CONF = "spark.fleetscope.runId"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
@@ -47,13 +50,34 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Where a job writes its tables: ``spark.fleetscope.outputDir`` or beside the checkpoints."""
+def _output_base(spark: SparkSession) -> str:
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "/fleetscope-output"
         spark.conf.set(OUTPUT_DIR_CONF, base)
-    return f"{base.rstrip('/')}/{name}"
+    return base.rstrip("/")
+
+
+def run_id(spark: SparkSession) -> str:
+    """One id per session, so each run writes its own folders and never replaces an earlier run's."""
+    current = spark.conf.get(RUN_ID_CONF, None)
+    if not current:
+        current = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        spark.conf.set(RUN_ID_CONF, current)
+    return current
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Where a batch job writes its tables in this run: ``<outputDir>/run=<id>/<name>``.
+
+    The base is ``spark.fleetscope.outputDir``, or a folder beside the checkpoints.
+    """
+    return f"{_output_base(spark)}/run={run_id(spark)}/{name}"
+
+
+def state_dir(spark: SparkSession, name: str) -> str:
+    """A stable folder for a stream's checkpoint and sink, shared by every run so streams resume."""
+    return f"{_output_base(spark)}/streams/{name}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from fleetscope.functions.columns import hour_of, ts_micros
 from fleetscope.jobs.logs import TRACE_RECORDS_SQL
 from fleetscope.operators.health import inbox_backlog
 from fleetscope.operators.logs import successful_scans
-from fleetscope.session import output_dir
+from fleetscope.session import state_dir
 from fleetscope.sources.tables import read_table
 from fleetscope.sources.trace_log import parse_trace_lines
 
@@ -38,6 +38,10 @@ def event_time(col: str) -> F.Column:
 
 
 def _batch_writer(sink: str, transform):
+    """Write each micro-batch to ``sink/batch_id=N``. Spark replays a batch only when its
+    commit did not reach the checkpoint; the replay then replaces that batch's own folder,
+    which is what keeps the sink exactly-once."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id)
         out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
@@ -139,7 +143,7 @@ def inbox_backlog_stream(spark: SparkSession, folder: str, pattern: str, schema,
 
 def _state_dir(spark: SparkSession, name: str, root: str) -> str:
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return output_dir(spark, f"streams/{name}/{tag}")
+    return state_dir(spark, f"{name}/{tag}")
 
 
 def stream_hourly_online(spark: SparkSession, root: str) -> DataFrame:
