@@ -18,8 +18,11 @@ from fleetscope.sources.snapshots import latest_by, parsed_properties, prop, pro
 SNAP = ["machine_id", "collected_at", "properties"]
 
 
-def _latest_props(snaps: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest parsable snapshot per ``keys`` (ties: greatest properties text), with ``props`` re-attached."""
+def latest_snapshot(snaps: DataFrame, keys: list[str]) -> DataFrame:
+    """Latest snapshot per ``keys`` (ties: greatest properties text), with ``props`` re-attached.
+
+    ``snaps`` should already be parsable rows of one class (see ``snapshot_class``).
+    """
     cols = list(dict.fromkeys(keys + ["collected_at", "properties"]))
     latest = latest_by(snaps.select(*cols), keys, ["collected_at", "properties"])
     return latest.withColumn("props", parsed_properties())
@@ -27,7 +30,7 @@ def _latest_props(snaps: DataFrame, keys: list[str]) -> DataFrame:
 
 def pending_reboot(snapshots: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(report, errors): reboot signals from each host's latest parsable reboot-signal snapshot."""
-    latest = _latest_props(snapshot_class(snapshots, "RebootSignals"), ["machine_id"])
+    latest = latest_snapshot(snapshot_class(snapshots, "RebootSignals"), ["machine_id"])
     errors = latest.filter(prop("Error").isNotNull()).select("machine_id", prop("Error").alias("error"))
     ok = latest.filter(prop("Error").isNull())
     build = prop("Build", "int")
@@ -140,7 +143,7 @@ def misplaced_root_certs(snapshots: DataFrame) -> DataFrame:
     """Machine root-store certificates that are not self-signed (issuer differs from subject)."""
     certs = _certs(snapshots).filter((F.lower(prop("Location")) == "localmachine") & (F.lower(prop("Store")) == "root"))
     certs = certs.filter(~F.lower(prop("Issuer")).eqNullSafe(F.lower(prop("Subject")))).withColumn("thumbprint", prop("Thumbprint"))
-    latest = _latest_props(certs, ["machine_id", "thumbprint"])
+    latest = latest_snapshot(certs, ["machine_id", "thumbprint"])
     return latest.select(
         "machine_id", "thumbprint", prop("Subject").alias("subject"), prop("Issuer").alias("issuer"), prop("SerialNumber").alias("serial")
     )
@@ -157,7 +160,7 @@ def certificate_inventory(snapshots: DataFrame, thumbprint: str | None = None) -
         "machine_id", "collected_at", "properties",
         prop("Location").alias("location"), prop("Store").alias("store"), prop("Thumbprint").alias("thumbprint"),
     )
-    latest = _latest_props(keyed, ["machine_id", "location", "store", "thumbprint"])
+    latest = latest_snapshot(keyed, ["machine_id", "location", "store", "thumbprint"])
     return latest.select(
         "machine_id", "location", "store", "thumbprint",
         prop("Subject").alias("subject"),
@@ -238,7 +241,7 @@ def decode_schedule(token: Column) -> dict[str, Column]:
 
 def maintenance_windows(snapshots: DataFrame) -> DataFrame:
     wins = snapshot_class(snapshots, "ServiceWindow").withColumn("window_id", prop("ServiceWindowID"))
-    latest = _latest_props(wins, ["machine_id", "window_id"])
+    latest = latest_snapshot(wins, ["machine_id", "window_id"])
     latest = latest.withColumn("window_type", prop("ServiceWindowType", "int")).filter(
         ~F.coalesce(F.col("window_type") == 6, F.lit(False))
     )
@@ -259,7 +262,7 @@ def working_days(mask: Column) -> Column:
 
 
 def business_hours(snapshots: DataFrame) -> DataFrame:
-    latest = _latest_props(snapshot_class(snapshots, "BusinessHours"), ["machine_id"])
+    latest = latest_snapshot(snapshot_class(snapshots, "BusinessHours"), ["machine_id"])
     return latest.select(
         "machine_id",
         prop("StartTime", "int").alias("start_hour"),
@@ -278,7 +281,7 @@ def config_drift(devices: DataFrame, snapshots: DataFrame, desired: Sequence[tup
         "machine_id", "collected_at", "properties",
         F.lower(prop("Path")).alias("_p"), F.lower(prop("Name")).alias("_n"),
     )
-    actual = _latest_props(regs, ["machine_id", "_p", "_n"]).select("machine_id", "_p", "_n", prop("Value").alias("actual"))
+    actual = latest_snapshot(regs, ["machine_id", "_p", "_n"]).select("machine_id", "_p", "_n", prop("Value").alias("actual"))
     wanted = F.array(
         *[F.struct(F.lit(p).alias("path"), F.lit(n).alias("name"), F.lit(v).alias("desired")) for p, n, v in desired]
     )
@@ -297,7 +300,7 @@ def config_drift(devices: DataFrame, snapshots: DataFrame, desired: Sequence[tup
 def problem_devices(snapshots: DataFrame) -> DataFrame:
     pnp = snapshot_class(snapshots, "PnPEntity").withColumn("error_code", prop("ConfigManagerErrorCode", "int"))
     pnp = pnp.filter(~F.coalesce(F.col("error_code") == 0, F.lit(False))).withColumn("device_id", prop("DeviceID"))
-    latest = _latest_props(pnp, ["machine_id", "device_id", "error_code"])
+    latest = latest_snapshot(pnp, ["machine_id", "device_id", "error_code"])
     return latest.select("machine_id", "device_id", "error_code", prop("Name").alias("name"), prop("Status").alias("status"))
 
 
@@ -320,7 +323,7 @@ URL_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/?#]*@)?(\[[^\]]*\]|[^:/?#]*)(?
 
 def update_server_endpoints(snapshots: DataFrame) -> DataFrame:
     regs = snapshot_class(snapshots, "RegistryValue").filter(F.lower(prop("Name")) == "wuserver")
-    latest = _latest_props(regs, ["machine_id"])
+    latest = latest_snapshot(regs, ["machine_id"])
     url = prop("Value")
     parsed = F.coalesce(url.rlike(URL_PATTERN), F.lit(False))
     return latest.select(

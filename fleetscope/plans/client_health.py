@@ -26,7 +26,7 @@ def host_profile(devices: DataFrame, snapshots: DataFrame, memory: DataFrame) ->
     adapters = snapshot_class(snapshots, "NetworkAdapter").select(
         "machine_id", "collected_at", "properties",
     )
-    latest = cp._latest_props(adapters, ["machine_id"])
+    latest = cp.latest_snapshot(adapters, ["machine_id"])
     nets = latest.select(
         "machine_id",
         prop("Alias").alias("adapter"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.jobs.settings import AS_OF_DATE, DEFAULT_DOMAIN, SITE_RULES
 from fleetscope.operators.inventory import device_inventory
 from fleetscope.session import output_dir
-from fleetscope.sources.sinks import write_csv_report
+from fleetscope.sources.sinks import write_csv_report, write_table
 from fleetscope.sources.tables import Fleet
 
 
@@ -19,7 +19,10 @@ def inventory_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_inventory_export(spark: SparkSession, root: str) -> DataFrame:
-    """Build the inventory, write it as ``inventory_M-d-yyyy`` and return the report."""
-    report = inventory_report(spark, root)
-    write_csv_report(report, output_dir(spark, "reports"), "inventory", AS_OF_DATE)
-    return report
+    """Build the inventory once into a Parquet table, write ``inventory_M-d-yyyy`` from it, return it.
+
+    The joins run once; the CSV report and the returned frame both read the table.
+    """
+    table = write_table(inventory_report(spark, root), output_dir(spark, "inventory"))
+    write_csv_report(table.orderBy("MachineID"), output_dir(spark, "reports"), "inventory", AS_OF_DATE)
+    return table

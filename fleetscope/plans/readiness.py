@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import site_of
 from fleetscope.jobs.settings import DEFAULT_SITE, SITE_RULES
-from fleetscope.operators.compliance import _latest_props, cpu_supported, first_cpu
+from fleetscope.operators.compliance import cpu_supported, first_cpu, latest_snapshot
 from fleetscope.session import output_dir
 from fleetscope.sources.sinks import write_json_verdicts
 from fleetscope.sources.snapshots import prop, prop_bool, snapshot_class
@@ -48,7 +48,7 @@ def _status(error: Column, passed: Column) -> Column:
 
 
 def hardware_readiness(snapshots: DataFrame, memory: DataFrame, cpus: DataFrame, devices: DataFrame) -> DataFrame:
-    probes = _latest_props(snapshot_class(snapshots, "SystemProbe"), ["machine_id"])
+    probes = latest_snapshot(snapshot_class(snapshots, "SystemProbe"), ["machine_id"])
     probes = probes.select(
         "machine_id",
         F.bround(prop("SystemDriveBytes", "double") / float(2**30), 0).alias("disk_gb"),
