@@ -54,7 +54,7 @@ def manufacturer_normalization(spark: SparkSession, root: str) -> DataFrame:
     return inv.normalize_manufacturer(Fleet(spark, root).devices)
 
 
-def _maker_case(col: str) -> str:
+def maker_case_sql(col: str) -> str:
     from fleetscope.functions.columns import MAKER_RULES
 
     whens = []
@@ -64,21 +64,21 @@ def _maker_case(col: str) -> str:
     return "CASE " + " ".join(whens) + f" ELSE {col} END"
 
 
-MANUFACTURER_NORMALIZATION_SQL = f"SELECT machine_id, {_maker_case('manufacturer')} AS maker FROM devices"
+MANUFACTURER_NORMALIZATION_SQL = f"SELECT machine_id, {maker_case_sql('manufacturer')} AS maker FROM devices"
 
 
 def os_normalization(spark: SparkSession, root: str) -> DataFrame:
     return inv.normalize_os(Fleet(spark, root).devices)
 
 
-def _os_name_sql(col: str) -> str:
+def os_name_sql(col: str) -> str:
     expr = col
     for pattern, flags in [("enterprise", "gi"), ("standard", "gi"), ("edition", "gi"), ("®", "g"), (r"\(R\)", "gi"), (",", "g"), ("Microsoft", "gi")]:
         expr = f"regexp_replace({expr}, '{pattern}', '', '{flags}')"
     return f"coalesce(trim({expr}), '')"
 
 
-def _os_edition_sql(col: str) -> str:
+def os_edition_sql(col: str) -> str:
     return (
         f"CASE WHEN contains(lower({col}), 'standard') THEN 'Standard' "
         f"WHEN contains(lower({col}), 'enterprise') THEN 'Enterprise' "
@@ -86,7 +86,7 @@ def _os_edition_sql(col: str) -> str:
     )
 
 
-OS_NORMALIZATION_SQL = f"SELECT machine_id, {_os_name_sql('os_caption')} AS os_name, {_os_edition_sql('os_caption')} AS os_edition FROM devices"
+OS_NORMALIZATION_SQL = f"SELECT machine_id, {os_name_sql('os_caption')} AS os_name, {os_edition_sql('os_caption')} AS os_edition FROM devices"
 
 
 def latest_bios(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,7 @@ def network_address_lists(spark: SparkSession, root: str) -> DataFrame:
     return inv.network_address_lists(Fleet(spark, root).devices)
 
 
-def _list_sql(col: str, ipv4: bool) -> str:
+def address_list_sql(col: str, ipv4: bool) -> str:
     cond = "x IS NOT NULL"
     if ipv4:
         cond += " AND x LIKE '%.%.%.%' AND x NOT LIKE '169.%.%.%' AND x <> '0.0.0.0'"
@@ -154,8 +154,8 @@ def _list_sql(col: str, ipv4: bool) -> str:
 
 
 NETWORK_ADDRESS_LISTS_SQL = f"""
-SELECT machine_id, {_list_sql('mac_addresses', False)} AS mac_list,
-  {_list_sql('ip_addresses', True)} AS ip_list, {_list_sql('ip_subnets', True)} AS subnet_list
+SELECT machine_id, {address_list_sql('mac_addresses', False)} AS mac_list,
+  {address_list_sql('ip_addresses', True)} AS ip_list, {address_list_sql('ip_subnets', True)} AS subnet_list
 FROM devices
 """
 
@@ -257,8 +257,8 @@ w AS (
   SELECT d.machine_id,
     CASE WHEN lower(d.model) = 'vmware virtual platform' OR lower(b.serial_number) = 'vmware*' THEN 'Virtual Machine'
          WHEN d.chassis_type IN ({_NOTEBOOKS}) THEN 'Notebook' ELSE 'Desktop' END AS device_type,
-    {_maker_case('d.manufacturer')} AS maker,
-    {_os_name_sql('d.os_caption')} AS os_name
+    {maker_case_sql('d.manufacturer')} AS maker,
+    {os_name_sql('d.os_caption')} AS os_name
   FROM devices d LEFT JOIN b ON b.machine_id = d.machine_id
   WHERE lower(rtrim(d.system_role)) = 'workstation' AND d.active = 1 AND d.obsolete = 0)
 SELECT device_type, maker, os_name, count(DISTINCT machine_id) AS devices FROM w GROUP BY ALL
@@ -277,3 +277,38 @@ FROM devices d JOIN r ON r.machine_id = d.machine_id
 WHERE lower(rtrim(d.system_role)) = 'workstation' AND d.active = 1 AND d.obsolete = 0
   AND r.percent_free < {LOW_DISK_THRESHOLD}
 """
+
+
+# The 32-column inventory export, one row per active workstation.
+DEVICE_INVENTORY_EXPORT_SQL = f"""
+WITH ws AS (
+  SELECT * FROM devices WHERE lower(rtrim(system_role)) = 'workstation' AND active = 1 AND obsolete = 0),
+b AS (
+  SELECT * FROM bios_records QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY instance_key DESC) = 1),
+cpu AS ({CPU_ROLLUP_SQL}),
+mem AS ({MEMORY_ROLLUP_SQL}),
+disk AS ({DISK_ROLLUP_SQL}),
+dom AS (SELECT machine_id, min(domain) AS domain, max(ad_last_logon) AS last_logon FROM ws GROUP BY machine_id)
+SELECT d.machine_id AS MachineID, {sql_site_case('d.name')} AS Site, d.user_name AS Owner, d.name AS Name,
+  CASE WHEN lower(d.model) = 'vmware virtual platform' OR lower(b.serial_number) = 'vmware*' THEN 'Virtual Machine'
+       WHEN d.chassis_type IN ({_NOTEBOOKS}) THEN 'Notebook' ELSE 'Desktop' END AS DeviceType,
+  {maker_case_sql('d.manufacturer')} AS Manufacturer, d.model AS Model,
+  CASE WHEN d.chassis_type IS NULL THEN NULL ELSE coalesce({_CHASSIS_CASE}, '') || ' (' || d.chassis_type || ')' END AS ChassisType,
+  b.serial_number AS SerialNumber, coalesce(dom.domain, {sql_str(DEFAULT_DOMAIN)}) AS Domain,
+  cpu.cpu_count AS CPUCount, coalesce(cpu.cpu_cores, 1) AS CPUCores, cpu.cpu_speed AS CPUSpeed, cpu.cpu_name AS CPUName,
+  cpu.cpu_manufacturer AS CPUManufacturer, cpu.cpu_architecture AS CPUArchitecture,
+  mem.memory_mb AS Memory, mem.memory_text AS MemoryText, mem.slot_count AS MemorySlotCount,
+  strftime(b.release_date, '%Y-%m-%d %H:%M:%S.%g') AS BIOSDate, trim(b.manufacturer) AS BIOSManufacturer,
+  CASE WHEN b.instance_key IS NOT NULL THEN d.smbios_guid END AS BIOSGuid, trim(b.bios_version) AS BIOSversion,
+  disk.total_mb AS TotalDiskSpace, disk.free_mb AS FreeDiskSpace,
+  {address_list_sql('d.mac_addresses', False)} AS MACAddress, {address_list_sql('d.ip_addresses', True)} AS IPAddress,
+  {address_list_sql('d.ip_subnets', True)} AS IPSubnet,
+  {os_name_sql('d.os_caption')} AS OperatingSystem, {os_edition_sql('d.os_caption')} AS OSEdition,
+  strftime(dom.last_logon, '%Y-%m-%d %H:%M:%S.%g') AS LastLogonTime, disk.percent_free AS PercentFreeStorageSpace
+FROM ws d
+LEFT JOIN b ON b.machine_id = d.machine_id
+LEFT JOIN cpu ON cpu.machine_id = d.machine_id
+LEFT JOIN mem ON mem.machine_id = d.machine_id
+LEFT JOIN disk ON disk.machine_id = d.machine_id
+LEFT JOIN dom ON dom.machine_id = d.machine_id
+"""

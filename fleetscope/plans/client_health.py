@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.jobs import inventory as inventory_jobs
 from fleetscope.operators import compliance as cp
 from fleetscope.operators.inventory import memory_rollup, normalize_os
 from fleetscope.operators.logs import firewall_state
@@ -100,3 +101,40 @@ def software_inventory_job(spark: SparkSession, root: str) -> DataFrame:
 def client_health_report(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
     return client_health(f.devices, f.host_snapshots, f.memory_modules, f.file_lines)
+
+
+_OK = "json_valid(properties) AND json_type(properties) = 'OBJECT'"
+_OS_NAME = inventory_jobs.os_name_sql("d.os_caption")
+_OS_EDITION = inventory_jobs.os_edition_sql("d.os_caption")
+
+HOST_PROFILE_SQL = f"""
+WITH a AS (
+  SELECT machine_id, json_extract_string(properties, '$.Alias') AS adapter,
+    json_extract_string(properties, '$.MACAddress') AS mac_address,
+    CASE WHEN json_type(properties, '$.IPAddress') = 'ARRAY' THEN json_extract_string(properties, '$.IPAddress[*]') END AS ips,
+    CASE WHEN json_type(properties, '$.DefaultIPGateway') = 'ARRAY' THEN json_extract_string(properties, '$.DefaultIPGateway[*]') END AS gws
+  FROM host_snapshots WHERE class_name = 'NetworkAdapter' AND {_OK}
+  QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY collected_at DESC, properties DESC) = 1),
+m AS (SELECT machine_id, sum(capacity_mb) AS memory_mb, CAST(sum(capacity_mb) AS VARCHAR) || ' MB' AS memory_text
+      FROM memory_modules GROUP BY 1)
+SELECT d.machine_id, d.name, d.domain, d.os_caption, d.os_version, d.last_mp_server, d.user_name,
+  {_OS_NAME} AS os_name, {_OS_EDITION} AS os_edition, m.memory_mb, m.memory_text, a.adapter, a.mac_address,
+  coalesce(list_filter(a.ips, lambda x: contains(x, '.'))[1], list_filter(a.ips, lambda x: contains(x, ':'))[1]) AS ip_address,
+  coalesce(list_filter(a.gws, lambda x: contains(x, '.'))[1], list_filter(a.gws, lambda x: contains(x, ':'))[1]) AS default_gateway
+FROM devices d LEFT JOIN m ON m.machine_id = d.machine_id LEFT JOIN a ON a.machine_id = d.machine_id
+WHERE d.client = 1
+"""
+
+SOFTWARE_INVENTORY_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM host_snapshots WHERE {_OK}),
+r AS (
+  SELECT machine_id, 'driver' AS kind, json_extract_string(properties, '$.Name') AS name,
+    json_extract_string(properties, '$.DeviceID') AS detail, collected_at FROM s WHERE class_name = 'PnPEntity'
+  UNION ALL
+  SELECT machine_id, 'program', json_extract_string(properties, '$.FileName'),
+    json_extract_string(properties, '$.MeteringRuleID'), collected_at FROM s WHERE class_name = 'SoftwareUsage'
+  UNION ALL
+  SELECT machine_id, 'update', upper(json_extract_string(properties, '$.HotFixID')),
+    json_extract_string(properties, '$.Description'), collected_at FROM s WHERE class_name = 'QuickFixEngineering')
+SELECT machine_id, kind, name, detail, max(collected_at) AS last_seen FROM r GROUP BY 1, 2, 3, 4
+"""

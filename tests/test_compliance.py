@@ -1,6 +1,7 @@
 import pytest
 
 from fleetscope.jobs import compliance as cj
+from fleetscope.plans import client_health as ch
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -19,6 +20,8 @@ CASES = [
     (cj.update_server_endpoints, cj.UPDATE_SERVER_ENDPOINTS_SQL),
     (cj.matching_enrollments, cj.MATCHING_ENROLLMENTS_SQL),
     (cj.hotfix_coverage, cj.HOTFIX_COVERAGE_SQL),
+    (ch.host_profile_job, ch.HOST_PROFILE_SQL),
+    (ch.software_inventory_job, ch.SOFTWARE_INVENTORY_SQL),
 ]
 
 

@@ -1,6 +1,7 @@
 import pytest
 
 from fleetscope.jobs import inventory as jobs
+from fleetscope.plans.inventory_export import device_inventory_export
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -23,6 +24,7 @@ CASES = [
     (jobs.duplicate_mac_devices, jobs.DUPLICATE_MAC_DEVICES_SQL),
     (jobs.fleet_composition, jobs.FLEET_COMPOSITION_SQL),
     (jobs.low_disk_workstations, jobs.LOW_DISK_WORKSTATIONS_SQL),
+    (device_inventory_export, jobs.DEVICE_INVENTORY_EXPORT_SQL),
 ]
 
 

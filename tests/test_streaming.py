@@ -94,3 +94,21 @@ def test_scan_matches_process_each_file_once(spark):
     want = successful_scans(records)
     cols = ["host", "file_path", "line_no", "ts"]
     assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)
+
+
+def test_inbox_backlog_stream_equals_batch_per_snapshot(spark):
+    from fleetscope.operators.health import inbox_backlog
+
+    root = data_dir("sf0.01")
+    table_file = os.path.join(root, "file_lines.parquet")
+    lines = spark.read.parquet(table_file)
+    folder, staged = _land_in_parts(table_file, 2)
+    out = tempfile.mkdtemp(prefix="fleetscope-stream-")
+    _publish(staged[0])
+    sj.inbox_backlog_stream(spark, folder, "*.parquet", lines.schema, out)
+    _publish(staged[1])
+    got = sj.inbox_backlog_stream(spark, folder, "*.parquet", lines.schema, out)
+    cols = ["directory", "files"]
+    for snapshot, path in enumerate(p[: -len(".stage")] + ".parquet" for p in staged):
+        want = inbox_backlog(spark.read.parquet(path))
+        assert rows_of(got.filter(F.col("snapshot") == snapshot).toPandas(), cols) == rows_of(want.toPandas(), cols)

@@ -115,3 +115,56 @@ def test_maintenance_job_conserves_counts(spark):
     counts = {r.stage: r for r in update_catalogue_maintenance(spark, data_dir("sf0.01")).collect()}
     assert counts["after"].total <= counts["before"].total
     assert counts["after"].obsolete <= counts["before"].obsolete
+
+
+def _pooled_model(rows, target_flag):
+    """Plain-Python fixed point of the pooled purge over catalogue rows (dicts)."""
+    current = {r["revision_id"]: r for r in rows}
+    rounds = []
+    while True:
+        edges = [(rid, c, "bundle") for rid, r in current.items() for c in (r["bundled_revision_ids"] or []) if c is not None]
+        edges += [(rid, c, "prereq") for rid, r in current.items() for c in (r["prerequisite_revision_ids"] or []) if c is not None]
+        pointed = {c for _, c, _ in edges}
+        targets = {r["local_update_id"] for r in current.values() if r[target_flag]}
+        own = {}
+        for rid, r in current.items():
+            own.setdefault(r["local_update_id"], set()).add(rid)
+        unblocked = [t for t in targets if not (own[t] & pointed)]
+        own_ids = set().union(*[own[t] for t in unblocked]) if unblocked else set()
+        cands = set(own_ids)
+        for p, c, k in edges:
+            if k == "bundle" and p in own_ids and c in current and not current[c]["explicitly_deployable"]:
+                cands.add(c)
+        if any(current[r]["is_locally_published"] for r in own_ids):
+            for _, c, k in edges:
+                if k == "prereq" and c in current and current[c]["is_locally_published"] and current[c]["update_type"] == "Category":
+                    cands.add(c)
+        spared = {c for p, c, _ in edges if c in cands and p not in cands}
+        grew = True
+        while grew:
+            grew = False
+            for p, c, _ in edges:
+                if p in spared and p in cands and c in cands and p > c and c not in spared:
+                    spared.add(c)
+                    grew = True
+        doomed = cands - spared
+        doomed &= set(current)
+        if not doomed:
+            return set(current), rounds
+        rounds.append(doomed)
+        for rid in doomed:
+            del current[rid]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("flag,purge", [("is_obsolete", upd.purge_obsolete), ("declined", upd.purge_declined)])
+def test_purge_matches_plain_python_model(spark, sf, flag, purge):
+    revisions = spark.read.parquet(f"{data_dir(sf)}/update_revisions.parquet")
+    rows = [r.asDict() for r in revisions.collect()]
+    want_left, want_rounds = _pooled_model(rows, flag)
+    after, deleted = purge(revisions)
+    assert {r.revision_id for r in after.collect()} == want_left
+    got_rounds = {}
+    for r in deleted.collect():
+        got_rounds.setdefault(r.round, set()).add(r.revision_id)
+    assert [got_rounds[k] for k in sorted(got_rounds)] == want_rounds
