@@ -2,6 +2,7 @@ import pytest
 
 from fleetscope.jobs import compliance as cj
 from fleetscope.plans import client_health as ch
+from fleetscope.plans import readiness as rd
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -22,6 +23,8 @@ CASES = [
     (cj.hotfix_coverage, cj.HOTFIX_COVERAGE_SQL),
     (ch.host_profile_job, ch.HOST_PROFILE_SQL),
     (ch.software_inventory_job, ch.SOFTWARE_INVENTORY_SQL),
+    (rd.hardware_readiness_verdicts, rd.HARDWARE_READINESS_VERDICTS_SQL),
+    (rd.readiness_by_site_report, rd.READINESS_BY_SITE_SQL),
 ]
 
 
