@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.lookups import TLS12_CIPHER_SUITES, TLS12_LEGACY_HOTFIX, WEEKDAY_BITS
-from fleetscope.sources.snapshots import latest_by, parsed_properties, prop, prop_array, prop_bool, snapshot_class
+from fleetscope.sources.snapshots import (
+    SNAPSHOT_COLUMNS,
+    latest_by,
+    parsed_properties,
+    prop,
+    prop_array,
+    prop_bool,
+    snapshot_class,
+)
 
 SNAP = ["machine_id", "collected_at", "properties"]
 
@@ -121,9 +129,11 @@ def _certs(snapshots: DataFrame, distinct: bool = False) -> DataFrame:
 def certificate_compliance(snapshots: DataFrame, devices: DataFrame, serial: str) -> DataFrame:
     """Counts of a root certificate in the machine and user root stores; compliant if not in the
     machine store or also in the user store."""
-    certs = _certs(snapshots, distinct=True).filter(
+    # Filter to the one serial first, then drop repeated deliveries: the dedupe shuffle only
+    # carries the matching certificates, not every certificate snapshot of the fleet.
+    certs = _certs(snapshots).filter(
         (F.lower(prop("Store")) == "root") & (F.lower(prop("SerialNumber")) == serial.lower())
-    )
+    ).dropDuplicates(SNAPSHOT_COLUMNS)
     loc = F.lower(prop("Location"))
     counts = certs.groupBy("machine_id").agg(
         F.count_if(loc == "localmachine").alias("machine_count"), F.count_if(loc == "currentuser").alias("user_count")
