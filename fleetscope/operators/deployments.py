@@ -18,8 +18,14 @@ def app_deployment_status(results: DataFrame, devices: DataFrame) -> DataFrame:
 
     Repeated result rows collapse; an undocumented state code keeps its row with a NULL label.
     """
-    rows = results.filter(F.col("enforcement_state").isNotNull()).join(
-        devices.select("machine_id", F.col("name").alias("machine_name")), "machine_id", "inner"
+    # Repeated result rows collapse map-side before the join; the distinct after it merges
+    # devices that share a name.
+    cols = ["machine_id", "application_name", "collection_name", "descript", "enforcement_state", "last_compliance_time"]
+    rows = (
+        results.filter(F.col("enforcement_state").isNotNull())
+        .select(*cols)
+        .distinct()
+        .join(devices.select("machine_id", F.col("name").alias("machine_name")), "machine_id", "inner")
     )
     return rows.select(
         "machine_name",
@@ -53,18 +59,20 @@ def deployment_success_by_site(
     3xxx not applicable, 5xxx failed.
 
     Two aggregations instead of five distinct counts: first one row per
-    (site, application, device) with class flags, then plain sums, so the
-    fleet-wide application is combined map-side.
+    (device, application) with class flags, combined map-side before the join
+    to devices (a device has one site), then plain sums per (site, application).
     """
     cls = F.floor(F.col("enforcement_state") / 1000)
-    rows = results.filter(F.col("enforcement_state").isNotNull()).select(
-        "machine_id", "application_name", "enforcement_state"
-    ).join(devices.select("machine_id", site_of(F.col("name"), site_rules, default).alias("site")), "machine_id")
-    per_device = rows.groupBy("site", "application_name", "machine_id").agg(
-        F.max((cls == 1).cast("int")).alias("s"),
-        F.max((cls == 2).cast("int")).alias("p"),
-        F.max((cls == 3).cast("int")).alias("n"),
-        F.max((cls == 5).cast("int")).alias("f"),
+    per_device = (
+        results.filter(F.col("enforcement_state").isNotNull())
+        .groupBy("machine_id", "application_name")
+        .agg(
+            F.max((cls == 1).cast("int")).alias("s"),
+            F.max((cls == 2).cast("int")).alias("p"),
+            F.max((cls == 3).cast("int")).alias("n"),
+            F.max((cls == 5).cast("int")).alias("f"),
+        )
+        .join(devices.select("machine_id", site_of(F.col("name"), site_rules, default).alias("site")), "machine_id")
     )
     return per_device.groupBy("site", "application_name").agg(
         F.count(F.lit(1)).alias("devices"),
