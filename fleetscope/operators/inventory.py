@@ -54,10 +54,14 @@ def latest_bios(bios: DataFrame, devices: DataFrame | None = None) -> DataFrame:
     return out.join(guid, "machine_id", "left")
 
 
-def device_type(model: Column, serial: Column, chassis: Column) -> Column:
-    is_vm = F.coalesce(F.lower(model) == "vmware virtual platform", F.lit(False)) | F.coalesce(
-        F.lower(serial) == "vmware*", F.lit(False)
-    )
+def device_type(model: Column, serial: Column, chassis: Column, vm_serial_prefix: bool = False) -> Column:
+    """Virtual Machine, Notebook or Desktop.
+
+    A serial equal to the literal text ``VMWare*`` marks a virtual machine;
+    with ``vm_serial_prefix`` any serial starting ``VMware`` does too.
+    """
+    serial_vm = F.lower(serial).startswith("vmware") if vm_serial_prefix else (F.lower(serial) == "vmware*")
+    is_vm = F.coalesce(F.lower(model) == "vmware virtual platform", F.lit(False)) | F.coalesce(serial_vm, F.lit(False))
     return (
         F.when(is_vm, F.lit("Virtual Machine"))
         .when(F.coalesce(chassis.isin(NOTEBOOK_CHASSIS), F.lit(False)), F.lit("Notebook"))
@@ -72,11 +76,11 @@ def chassis_label(chassis: Column) -> Column:
     )
 
 
-def classify_chassis(devices: DataFrame, bios: DataFrame) -> DataFrame:
+def classify_chassis(devices: DataFrame, bios: DataFrame, vm_serial_prefix: bool = False) -> DataFrame:
     serials = latest_by(bios.select("machine_id", "instance_key", "serial_number"), ["machine_id"], ["instance_key"])
     return devices.join(serials.select("machine_id", "serial_number"), "machine_id", "left").select(
         "machine_id",
-        device_type(F.col("model"), F.col("serial_number"), F.col("chassis_type")).alias("device_type"),
+        device_type(F.col("model"), F.col("serial_number"), F.col("chassis_type"), vm_serial_prefix).alias("device_type"),
         chassis_label(F.col("chassis_type")).alias("chassis_label"),
     )
 
@@ -107,12 +111,17 @@ def cpu_rollup(cpus: DataFrame) -> DataFrame:
     )
 
 
-def memory_rollup(memory: DataFrame) -> DataFrame:
-    total = F.sum("capacity_mb")
-    return memory.groupBy("machine_id").agg(
-        F.count(F.lit(1)).alias("slot_count"),
-        total.alias("memory_mb"),
-    ).withColumn("memory_text", F.concat(F.col("memory_mb").cast("string"), F.lit(" MB")))
+def memory_rollup(memory: DataFrame, details: bool = False) -> DataFrame:
+    """Module count, total megabytes and ``'<n> MB'``; with ``details`` also the largest form
+    factor and the sorted ``/``-joined module makers (a device holds a handful of modules)."""
+    aggs = [F.count(F.lit(1)).alias("slot_count"), F.sum("capacity_mb").alias("memory_mb")]
+    if details:
+        aggs += [
+            F.max("form_factor").alias("form_factor"),
+            F.array_join(F.array_sort(F.collect_list("manufacturer")), "/").alias("memory_makers"),
+        ]
+    out = memory.groupBy("machine_id").agg(*aggs)
+    return out.withColumn("memory_text", F.concat(F.col("memory_mb").cast("string"), F.lit(" MB")))
 
 
 def percent_free(total: Column, free: Column) -> Column:
@@ -192,7 +201,7 @@ def resolve_ip_mac(devices: DataFrame, snapshots: DataFrame) -> DataFrame:
         "collected_at",
         F.from_json(prop("IPAddress"), "array<string>").alias("ips"),
         prop("MACAddress").alias("mac"),
-    )
+    ).distinct()
     targets = devices.filter(F.col("resolved_ip").isNotNull()).select("machine_id", "resolved_ip")
     hits = adapters.join(targets, "machine_id").filter(F.coalesce(F.array_contains("ips", F.col("resolved_ip")), F.lit(False)))
     best = hits.groupBy("machine_id").agg(

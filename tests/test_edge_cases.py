@@ -119,3 +119,16 @@ def test_readiness_boundaries(spark):
     assert got[3] == (-1, "")                      # probe error: undetermined
     assert got[4] == (1, "Processor, ")            # 1000 MHz is not above 1000
     assert got[5] == (-2, "")                      # no probe at all
+
+
+def test_vm_serial_prefix_and_memory_details(spark):
+    dev = spark.createDataFrame([(1, "Model", "3")], "machine_id long, model string, chassis_type string")
+    bios = spark.createDataFrame([(1, 10, "VMware-42 84"), (1, 11, "VMWare*")], "machine_id long, instance_key long, serial_number string")
+    assert inv.classify_chassis(dev, bios).collect()[0].device_type == "Virtual Machine"
+    bios2 = spark.createDataFrame([(1, 10, "VMware-42 84")], "machine_id long, instance_key long, serial_number string")
+    assert inv.classify_chassis(dev, bios2).collect()[0].device_type == "Desktop"
+    assert inv.classify_chassis(dev, bios2, vm_serial_prefix=True).collect()[0].device_type == "Virtual Machine"
+    mem = spark.createDataFrame([(1, 8192, 8, "Samsung"), (1, 8192, 12, "Hynix"), (1, None, 8, None)],
+                                "machine_id long, capacity_mb long, form_factor int, manufacturer string")
+    r = inv.memory_rollup(mem, details=True).collect()[0]
+    assert (r.slot_count, r.memory_mb, r.memory_text, r.form_factor, r.memory_makers) == (3, 16384, "16384 MB", 12, "Hynix/Samsung")
