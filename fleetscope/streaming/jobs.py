@@ -2,20 +2,21 @@
 
 Every stream reads landed Parquet files with a declared schema, keeps its
 progress and state in a checkpoint folder, and writes each micro-batch to a
-sink folder named after the batch id (overwritten on replay), so a restart
-after a failure neither loses nor double-counts a batch. Triggers use
+sink folder named after the batch id (replaced only when Spark replays that
+batch), so a restart after a failure neither loses nor double-counts a batch. Triggers use
 ``availableNow``: a run processes everything landed so far and stops.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.columns import hour_of, ts_micros
+from fleetscope.functions.columns import hour_of, ntz_literal, ts_micros
 from fleetscope.jobs.logs import TRACE_RECORDS_SQL
 from fleetscope.operators.health import inbox_backlog
 from fleetscope.operators.logs import successful_scans
@@ -68,12 +69,22 @@ def _read_sink(spark: SparkSession, sink: str, ddl: str) -> DataFrame:
         return spark.createDataFrame([], f"{ddl}, batch_id int")
 
 
+def hourly_sums(samples: DataFrame) -> DataFrame:
+    return samples.groupBy(hour_of("sample_time").alias("hour")).agg(
+        F.sum("internet_online").alias("internet"),
+        F.sum("intranet_online").alias("intranet"),
+        F.sum("gateway_online").alias("gateway"),
+    )
+
+
 def hourly_online_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, delay: str = HOURLY_DELAY) -> DataFrame:
-    """Hourly gauge sums as samples land; returns the latest emitted value per hour.
+    """Hourly gauge sums as samples land: finalized hours are appended to ``out/sink``.
 
     A tumbling one-hour window with a watermark ``delay`` behind the newest
-    sample keeps state only for open hours; update mode re-emits an hour when
-    a sample for it arrives, and the newest emission per hour is the total.
+    sample keeps state only for open hours and emits each hour once, when the
+    watermark passes its end (append mode). The returned view is the finalized
+    hours plus the hours still open, summed from the samples after the last
+    finalized hour.
     """
     samples = landed(spark, folder, pattern, schema)
     agg = (
@@ -88,10 +99,13 @@ def hourly_online_stream(spark: SparkSession, folder: str, pattern: str, schema,
         .drop("window")
     )
     sink = f"{out}/sink"
-    _run(agg, f"{out}/checkpoint", sink, lambda b, _: b)
-    rows = _read_sink(spark, sink, "hour timestamp_ntz, internet bigint, intranet bigint, gateway bigint")
-    latest = rows.groupBy("hour").agg(F.max(F.struct("batch_id", "internet", "intranet", "gateway")).alias("l"))
-    return latest.select("hour", "l.internet", "l.intranet", "l.gateway")
+    _run(agg, f"{out}/checkpoint", sink, lambda b, _: b, mode="append")
+    finalized = _read_sink(spark, sink, "hour timestamp_ntz, internet bigint, intranet bigint, gateway bigint").drop("batch_id")
+    last = finalized.agg(F.max("hour")).first()[0]
+    recent = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+    if last is not None:
+        recent = recent.filter(F.col("sample_time") >= ntz_literal(last + dt.timedelta(hours=1)))
+    return finalized.unionByName(hourly_sums(recent))
 
 
 def status_volume_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, delay: str = STATUS_DELAY) -> DataFrame:

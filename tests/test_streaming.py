@@ -11,9 +11,11 @@ from tests.conftest import data_dir
 from tests.oracle import rows_of
 
 
-def _land_in_parts(table_file: str, parts: int) -> tuple[str, list[str]]:
-    """Split a landed table into ``parts`` files in table order; returns the landing folder and the files."""
+def _land_in_parts(table_file: str, parts: int, sort_by: str | None = None) -> tuple[str, list[str]]:
+    """Split a landed table into ``parts`` files (table order, or sorted); returns the landing folder and the files."""
     table = pq.read_table(table_file)
+    if sort_by:
+        table = table.sort_by(sort_by)
     folder = tempfile.mkdtemp(prefix="fleetscope-landing-")
     staged = []
     step = (table.num_rows + parts - 1) // parts
@@ -33,14 +35,17 @@ def test_hourly_online_resumes_without_double_counting(spark):
     root = data_dir("sf0.01")
     table_file = os.path.join(root, "online_samples.parquet")
     schema = spark.read.parquet(table_file).schema
-    folder, staged = _land_in_parts(table_file, 4)
+    # Samples land in time order, so with the default delay nothing is late and every hour is exact.
+    folder, staged = _land_in_parts(table_file, 4, sort_by="sample_time")
     out = tempfile.mkdtemp(prefix="fleetscope-stream-")
     for path in staged[:2]:
         _publish(path)
-    sj.hourly_online_stream(spark, folder, "*.parquet", schema, out, delay="1000 days")
+    first = sj.hourly_online_stream(spark, folder, "*.parquet", schema, out)
+    assert spark.read.parquet(os.path.join(out, "sink")).count() > 0
+    assert first.count() > 0
     for path in staged[2:]:
         _publish(path)
-    got = sj.hourly_online_stream(spark, folder, "*.parquet", schema, out, delay="1000 days")
+    got = sj.hourly_online_stream(spark, folder, "*.parquet", schema, out)
     batch = (
         spark.read.parquet(table_file)
         .withColumn("hour", F.date_trunc("hour", "sample_time").cast("timestamp_ntz"))
