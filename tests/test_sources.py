@@ -66,3 +66,31 @@ def test_list_files_counts_without_contents(spark):
             fh.write("x")
     listed = files.list_files(spark, folder)
     assert listed.count() == 3
+
+
+def test_raw_log_files_parse_like_landed_lines(spark):
+    import pyarrow.parquet as pq
+
+    from fleetscope.sources.trace_log import parse_trace_lines
+    from fleetscope.sources.web_log import parse_web_lines
+    from tests.conftest import data_dir
+    from tests.oracle import rows_of
+
+    table = pq.read_table(os.path.join(data_dir("sf0.01"), "file_lines.parquet")).to_pandas()
+    logs = table[table.file_path.str.startswith(("clientlogs/", "iislogs/"))]
+    folder = tempfile.mkdtemp(prefix="fleetscope-raw-")
+    for path, part in logs.groupby("file_path"):
+        full = os.path.join(folder, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", newline="") as fh:
+            fh.write("\n".join(part.sort_values("line_no").line) + "\n")
+    raw = files.read_landed_lines(spark, folder)
+    landed = spark.createDataFrame(logs)
+    raw_records, _ = parse_trace_lines(raw)
+    table_records, _ = parse_trace_lines(landed)
+    cols = raw_records.columns
+    assert rows_of(raw_records.toPandas(), cols) == rows_of(table_records.toPandas(), cols)
+    raw_requests, _, _ = parse_web_lines(raw)
+    table_requests, _, _ = parse_web_lines(landed)
+    cols = raw_requests.columns
+    assert rows_of(raw_requests.toPandas(), cols) == rows_of(table_requests.toPandas(), cols)
