@@ -33,3 +33,18 @@ CASES = [
 def test_matches_sql(spark, job, sql, sf):
     root = data_dir(sf)
     assert_same(job(spark, root), root, sql)
+
+
+def test_client_health_report_agrees_with_its_parts(spark):
+
+    root = data_dir("sf0.01")
+    report = {r.machine_id: r for r in ch.client_health_report(spark, root).collect()}
+    clients = spark.read.parquet(f"{root}/devices.parquet").filter("client = 1").count()
+    assert len(report) == clients
+    fixes = {r.machine_id: r["count"] for r in cj.client_hotfixes(spark, root).groupBy("machine_id").count().collect()}
+    problems = {r.machine_id: r["count"] for r in cj.problem_devices(spark, root).groupBy("machine_id").count().collect()}
+    reboots = {r.machine_id: r.reboot_pending for r in cj.pending_reboot_report(spark, root).collect()}
+    for mid, row in report.items():
+        assert row.hotfixes == fixes.get(mid, 0)
+        assert row.problem_devices == problems.get(mid, 0)
+        assert row.reboot_pending == reboots.get(mid)

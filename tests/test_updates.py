@@ -168,3 +168,34 @@ def test_purge_matches_plain_python_model(spark, sf, flag, purge):
     for r in deleted.collect():
         got_rounds.setdefault(r.round, set()).add(r.revision_id)
     assert [got_rounds[k] for k in sorted(got_rounds)] == want_rounds
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_maintenance_after_counts_match_python_model(spark, sf):
+    from fleetscope.jobs.settings import AS_OF
+    from fleetscope.plans.catalogue_maintenance import run_maintenance
+
+    revisions = spark.read.parquet(f"{data_dir(sf)}/update_revisions.parquet")
+    rows = [r.asDict() for r in revisions.collect()]
+    cutoff = AS_OF - dt.timedelta(days=30)
+    hit = {r["local_update_id"] for r in rows if r["is_latest_revision"] and r["is_superseded"] and not r["declined"] and r["creation_date"] < cutoff}
+    for r in rows:
+        r["declined"] = r["declined"] or r["local_update_id"] in hit
+    left, _ = _pooled_model(rows, "is_obsolete")
+    rows = [r for r in rows if r["revision_id"] in left]
+    left, _ = _pooled_model(rows, "declined")
+    final = {}
+    for r in rows:
+        if r["revision_id"] in left:
+            f = final.setdefault(r["local_update_id"], [False, False, False])
+            f[0] |= r["declined"]
+            f[1] |= r["is_superseded"]
+            f[2] |= r["is_obsolete"]
+    want = (
+        len(final), sum(not d for d, _, _ in final.values()), sum(s for _, s, _ in final.values()),
+        sum(s and not d for d, s, _ in final.values()), sum(d for d, _, _ in final.values()),
+        sum(s and d for d, s, _ in final.values()), sum(o for _, _, o in final.values()),
+    )
+    _, counts, _ = run_maintenance(revisions, AS_OF, 30)
+    after = counts.filter("stage = 'after'").collect()[0]
+    assert tuple(after[1:]) == want
