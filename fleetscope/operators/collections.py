@@ -34,9 +34,18 @@ def direct_rules(collections: DataFrame) -> DataFrame:
     )
 
 
-def collections_by_name(collections: DataFrame, names: Sequence[str]) -> DataFrame:
+def collections_by_name(collections: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
+    """Collections whose name equals a listed name (case-insensitive, trailing blanks ignored).
+
+    A short list is an ``isin`` filter; a long list given as a DataFrame with a
+    ``name`` column is a semi-join.
+    """
+    cols = ["collection_id", "name", "object_path", "member_count"]
+    if isinstance(names, DataFrame):
+        keys = names.select(folded("name").alias("_k")).distinct()
+        return collections.withColumn("_k", folded("name")).join(keys, "_k", "left_semi").select(*cols)
     keys = sorted({n.rstrip(" ").lower() for n in names})
-    return collections.filter(folded("name").isin(keys)).select("collection_id", "name", "object_path", "member_count")
+    return collections.filter(folded("name").isin(keys)).select(*cols)
 
 
 def dependency_edges(collections: DataFrame) -> DataFrame:

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from fleetscope.functions.columns import hour_of, ntz_literal
 
 
-def status_message_volume(messages: DataFrame, after: dt.date) -> DataFrame:
-    """Messages per day strictly after the cutoff day (the whole cutoff day is excluded)."""
+def status_message_volume(messages: DataFrame, after: dt.date, daily: bool = True) -> DataFrame:
+    """Messages per day strictly after the cutoff day (the whole cutoff day is excluded);
+    with ``daily=False`` one row with the total."""
     day = F.to_date("msg_time")
-    return messages.filter(day > F.lit(after)).groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("messages"))
+    kept = messages.filter(day > F.lit(after))
+    if not daily:
+        return kept.agg(F.count(F.lit(1)).alias("messages"))
+    return kept.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("messages"))
 
 
 def top_status_messages(messages: DataFrame, k: int = 10) -> DataFrame:

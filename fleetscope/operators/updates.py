@@ -69,8 +69,13 @@ def superseded_decline_candidates(revisions: DataFrame, as_of: dt.datetime, days
     )
 
 
-def decline_superseded(revisions: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
-    """New catalogue: every revision of an update with a candidate revision is declined."""
+def decline_superseded(revisions: DataFrame, as_of: dt.datetime, days: int = 30, dry_run: bool = False) -> DataFrame:
+    """New catalogue: every revision of an update with a candidate revision is declined.
+
+    With ``dry_run`` nothing changes and the candidates are returned, oldest first.
+    """
+    if dry_run:
+        return superseded_decline_candidates(revisions, as_of, days)
     hit = superseded_candidates(revisions, as_of, days).select("local_update_id").distinct().withColumn("_hit", F.lit(True))
     return (
         revisions.join(hit, "local_update_id", "left")
@@ -206,8 +211,12 @@ def declined_targets(revisions: DataFrame) -> DataFrame:
     return revisions.filter("declined").select("local_update_id").distinct()
 
 
-def purge_obsolete(revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return purge_updates(revisions, obsolete_targets)
+def purge_obsolete(revisions: DataFrame, obsolete: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Purge the obsolete updates: those flagged in the catalogue, or the ``local_update_id`` list given."""
+    if obsolete is None:
+        return purge_updates(revisions, obsolete_targets)
+    listed = obsolete.select("local_update_id").distinct()
+    return purge_updates(revisions, lambda current: current.select("local_update_id").distinct().join(listed, "local_update_id", "left_semi"))
 
 
 def purge_declined(revisions: DataFrame) -> tuple[DataFrame, DataFrame]:

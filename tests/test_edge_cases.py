@@ -132,3 +132,28 @@ def test_vm_serial_prefix_and_memory_details(spark):
                                 "machine_id long, capacity_mb long, form_factor int, manufacturer string")
     r = inv.memory_rollup(mem, details=True).collect()[0]
     assert (r.slot_count, r.memory_mb, r.memory_text, r.form_factor, r.memory_makers) == (3, 16384, "16384 MB", 12, "Hynix/Samsung")
+
+
+def test_optional_forms(spark):
+    from fleetscope.operators.health import status_message_volume
+    from fleetscope.operators.updates import purge_obsolete
+
+    msgs = spark.createDataFrame([(dt.datetime(2026, 6, 1, 23, 59),), (dt.datetime(2026, 6, 2, 0, 0),), (dt.datetime(2026, 6, 3),)],
+                                 "msg_time timestamp_ntz")
+    assert status_message_volume(msgs, dt.date(2026, 6, 1), daily=False).collect()[0].messages == 2
+    colls = spark.createDataFrame([("A", "Pilot Ring", "/", 1), ("B", "Other", "/", 2)],
+                                  "collection_id string, name string, object_path string, member_count long")
+    names = spark.createDataFrame([("PILOT RING  ",)], "name string")
+    assert [r.collection_id for r in col.collections_by_name(colls, names).collect()] == ["A"]
+    t = dt.datetime(2026, 1, 1)
+    revs = spark.createDataFrame(
+        [(1, 1, "G1", "t", "Software", True, True, False, False, False, False, t, t, [], []),
+         (2, 2, "G2", "t", "Software", True, True, False, False, False, False, t, t, [], [])],
+        "revision_id long, local_update_id long, update_id string, title string, update_type string, "
+        "explicitly_deployable boolean, is_latest_revision boolean, is_superseded boolean, declined boolean, "
+        "is_locally_published boolean, is_obsolete boolean, creation_date timestamp_ntz, "
+        "details_creation_date timestamp_ntz, bundled_revision_ids array<long>, prerequisite_revision_ids array<long>",
+    )
+    listed = spark.createDataFrame([(2,)], "local_update_id long")
+    after, _ = purge_obsolete(revs, listed)
+    assert [r.revision_id for r in after.collect()] == [1]
