@@ -12,28 +12,33 @@ from pyspark.sql import functions as F
 SNAPSHOT_SCHEMA = "machine_id bigint, namespace string, class_name string, collected_at timestamp_ntz, properties string"
 
 
-def read_landed_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """(file_path, line_no, line) for every text file under ``path`` (recursively), 1-based line numbers.
+def split_file_texts(files: DataFrame, base: str) -> DataFrame:
+    """(file_path, line_no, line) from whole-file rows (``_full`` path, ``value`` text).
 
-    Each file is read whole and split on line breaks, so line numbers follow
-    the file's own order; ``file_path`` is relative to ``path``. A final line
-    break does not add an empty last line.
+    ``file_path`` is made relative to ``base``; line numbers start at 1 and a
+    final line break does not add an empty last line.
     """
-    base = path.rstrip("/")
-    raw = (
-        spark.read.text(base, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-        .select(F.col("_metadata.file_path").alias("_full"), F.col("value"))
-    )
-    text = F.regexp_replace("value", r"\r?\n$", "")
+    base = base.rstrip("/")
     local = base.split("://", 1)[-1] if "://" in base else base
     full = F.url_decode(F.col("_full"))
     at = F.instr(full, local + "/")
     rel = F.when(at > 0, full.substr(at + F.lit(len(local) + 1), F.length(full))).otherwise(full)
-    return raw.select(rel.alias("file_path"), F.posexplode(F.split(text, r"\r?\n", -1)).alias("_i", "line")).select(
+    text = F.regexp_replace("value", r"\r?\n$", "")
+    return files.select(rel.alias("file_path"), F.posexplode(F.split(text, r"\r?\n", -1)).alias("_i", "line")).select(
         "file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"
     )
 
 
+def read_landed_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """(file_path, line_no, line) for every text file under ``path`` (recursively).
+
+    Each file is read whole and split on line breaks, so line numbers follow
+    the file's own order; ``file_path`` is relative to ``path``.
+    """
+    raw = spark.read.text(path.rstrip("/"), wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return split_file_texts(raw.select(F.col("_metadata.file_path").alias("_full"), "value"), path)
+
+
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """Host snapshots landed as JSON lines; ``properties`` keeps each instance object as JSON text."""
     return spark.read.schema(SNAPSHOT_SCHEMA).option("recursiveFileLookup", True).json(path)

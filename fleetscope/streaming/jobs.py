@@ -21,6 +21,7 @@ from fleetscope.jobs.logs import TRACE_RECORDS_SQL
 from fleetscope.operators.health import inbox_backlog
 from fleetscope.operators.logs import successful_scans
 from fleetscope.session import state_dir
+from fleetscope.sources.files import split_file_texts
 from fleetscope.sources.tables import read_table
 from fleetscope.sources.trace_log import parse_trace_lines
 
@@ -146,6 +147,28 @@ def scan_matches_stream(spark: SparkSession, folder: str, pattern: str, schema,
     return rows.select("host", "file_path", "line_no", "ts")
 
 
+def scan_matches_text_stream(spark: SparkSession, folder: str, out: str, pattern: str = "*.log") -> DataFrame:
+    """Scan-completion records from raw trace-log files landing under ``folder``.
+
+    Files are read whole (one row per file), so a record never straddles two
+    micro-batches; each batch is split into numbered lines and parsed like the
+    landed-lines table. Paths are reported relative to ``folder``.
+    """
+    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+        F.col("_metadata.file_path").alias("_full"), "value"
+    )
+
+    def scans(batch: DataFrame, _):
+        lines = split_file_texts(batch, folder)
+        records, _ = parse_trace_lines(lines, prefix="")
+        return successful_scans(records)
+
+    sink = f"{out}/sink"
+    _run(files, f"{out}/checkpoint", sink, scans, mode="append")
+    rows = _read_sink(spark, sink, "host string, file_path string, line_no bigint, ts timestamp_ntz")
+    return rows.select("host", "file_path", "line_no", "ts")
+
+
 def inbox_backlog_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str) -> DataFrame:
     """File counts per directory for each landed listing (one snapshot per micro-batch)."""
     listing = landed(spark, folder, pattern, schema)

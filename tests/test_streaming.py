@@ -117,3 +117,37 @@ def test_inbox_backlog_stream_equals_batch_per_snapshot(spark):
     for snapshot, path in enumerate(p[: -len(".stage")] + ".parquet" for p in staged):
         want = inbox_backlog(spark.read.parquet(path))
         assert rows_of(got.filter(F.col("snapshot") == snapshot).toPandas(), cols) == rows_of(want.toPandas(), cols)
+
+
+def test_scan_matches_from_raw_files_landing_in_two_steps(spark):
+    import pyarrow.parquet as pq
+
+    from fleetscope.operators.logs import successful_scans
+    from fleetscope.sources.trace_log import parse_trace_lines
+
+    root = data_dir("sf0.01")
+    table = pq.read_table(os.path.join(root, "file_lines.parquet")).to_pandas()
+    logs = table[table.file_path.str.startswith("clientlogs/")]
+    landing = tempfile.mkdtemp(prefix="fleetscope-landing-")
+    staging = tempfile.mkdtemp(prefix="fleetscope-staging-")
+    paths = sorted(logs.file_path.unique())
+
+    def land(subset):
+        for path in subset:
+            part = logs[logs.file_path == path].sort_values("line_no")
+            tmp = os.path.join(staging, path.replace("/", "_"))
+            with open(tmp, "w", newline="") as fh:
+                fh.write("\n".join(part.line) + "\n")
+            final = os.path.join(landing, path)
+            os.makedirs(os.path.dirname(final), exist_ok=True)
+            os.rename(tmp, final)
+
+    out = tempfile.mkdtemp(prefix="fleetscope-stream-")
+    land(paths[: len(paths) // 2])
+    sj.scan_matches_text_stream(spark, landing, out)
+    land(paths[len(paths) // 2:])
+    got = sj.scan_matches_text_stream(spark, landing, out)
+    records, _ = parse_trace_lines(spark.createDataFrame(logs))
+    want = successful_scans(records)
+    cols = ["host", "file_path", "line_no", "ts"]
+    assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)
