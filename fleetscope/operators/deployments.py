@@ -18,14 +18,10 @@ def app_deployment_status(results: DataFrame, devices: DataFrame) -> DataFrame:
 
     Repeated result rows collapse; an undocumented state code keeps its row with a NULL label.
     """
-    # Repeated result rows collapse map-side before the join; the distinct after it merges
-    # devices that share a name.
-    cols = ["machine_id", "application_name", "collection_name", "descript", "enforcement_state", "last_compliance_time"]
-    rows = (
-        results.filter(F.col("enforcement_state").isNotNull())
-        .select(*cols)
-        .distinct()
-        .join(devices.select("machine_id", F.col("name").alias("machine_name")), "machine_id", "inner")
+    # One shuffle of the large table: the distinct after the join combines repeated rows
+    # map-side (partial aggregation) before its exchange.
+    rows = results.filter(F.col("enforcement_state").isNotNull()).join(
+        devices.select("machine_id", F.col("name").alias("machine_name")), "machine_id", "inner"
     )
     return rows.select(
         "machine_name",
