@@ -29,9 +29,16 @@ HOURLY_DELAY = "2 hours"
 STATUS_DELAY = "4 days"
 
 
-def landed(spark: SparkSession, folder: str, pattern: str, schema) -> DataFrame:
-    """Stream of Parquet files landing in ``folder`` whose names match ``pattern``."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+def landed(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
+    """Stream of Parquet files landing in ``folder`` whose names match ``pattern``.
+
+    ``max_files`` caps the files per micro-batch, so a large backlog is worked
+    through in bounded batches (every file is still read).
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
 
 
 def event_time(col: str) -> F.Column:
@@ -78,7 +85,9 @@ def hourly_sums(samples: DataFrame) -> DataFrame:
     )
 
 
-def hourly_online_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, delay: str = HOURLY_DELAY) -> DataFrame:
+def hourly_online_stream(
+    spark: SparkSession, folder: str, pattern: str, schema, out: str, delay: str = HOURLY_DELAY, max_files: int | None = None
+) -> DataFrame:
     """Hourly gauge sums as samples land: finalized hours are appended to ``out/sink``.
 
     A tumbling one-hour window with a watermark ``delay`` behind the newest
@@ -87,7 +96,7 @@ def hourly_online_stream(spark: SparkSession, folder: str, pattern: str, schema,
     hours plus the hours still open, summed from the samples after the last
     finalized hour.
     """
-    samples = landed(spark, folder, pattern, schema)
+    samples = landed(spark, folder, pattern, schema, max_files)
     agg = (
         samples.withColumn("_t", event_time("sample_time"))
         .withWatermark("_t", delay)
@@ -109,14 +118,16 @@ def hourly_online_stream(spark: SparkSession, folder: str, pattern: str, schema,
     return finalized.unionByName(hourly_sums(recent))
 
 
-def status_volume_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, delay: str = STATUS_DELAY) -> DataFrame:
+def status_volume_stream(
+    spark: SparkSession, folder: str, pattern: str, schema, out: str, delay: str = STATUS_DELAY, max_files: int | None = None
+) -> DataFrame:
     """Daily message counts per upper-cased component with repeated deliveries removed.
 
     ``dropDuplicatesWithinWatermark`` keeps each record id for ``delay`` and
     emits it once; each micro-batch's new messages are counted and appended,
     so the total per (day, component) is the sum over batches.
     """
-    msgs = landed(spark, folder, pattern, schema)
+    msgs = landed(spark, folder, pattern, schema, max_files)
     fresh = (
         msgs.withColumn("_t", event_time("msg_time"))
         .withWatermark("_t", delay)
@@ -133,9 +144,9 @@ def status_volume_stream(spark: SparkSession, folder: str, pattern: str, schema,
     return _read_sink(spark, sink, "day date, component string, messages bigint").groupBy("day", "component").agg(F.sum("messages").alias("messages"))
 
 
-def scan_matches_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str) -> DataFrame:
+def scan_matches_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, max_files: int | None = None) -> DataFrame:
     """Scan-completion records as trace-log files land (each landed file carries whole logs)."""
-    lines = landed(spark, folder, pattern, schema)
+    lines = landed(spark, folder, pattern, schema, max_files)
 
     def scans(batch: DataFrame, _):
         records, _ = parse_trace_lines(batch)
@@ -169,9 +180,9 @@ def scan_matches_text_stream(spark: SparkSession, folder: str, out: str, pattern
     return rows.select("host", "file_path", "line_no", "ts")
 
 
-def inbox_backlog_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str) -> DataFrame:
+def inbox_backlog_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, max_files: int | None = None) -> DataFrame:
     """File counts per directory for each landed listing (one snapshot per micro-batch)."""
-    listing = landed(spark, folder, pattern, schema)
+    listing = landed(spark, folder, pattern, schema, max_files)
     sink = f"{out}/sink"
     _run(listing, f"{out}/checkpoint", sink, lambda b, _: inbox_backlog(b), mode="append")
     rows = _read_sink(spark, sink, "directory string, files bigint")

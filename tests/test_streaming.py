@@ -66,7 +66,7 @@ def test_status_volume_counts_each_record_once(spark):
     _publish(staged[0])
     # Repeated deliveries can land far ahead of their time, so a short delay may drop rows; a
     # long one keeps every row and the result must then equal the batch count exactly.
-    sj.status_volume_stream(spark, folder, "*.parquet", schema, out, delay="1000 days")
+    sj.status_volume_stream(spark, folder, "*.parquet", schema, out, delay="1000 days", max_files=1)
     for path in staged[1:]:
         _publish(path)
     got = sj.status_volume_stream(spark, folder, "*.parquet", schema, out, delay="1000 days")
