@@ -12,7 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.lookups import TLS12_CIPHER_SUITES, TLS12_LEGACY_HOTFIX, WEEKDAY_BITS
+from fleetscope.functions.lookups import (
+    SERVICE_WINDOW_TYPES,
+    TLS12_CIPHER_SUITES,
+    TLS12_LEGACY_HOTFIX,
+    WEEKDAY_BITS,
+    map_lookup,
+)
 from fleetscope.sources.snapshots import (
     SNAPSHOT_COLUMNS,
     latest_by,
@@ -249,19 +255,26 @@ def decode_schedule(token: Column) -> dict[str, Column]:
     }
 
 
-def maintenance_windows(snapshots: DataFrame) -> DataFrame:
+def maintenance_windows(snapshots: DataFrame, with_label: bool = False) -> DataFrame:
+    """Decoded maintenance windows per host, business-hours windows (type 6) dropped.
+
+    With ``with_label`` a ``window_type_name`` column names the window type.
+    """
     wins = snapshot_class(snapshots, "ServiceWindow").withColumn("window_id", prop("ServiceWindowID"))
     latest = latest_snapshot(wins, ["machine_id", "window_id"])
     latest = latest.withColumn("window_type", prop("ServiceWindowType", "int")).filter(
         ~F.coalesce(F.col("window_type") == 6, F.lit(False))
     )
     d = decode_schedule(prop("Schedules"))
-    return latest.select(
+    out = latest.select(
         "machine_id", "window_id", "window_type",
         d["start"].alias("start"), d["duration_minutes"].alias("duration_minutes"), d["recur_type"].alias("recur_type"),
         d["interval_minutes"].alias("interval_minutes"), d["weekday"].alias("weekday"), d["week"].alias("week"),
         d["month_day"].alias("month_day"), d["every_n"].alias("every_n"),
     )
+    if with_label:
+        out = out.withColumn("window_type_name", map_lookup(SERVICE_WINDOW_TYPES, F.col("window_type")))
+    return out
 
 
 def working_days(mask: Column) -> Column:

@@ -33,6 +33,8 @@ def test_schedule_token_example(spark):
     assert (w1.start, w1.duration_minutes, w1.recur_type) == (dt.datetime(2024, 3, 1, 2, 5), 240, 1)
     assert (w1.interval_minutes, w1.weekday, w1.week, w1.month_day, w1.every_n) == (None,) * 5
     assert rows["w3"].start is None and rows["w3"].duration_minutes is None
+    labels = {r.window_id: r.window_type_name for r in cp.maintenance_windows(df, with_label=True).collect()}
+    assert labels == {"w1": "All Deployments", "w3": "Software Updates"}
 
 
 def test_working_day_names(spark):
