@@ -159,3 +159,27 @@ def test_optional_forms(spark):
     listed = spark.createDataFrame([(2,)], "local_update_id long")
     after, _ = purge_obsolete(revs, listed)
     assert [r.revision_id for r in after.collect()] == [1]
+
+
+def test_shortest_hops_matches_breadth_first_search(spark):
+    import random
+
+    from fleetscope.operators.graphs import shortest_hops
+
+    rng = random.Random(7)
+    for n, m in [(6, 8), (12, 20), (30, 45)]:
+        edges = {(rng.randrange(n), rng.randrange(n)) for _ in range(m)}
+        got = {(r.src, r.dst): r.hops for r in shortest_hops(spark.createDataFrame(sorted(edges), "src int, dst int")).collect()}
+        want = {}
+        for s in range(n):
+            frontier, dist = {s}, 0
+            seen = set()
+            while frontier:
+                dist += 1
+                nxt = {d for (a, d) in edges if a in frontier}
+                for d in nxt:
+                    if (s, d) not in want:
+                        want[(s, d)] = dist
+                frontier = nxt - seen
+                seen |= nxt
+        assert got == want
