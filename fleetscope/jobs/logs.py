@@ -203,3 +203,17 @@ WHERE l.last_scan IS NULL OR date_diff('day', CAST(l.last_scan AS DATE), DATE '{
 
 
 STALE_SCAN_HOSTS_SQL = _stale_sql()
+
+
+def web_error_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly request and server-error counts per management-point web server."""
+    return lg.web_error_rate(_web_requests(spark, root))
+
+
+WEB_ERROR_RATE_SQL = f"""
+WITH r AS ({WEB_REQUESTS_SQL})
+SELECT split_part(file_path, '/', 2) AS server, date_trunc('hour', ts) AS hour, count(*) AS requests,
+  count(*) FILTER (WHERE sc_status >= 500) AS server_errors,
+  CAST(count(*) FILTER (WHERE sc_status >= 500) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS error_share
+FROM r WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

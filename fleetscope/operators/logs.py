@@ -111,3 +111,18 @@ def stale_scan_hosts(records: DataFrame, as_of, days: int) -> DataFrame:
         .withColumn("days_since", F.datediff(cutoff, F.col("last_scan")))
         .filter(F.col("last_scan").isNull() | (F.col("days_since") > days))
     )
+
+
+def web_error_rate(requests: DataFrame) -> DataFrame:
+    """Per web server (the folder under the log root) and hour: requests, server errors (status 500
+    and above) and their share; requests without a time are left out."""
+    from fleetscope.functions.columns import hour_of
+
+    rows = requests.filter(F.col("ts").isNotNull()).select(
+        F.element_at(F.split("file_path", "/"), 2).alias("server"), hour_of("ts").alias("hour"), "sc_status"
+    )
+    return (
+        rows.groupBy("server", "hour")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("sc_status") >= 500).alias("server_errors"))
+        .withColumn("error_share", F.col("server_errors").cast("double") / F.col("requests").cast("double"))
+    )

@@ -22,6 +22,7 @@ CASES = [
     (lj.errors_after_last_scan, lj.ERRORS_AFTER_LAST_SCAN_SQL),
     (lj.firewall_state, lj.FIREWALL_STATE_SQL),
     (lj.stale_scan_hosts, lj.STALE_SCAN_HOSTS_SQL),
+    (lj.web_error_rate, lj.WEB_ERROR_RATE_SQL),
     (sj.host_snapshot_load, sj.HOST_SNAPSHOT_LOAD_SQL),
 ]
 
