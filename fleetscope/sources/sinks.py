@@ -27,7 +27,14 @@ def write_json_verdicts(df: DataFrame, path: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a Parquet table and return it read back (lineage ends at the files)."""
+    """Write a Parquet table and return it read back (lineage ends at the files).
+
+    A partitioned write is rebalanced on the partition columns first: AQE
+    splits a hot partition value over several tasks and merges small ones, so
+    neither one task nor thousands of tiny files carry the table.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
