@@ -66,7 +66,19 @@ def software_inventory(snapshots: DataFrame) -> DataFrame:
     return rows.groupBy("machine_id", "kind", "name", "detail").agg(F.max("collected_at").alias("last_seen"))
 
 
-def client_health(devices: DataFrame, snapshots: DataFrame, memory: DataFrame, lines: DataFrame) -> DataFrame:
+def deployment_summary(results: DataFrame) -> DataFrame:
+    """Per device: distinct deployment assignments reported, and those with a failed state (5xxx)."""
+    per = results.groupBy("machine_id", "assignment_id").agg(
+        F.max(F.coalesce(F.floor(F.col("enforcement_state") / 1000) == 5, F.lit(False)).cast("int")).alias("_failed")
+    )
+    return per.groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("deployments"), F.sum("_failed").cast("bigint").alias("failed_deployments")
+    )
+
+
+def client_health(
+    devices: DataFrame, snapshots: DataFrame, memory: DataFrame, lines: DataFrame, results: DataFrame | None = None
+) -> DataFrame:
     profile = host_profile(devices, snapshots, memory)
     hotfixes = cp.client_hotfixes(snapshots).groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("hotfixes"), F.max("installed_on").alias("last_hotfix_on")
@@ -78,15 +90,19 @@ def client_health(devices: DataFrame, snapshots: DataFrame, memory: DataFrame, l
     fw = firewall_state(lines).withColumn("_host", F.upper("host")).drop("host")
     names = devices.select("machine_id", F.upper(F.trim("name")).alias("_host"))
     fw = names.join(fw, "_host").drop("_host")
-    return (
+    report = (
         profile.join(hotfixes, "machine_id", "left")
         .join(problems, "machine_id", "left")
         .join(software, "machine_id", "left")
         .join(windows, "machine_id", "left")
         .join(reboot.select("machine_id", "reboot_pending"), "machine_id", "left")
         .join(fw, "machine_id", "left")
-        .fillna(0, subset=["hotfixes", "problem_devices", "software_items", "maintenance_windows"])
     )
+    counts = ["hotfixes", "problem_devices", "software_items", "maintenance_windows"]
+    if results is not None:
+        report = report.join(deployment_summary(results), "machine_id", "left")
+        counts += ["deployments", "failed_deployments"]
+    return report.fillna(0, subset=counts)
 
 
 def host_profile_job(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +116,7 @@ def software_inventory_job(spark: SparkSession, root: str) -> DataFrame:
 
 def client_health_report(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
-    return client_health(f.devices, f.host_snapshots, f.memory_modules, f.file_lines)
+    return client_health(f.devices, f.host_snapshots, f.memory_modules, f.file_lines, f.deployment_results)
 
 
 _OK = "json_valid(properties) AND json_type(properties) = 'OBJECT'"

@@ -36,6 +36,8 @@ def test_matches_sql(spark, job, sql, sf):
 
 
 def test_client_health_report_agrees_with_its_parts(spark):
+    from pyspark.sql import functions as F
+
 
     root = data_dir("sf0.01")
     report = {r.machine_id: r for r in ch.client_health_report(spark, root).collect()}
@@ -44,7 +46,10 @@ def test_client_health_report_agrees_with_its_parts(spark):
     fixes = {r.machine_id: r["count"] for r in cj.client_hotfixes(spark, root).groupBy("machine_id").count().collect()}
     problems = {r.machine_id: r["count"] for r in cj.problem_devices(spark, root).groupBy("machine_id").count().collect()}
     reboots = {r.machine_id: r.reboot_pending for r in cj.pending_reboot_report(spark, root).collect()}
+    results = spark.read.parquet(f"{root}/deployment_results.parquet")
+    deployments = {r.machine_id: r.n for r in results.groupBy("machine_id").agg(F.countDistinct("assignment_id").alias("n")).collect()}
     for mid, row in report.items():
+        assert row.deployments == deployments.get(mid, 0)
         assert row.hotfixes == fixes.get(mid, 0)
         assert row.problem_devices == problems.get(mid, 0)
         assert row.reboot_pending == reboots.get(mid)
