@@ -129,19 +129,22 @@ def plan_update_deletion(
     below a spared one (edges from a higher to a lower id; all edges with
     ``closure``) is spared too. The rest is deleted.
 
-    Intermediate results reused within the plan are persisted; pass ``held``
-    to receive them for unpersisting once the plan has been materialised.
+    With ``held`` (a list), intermediate results reused within the plan are
+    persisted and appended to it, for the caller to unpersist once the plan
+    has been materialised; without it nothing is cached.
     """
-    keep = held if held is not None else []
-    revs = revisions.select(
-        "revision_id", "local_update_id", "explicitly_deployable", "update_type", "is_locally_published"
-    ).persist()
-    edges = revision_edges(revisions).persist()
-    keep += [revs, edges]
+
+    def reuse(df: DataFrame) -> DataFrame:
+        if held is None:
+            return df
+        held.append(df.persist())
+        return held[-1]
+
+    revs = reuse(revisions.select("revision_id", "local_update_id", "explicitly_deployable", "update_type", "is_locally_published"))
+    edges = reuse(revision_edges(revisions))
     blocked = blocked_deletions(revs, targets.select("local_update_id").distinct(), edges)
     unblocked = blocked.filter(~F.col("blocked")).select("local_update_id")
-    own = revs.join(unblocked, "local_update_id", "left_semi").persist()
-    keep.append(own)
+    own = reuse(revs.join(unblocked, "local_update_id", "left_semi"))
     own_ids = own.select("revision_id")
     bundled = (
         edges.filter(F.col("kind") == "bundle")
@@ -161,8 +164,7 @@ def plan_update_deletion(
             )
         )
         candidates = candidates.unionByName(local_categories)
-    candidates = candidates.distinct().persist()
-    keep.append(candidates)
+    candidates = reuse(candidates.distinct())
     cand_parent = candidates.withColumnRenamed("revision_id", "parent")
     cand_child = candidates.withColumnRenamed("revision_id", "child")
     inner = edges.join(cand_child, "child", "left_semi")
