@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import hour_of, ntz_literal, ts_micros
+from fleetscope.jobs.health import INBOX_BACKLOG_SQL
 from fleetscope.jobs.logs import TRACE_RECORDS_SQL
 from fleetscope.operators.health import inbox_backlog
 from fleetscope.operators.logs import successful_scans
@@ -231,3 +232,7 @@ WHERE contains(lower(message), 'successfully completed scan.')
 def stream_inbox_backlog(spark: SparkSession, root: str) -> DataFrame:
     schema = read_table(spark, root, "file_lines").schema
     return inbox_backlog_stream(spark, root, "file_lines.parquet", schema, _state_dir(spark, "inbox_backlog", root))
+
+
+# The whole landed-lines table is one file, hence one listing snapshot (batch 0).
+STREAM_INBOX_BACKLOG_SQL = f"SELECT 0 AS snapshot, directory, files FROM ({INBOX_BACKLOG_SQL})"
