@@ -117,9 +117,7 @@ def blocked_deletions(revisions: DataFrame, targets: DataFrame | None = None, ed
     )
 
 
-def plan_update_deletion(
-    revisions: DataFrame, targets: DataFrame, closure: bool = False, held: list | None = None
-) -> DataFrame:
+def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool = False) -> DataFrame:
     """Revisions to delete for the unblocked ``targets`` (column ``local_update_id``), pooled.
 
     Candidates: the targets' own revisions, their non-deployable bundled
@@ -129,17 +127,12 @@ def plan_update_deletion(
     below a spared one (edges from a higher to a lower id; all edges with
     ``closure``) is spared too. The rest is deleted.
 
-    With ``held`` (a list), intermediate results reused within the plan are
-    persisted and appended to it, for the caller to unpersist once the plan
-    has been materialised; without it nothing is cached.
+    Intermediates used several times (the revision columns, the edge list,
+    the unblocked targets' revisions, the candidates) are checkpointed: they
+    are read back instead of recomputed, and their file sizes let the planner
+    broadcast the small ones.
     """
-
-    def reuse(df: DataFrame) -> DataFrame:
-        if held is None:
-            return df
-        held.append(df.persist())
-        return held[-1]
-
+    reuse = cut_lineage
     revs = reuse(revisions.select("revision_id", "local_update_id", "explicitly_deployable", "update_type", "is_locally_published"))
     edges = reuse(revision_edges(revisions))
     blocked = blocked_deletions(revs, targets.select("local_update_id").distinct(), edges)
@@ -188,10 +181,7 @@ def purge_updates(revisions: DataFrame, select_targets: Callable[[DataFrame], Da
     current = cut_lineage(revisions)
     removed = []
     for round_no in itertools.count(1):
-        held: list = []
-        plan = cut_lineage(plan_update_deletion(current, select_targets(current), held=held).select("revision_id"))
-        for df in held:
-            df.unpersist()
+        plan = cut_lineage(plan_update_deletion(current, select_targets(current)).select("revision_id"))
         if plan.isEmpty():
             break
         removed.append(cut_lineage(current.join(plan, "revision_id", "left_semi").withColumn("round", F.lit(round_no))))
