@@ -115,3 +115,11 @@ def test_client_deployments_dates(spark):
         ("A2", "update", "2026/01/05 09:30:00", "N/A"),
         ("A3", "task_sequence", "N/A", "N/A"),
     ]
+
+
+def test_service_endpoints_and_state(spark):
+    endpoints = spark.createDataFrame([("SMS_MP_HTTP",), ("sms_dp_https",), ("SMS_MP_HTTPS",)], "endpoint_name string")
+    got = sorted(r.endpoint_name for r in ss.service_endpoints(endpoints, "mp_http").collect())
+    assert got == ["SMS_MP_HTTP", "SMS_MP_HTTPS"]
+    services = spark.createDataFrame([("CloudProxy", 0, 3), ("cloudproxy", 6, 1)], "service_name string, state int, config_version int")
+    assert [(r.state, r.config_version) for r in ss.service_state(services, "CloudProxy").collect()] == [(0, 3)]
