@@ -27,7 +27,7 @@ def _web_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def trace_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse client trace logs; writes the records table and the quarantined lines."""
-    records, stray = parse_trace_lines(Fleet(spark, root).file_lines)
+    records, stray = parse_trace_lines(Fleet(spark, root).file_lines, materialize=True)
     base = output_dir(spark, "trace_log_ingest")
     write_table(stray, f"{base}/quarantine")
     return write_table(records, f"{base}/records").select(*RECORD_COLUMNS)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.session import cut_lineage
+
 START = "<![LOG["
 END_PATTERN = r'file="[^"]*">'
 RECORD_PATTERN = (
@@ -73,18 +75,22 @@ def _last_marks(rows: DataFrame) -> DataFrame:
     )
 
 
-def parse_trace_lines(lines: DataFrame, prefix: str = "clientlogs/") -> tuple[DataFrame, DataFrame]:
+def parse_trace_lines(lines: DataFrame, prefix: str = "clientlogs/", materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(records, quarantined lines) from landed trace-log lines under ``prefix``.
 
     A line belongs to the record of the last start line at or before it,
     unless a closing line came between them. Lines before the first start,
     after a record closed, or in a record that never closes are quarantined;
-    only complete records are assembled into text.
+    only complete records are assembled into text. With ``materialize`` the
+    marked lines are checkpointed once, so writing both outputs does not
+    repeat the marking.
     """
     rows = lines.filter(F.col("file_path").startswith(prefix)).select("file_path", "line_no", "line")
     marked = _last_marks(
         rows.withColumn("_start", F.instr("line", START) > 0).withColumn("_close", F.col("line").rlike(END_PATTERN))
     )
+    if materialize:
+        marked = cut_lineage(marked)
     inside = F.col("_rec").isNotNull() & (F.col("_end").isNull() | (F.col("_end") < F.col("_rec")))
     member = marked.filter(inside)
     stray = marked.filter(~inside).select("file_path", "line_no", "line")
