@@ -12,7 +12,7 @@ from fleetscope.sources.tables import Fleet
 
 def host_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     """Distinct parsable snapshots written partitioned by class; malformed ones quarantined."""
-    good, bad = split_snapshots(Fleet(spark, root).host_snapshots)
+    good, bad = split_snapshots(Fleet(spark, root).host_snapshots, materialize=True)
     base = output_dir(spark, "host_snapshot_load")
     write_table(bad, f"{base}/quarantine")
     return write_table(good, f"{base}/snapshots", partition_by=["class_name"]).select(*SNAPSHOT_COLUMNS)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.session import cut_lineage
+
 SNAPSHOT_COLUMNS = ["machine_id", "namespace", "class_name", "collected_at", "properties"]
 
 
@@ -18,14 +20,18 @@ def parsed_properties(col: str = "properties") -> Column:
     return F.from_json(F.col(col), "map<string,string>")
 
 
-def split_snapshots(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_snapshots(snapshots: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(good, quarantine): distinct rows, system classes (``__*``) dropped.
 
     ``good`` holds rows whose properties parse as one JSON object; the rest
-    go to ``quarantine`` with the same columns.
+    go to ``quarantine`` with the same columns. With ``materialize`` the
+    deduplicated, flagged rows are checkpointed once, so writing both outputs
+    does not repeat the dedupe shuffle and the parse.
     """
     rows = snapshots.select(*SNAPSHOT_COLUMNS).filter(~F.col("class_name").startswith("__")).distinct()
     flagged = rows.withColumn("_ok", parsed_properties().isNotNull())
+    if materialize:
+        flagged = cut_lineage(flagged)
     good = flagged.filter("_ok").drop("_ok")
     bad = flagged.filter(~F.col("_ok")).drop("_ok")
     return good, bad
