@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import collections as col
 from fleetscope.operators import imports as imp
-from fleetscope.session import output_dir
+from fleetscope.session import cut_lineage, output_dir
 from fleetscope.sources.import_lists import read_import_lists
 from fleetscope.sources.sinks import trace_records, write_table, write_trace_log
 from fleetscope.sources.tables import Fleet
@@ -23,9 +23,10 @@ def run_import(requests: DataFrame, devices: DataFrame, collections: DataFrame,
     conflict changes nothing. Applied devices then get a direct rule in the
     target collection (idempotently).
     """
-    verdicts = imp.validate_imports(requests, devices)
+    verdicts = cut_lineage(imp.validate_imports(requests, devices))
     usable = verdicts.filter(F.col("verdict").isin("valid", "known")).select("file_path", "line_no", "computer_name", "mac")
-    plan = imp.plan_imports(usable, devices)
+    # The plan feeds the audit, the device changes and the memberships: compute it once.
+    plan = cut_lineage(imp.plan_imports(usable, devices))
     new_devices = imp.apply_imports(devices, plan, id_base)
     applied = plan.filter(F.col("action") != "mac_conflict").select("computer_name")
     rules = col.add_memberships(collections, applied, new_devices, collection_id)
