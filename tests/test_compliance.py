@@ -53,3 +53,19 @@ def test_client_health_report_agrees_with_its_parts(spark):
         assert row.hotfixes == fixes.get(mid, 0)
         assert row.problem_devices == problems.get(mid, 0)
         assert row.reboot_pending == reboots.get(mid)
+
+
+def test_readiness_verdicts_are_written_as_json_lines(spark):
+    import glob
+    import json
+
+    from fleetscope.session import output_dir
+
+    verdicts = rd.hardware_readiness_verdicts(spark, data_dir("sf0.001")).collect()
+    lines = []
+    for path in glob.glob(output_dir(spark, "readiness/verdicts").replace("file:", "") + "/*.json"):
+        with open(path) as fh:
+            lines += [json.loads(line) for line in fh if line.strip()]
+    assert len(lines) == len(verdicts) > 0
+    assert all(set(obj) == {"machine_id", "returnCode", "returnResult", "returnReason", "logging"} for obj in lines)
+    assert {(o["machine_id"], o["returnCode"]) for o in lines} == {(v.machine_id, v.returnCode) for v in verdicts}
