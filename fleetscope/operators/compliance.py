@@ -19,6 +19,7 @@ from fleetscope.functions.lookups import (
     WEEKDAY_BITS,
     map_lookup,
 )
+from fleetscope.session import cut_lineage
 from fleetscope.sources.snapshots import (
     SNAPSHOT_COLUMNS,
     latest_by,
@@ -42,9 +43,14 @@ def latest_snapshot(snaps: DataFrame, keys: list[str]) -> DataFrame:
     return latest.withColumn("props", parsed_properties())
 
 
-def pending_reboot(snapshots: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(report, errors): reboot signals from each host's latest parsable reboot-signal snapshot."""
+def pending_reboot(snapshots: DataFrame, devices: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(report, errors): reboot signals from each host's latest parsable reboot-signal snapshot.
+
+    With ``materialize`` the latest snapshots are checkpointed once for both outputs.
+    """
     latest = latest_snapshot(snapshot_class(snapshots, "RebootSignals"), ["machine_id"])
+    if materialize:
+        latest = cut_lineage(latest.drop("props")).withColumn("props", parsed_properties())
     errors = latest.filter(prop("Error").isNotNull()).select("machine_id", prop("Error").alias("error"))
     ok = latest.filter(prop("Error").isNull())
     build = prop("Build", "int")
