@@ -1,0 +1,2 @@
+"""Multi-step jobs: inventory export, catalogue maintenance, device import run, upgrade
+readiness and client health."""
