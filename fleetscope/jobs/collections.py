@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetscope.jobs.imports import IMPORT_REQUESTS_SQL
 from fleetscope.jobs.settings import AS_OF_DATE, sql_str
 from fleetscope.operators import collections as col
-from fleetscope.session import output_dir
+from fleetscope.session import output_dir, reports_dir
 from fleetscope.sources.import_lists import read_import_lists
 from fleetscope.sources.sinks import write_csv_report, write_table
 from fleetscope.sources.tables import Fleet
@@ -82,7 +82,7 @@ COLLECTIONS_IN_FOLDER_SQL = f"SELECT collection_id, name FROM collections WHERE
 def site_collection_export(spark: SparkSession, root: str) -> DataFrame:
     """Collections of one site, written as ``collections_M-d-yyyy`` (headed CSV)."""
     report = col.site_collections(Fleet(spark, root).collections, SITE_CODE)
-    write_csv_report(report, output_dir(spark, "reports"), "collections", AS_OF_DATE)
+    write_csv_report(report, reports_dir(spark), "collections", AS_OF_DATE)
     return report
 
 

@@ -12,6 +12,8 @@ from fleetscope.sources.trace_log import RECORD_COLUMNS, parse_trace_lines
 from fleetscope.sources.web_log import REQUEST_COLUMNS, parse_web_lines
 
 RECENT_N = 100
+#: Last requests of each file in which one client's requests are looked for.
+CLIENT_N = 1000
 CLIENT_IP = "10.0.1.24"
 
 
@@ -102,18 +104,22 @@ def recent_web_requests(spark: SparkSession, root: str) -> DataFrame:
     return lg.recent_requests(_web_requests(spark, root), RECENT_N)
 
 
-RECENT_WEB_REQUESTS_SQL = f"""
+def _recent_requests_sql(n: int) -> str:
+    return f"""
 WITH r AS ({WEB_REQUESTS_SQL}),
 k AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY ts DESC NULLS LAST, line_no DESC) AS rank FROM r)
-SELECT file_path, line_no, CAST(rank AS INTEGER) AS rank, ts, c_ip, cs_uri_stem, sc_status FROM k WHERE rank <= {RECENT_N}
+SELECT file_path, line_no, CAST(rank AS INTEGER) AS rank, ts, c_ip, cs_uri_stem, sc_status FROM k WHERE rank <= {n}
 """
 
 
+RECENT_WEB_REQUESTS_SQL = _recent_requests_sql(RECENT_N)
+
+
 def requests_from_client(spark: SparkSession, root: str) -> DataFrame:
-    return lg.requests_from_client(_web_requests(spark, root), CLIENT_IP, RECENT_N)
+    return lg.requests_from_client(_web_requests(spark, root), CLIENT_IP, CLIENT_N)
 
 
-REQUESTS_FROM_CLIENT_SQL = f"SELECT * FROM ({RECENT_WEB_REQUESTS_SQL}) WHERE c_ip = '{CLIENT_IP}'"
+REQUESTS_FROM_CLIENT_SQL = f"SELECT * FROM ({_recent_requests_sql(CLIENT_N)}) WHERE c_ip = '{CLIENT_IP}'"
 
 
 def web_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:

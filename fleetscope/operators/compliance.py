@@ -67,13 +67,13 @@ def pending_reboot(snapshots: DataFrame, devices: DataFrame, materialize: bool =
         netlogon, "AvoidSpnSet"
     )
     renames = prop_array("FileRenames")
-    file_rename = F.when(renames.isNotNull(), F.size(renames) > 0)
+    file_rename = F.size(F.coalesce(renames, F.array().cast("array<string>"))) > 0
     flags = ok.select(
         "machine_id",
         servicing.alias("servicing"),
-        wu.alias("windows_update"),
+        F.coalesce(wu, F.lit(False)).alias("windows_update"),
         sdk.alias("sdk"),
-        rename.alias("rename_or_join"),
+        F.coalesce(rename, F.lit(False)).alias("rename_or_join"),
         file_rename.alias("file_rename"),
     )
     pending = None

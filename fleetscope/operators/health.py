@@ -66,14 +66,14 @@ def directories_of(path: F.Column) -> F.Column:
     )
 
 
-def inbox_backlog(listing: DataFrame) -> DataFrame:
-    """Distinct files beneath each directory at any depth, plus a NULL-directory grand total."""
-    files = listing.select("file_path").distinct()
+def inbox_backlog(listing: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct files beneath each directory at any depth, plus a NULL-directory grand total, for each value of ``by``."""
+    files = listing.select(*by, "file_path").distinct()
     per_dir = (
         files.filter(F.instr("file_path", "/") > 0)
-        .select(F.explode(directories_of(F.col("file_path"))).alias("directory"))
-        .groupBy("directory")
+        .select(*by, F.explode(directories_of(F.col("file_path"))).alias("directory"))
+        .groupBy(*by, "directory")
         .agg(F.count(F.lit(1)).alias("files"))
     )
-    total = files.agg(F.count(F.lit(1)).alias("files")).select(F.lit(None).cast("string").alias("directory"), "files")
+    total = files.groupBy(*by).agg(F.count(F.lit(1)).alias("files")).select(*by, F.lit(None).cast("string").alias("directory"), "files")
     return per_dir.unionByName(total)

@@ -192,7 +192,16 @@ def purge_updates(revisions: DataFrame, select_targets: Callable[[DataFrame], Da
             deleted = deleted.unionByName(part)
     else:
         deleted = current.limit(0).withColumn("round", F.lit(0))
-    return current, deleted
+    return without_edges_to(current, deleted), deleted
+
+
+def without_edges_to(revisions: DataFrame, deleted: DataFrame) -> DataFrame:
+    """``revisions`` whose bundled and prerequisite lists no longer name a deleted revision."""
+    gone = deleted.select(F.col("revision_id").alias("child")).distinct()
+    dangling = revision_edges(revisions).join(gone, "child").groupBy("parent").agg(F.collect_set("child").alias("_gone"))
+    joined = revisions.join(dangling, revisions["revision_id"] == dangling["parent"], "left").drop("parent")
+    kept = lambda c: F.when(F.col("_gone").isNull(), F.col(c)).otherwise(F.filter(c, lambda r: ~F.array_contains("_gone", r)))
+    return joined.withColumns({c: kept(c) for c in ("bundled_revision_ids", "prerequisite_revision_ids")}).drop("_gone")
 
 
 def obsolete_targets(revisions: DataFrame) -> DataFrame:

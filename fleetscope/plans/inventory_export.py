@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.jobs.settings import AS_OF_DATE, DEFAULT_DOMAIN, SITE_RULES
 from fleetscope.operators.inventory import device_inventory
-from fleetscope.session import output_dir
+from fleetscope.session import output_dir, reports_dir
 from fleetscope.sources.sinks import write_csv_report, write_table
 from fleetscope.sources.tables import Fleet
 
@@ -24,5 +24,5 @@ def device_inventory_export(spark: SparkSession, root: str) -> DataFrame:
     The joins run once; the CSV report and the returned frame both read the table.
     """
     table = write_table(inventory_report(spark, root), output_dir(spark, "inventory"))
-    write_csv_report(table.orderBy("MachineID"), output_dir(spark, "reports"), "inventory", AS_OF_DATE)
+    write_csv_report(table.orderBy("MachineID"), reports_dir(spark), "inventory", AS_OF_DATE)
     return table

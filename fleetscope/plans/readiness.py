@@ -76,7 +76,7 @@ def hardware_readiness(snapshots: DataFrame, memory: DataFrame, cpus: DataFrame,
         "Storage": _status(F.col("err_Storage"), F.col("disk_gb") >= MIN_OS_DISK_GB),
         "Memory": _status(F.col("err_Memory"), F.col("memory_gb") >= MIN_MEMORY_GB),
         "TPM": _status(F.col("err_TPM"), F.col("tpm_present") & (tpm_major >= 2)),
-        "Processor": _status(F.col("err_Processor") | F.col("cpu_ok").isNull(), F.col("cpu_ok")),
+        "Processor": _status(F.col("err_Processor"), F.col("cpu_ok")),
         "SecureBoot": F.when(F.col("err_SecureBoot"), F.lit("UNDETERMINED"))
         .when(F.col("secure_boot").isin("on", "off"), F.lit("PASS"))
         .when(F.col("secure_boot") == "unsupported", F.lit("FAIL"))
@@ -199,7 +199,7 @@ j AS (
     {_st('p.e_storage', f'p.disk_gb >= {MIN_OS_DISK_GB}')} AS s_storage,
     {_st('p.e_memory', f'm.memory_gb >= {MIN_MEMORY_GB}')} AS s_memory,
     {_st('p.e_tpm', "p.tpm_present AND TRY_CAST(string_split(p.tpm_version, ',')[1] AS DOUBLE) >= 2")} AS s_tpm,
-    {_st('p.e_cpu OR c.cpu_ok IS NULL', 'c.cpu_ok')} AS s_cpu,
+    {_st('p.e_cpu', 'c.cpu_ok')} AS s_cpu,
     CASE WHEN p.e_sb THEN 'UNDETERMINED' WHEN p.secure_boot IN ('on', 'off') THEN 'PASS'
          WHEN p.secure_boot = 'unsupported' THEN 'FAIL' ELSE 'UNDETERMINED' END AS s_sb
   FROM devices d LEFT JOIN p ON p.machine_id = d.machine_id LEFT JOIN m ON m.machine_id = d.machine_id

@@ -12,14 +12,11 @@ OUTPUT_DIR_CONF = "spark.fleetscope.outputDir"
 RUN_ID_CONF = "spark.fleetscope.runId"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """A session for command-line runs; clusters pass their own settings."""
+def build_session(master: str | None = None) -> SparkSession:
+    """A session for command-line runs, with the master and the shuffle settings that ``spark-submit`` was given."""
+    builder = SparkSession.builder.master(master) if master else SparkSession.builder
     return (
-        SparkSession.builder.master(master)
-        .appName("fleetscope")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        builder.appName("fleetscope")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -53,7 +50,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def _output_base(spark: SparkSession) -> str:
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/fleetscope-output"
+        # Not the checkpoint folder itself: Spark gives each session a new one inside the configured folder.
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        base = shared.rstrip("/") + "/fleetscope-output"
         spark.conf.set(OUTPUT_DIR_CONF, base)
     return base.rstrip("/")
 
@@ -68,11 +67,17 @@ def run_id(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Where a batch job writes its tables in this run: ``<outputDir>/run=<id>/<name>``.
+    """A new folder for the tables of one call of a batch job: ``<outputDir>/run=<id>/<call>/<name>``.
 
-    The base is ``spark.fleetscope.outputDir``, or a folder beside the checkpoints.
+    The base is ``spark.fleetscope.outputDir``, or a folder beside the checkpoints. As each call has a folder of
+    its own, results returned by earlier calls stay readable.
     """
-    return f"{_output_base(spark)}/run={run_id(spark)}/{name}"
+    return f"{_output_base(spark)}/run={run_id(spark)}/{uuid.uuid4().hex[:12]}/{name}"
+
+
+def reports_dir(spark: SparkSession) -> str:
+    """The folder of dated reports, shared by all runs: a report replaces an earlier one of its name."""
+    return f"{_output_base(spark)}/reports"
 
 
 def state_dir(spark: SparkSession, name: str) -> str:

@@ -13,7 +13,7 @@ import datetime as dt
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import hour_of, ntz_literal, ts_micros
@@ -30,16 +30,26 @@ HOURLY_DELAY = "2 hours"
 STATUS_DELAY = "4 days"
 
 
+def landed_paths(folder: str, pattern: str) -> str:
+    """A glob for what lands in ``folder`` under ``pattern``: single files, and folders that hold a table in parts.
+
+    A plain name gets its last letter in brackets, so that Spark takes it as a glob too and a
+    folder need not exist in one form or the other.
+    """
+    plain = not any(c in pattern for c in "*?[{")
+    return f"{folder.rstrip('/')}/{f'{pattern[:-1]}[{pattern[-1]}]' if plain else pattern}"
+
+
 def landed(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream of Parquet files landing in ``folder`` whose names match ``pattern``.
+    """Stream of Parquet files landing in ``folder``, or in table folders there, whose names match ``pattern``.
 
     ``max_files`` caps the files per micro-batch, so a large backlog is worked
     through in bounded batches (every file is still read).
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(landed_paths(folder, pattern))
 
 
 def event_time(col: str) -> F.Column:
@@ -113,7 +123,7 @@ def hourly_online_stream(
     _run(agg, f"{out}/checkpoint", sink, lambda b, _: b, mode="append")
     finalized = _read_sink(spark, sink, "hour timestamp_ntz, internet bigint, intranet bigint, gateway bigint").drop("batch_id")
     last = finalized.agg(F.max("hour")).first()[0]
-    recent = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+    recent = spark.read.schema(schema).parquet(landed_paths(folder, pattern))
     if last is not None:
         recent = recent.filter(F.col("sample_time") >= ntz_literal(last + dt.timedelta(hours=1)))
     return finalized.unionByName(hourly_sums(recent))
@@ -182,12 +192,19 @@ def scan_matches_text_stream(spark: SparkSession, folder: str, out: str, pattern
 
 
 def inbox_backlog_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, max_files: int | None = None) -> DataFrame:
-    """File counts per directory for each landed listing (one snapshot per micro-batch)."""
-    listing = landed(spark, folder, pattern, schema, max_files)
+    """File counts per directory for each landed listing, numbered from 0 in the order of arrival.
+
+    A listing is one file, or one ``*.parquet`` folder of parts, however many land between two runs.
+    """
+    table_folder = F.regexp_extract("_metadata.file_path", r"^(.*\.parquet)/[^/]*$", 1)
+    source = F.coalesce(F.nullif(table_folder, F.lit("")), "_metadata.file_path")
+    listing = landed(spark, folder, pattern, schema, max_files).select("file_path", source.alias("listing"))
     sink = f"{out}/sink"
-    _run(listing, f"{out}/checkpoint", sink, lambda b, _: inbox_backlog(b), mode="append")
-    rows = _read_sink(spark, sink, "directory string, files bigint")
-    return rows.withColumnRenamed("batch_id", "snapshot").select("snapshot", "directory", "files")
+    _run(listing, f"{out}/checkpoint", sink, lambda b, _: inbox_backlog(b, ("listing",)), mode="append")
+    rows = _read_sink(spark, sink, "listing string, directory string, files bigint")
+    arrivals = rows.select("batch_id", "listing").distinct()
+    arrivals = arrivals.withColumn("snapshot", F.row_number().over(Window.orderBy("batch_id", "listing")) - 1)
+    return rows.join(arrivals, ["batch_id", "listing"]).select("snapshot", "directory", "files")
 
 
 def _state_dir(spark: SparkSession, name: str, root: str) -> str:
@@ -234,5 +251,5 @@ def stream_inbox_backlog(spark: SparkSession, root: str) -> DataFrame:
     return inbox_backlog_stream(spark, root, "file_lines.parquet", schema, _state_dir(spark, "inbox_backlog", root))
 
 
-# The whole landed-lines table is one file, hence one listing snapshot (batch 0).
+# The whole landed-lines table is one listing, hence one snapshot.
 STREAM_INBOX_BACKLOG_SQL = f"SELECT 0 AS snapshot, directory, files FROM ({INBOX_BACKLOG_SQL})"

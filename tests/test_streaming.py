@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.streaming import jobs as sj
@@ -151,3 +152,20 @@ def test_scan_matches_from_raw_files_landing_in_two_steps(spark):
     want = successful_scans(records)
     cols = ["host", "file_path", "line_no", "ts"]
     assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)
+
+
+@pytest.mark.parametrize("name", ["stream_hourly_online", "stream_status_volume", "stream_scan_matches", "stream_inbox_backlog"])
+def test_streams_read_tables_in_parts(spark, tmp_path, name):
+    tables = ("online_samples", "status_messages", "file_lines")
+    for table in tables:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    job = getattr(sj, name)
+    whole, parts = job(spark, data_dir("sf0.001")), job(spark, str(tmp_path))
+    assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect())) != []
+
+
+def test_listings_that_land_together_are_two_snapshots(spark, tmp_path):
+    for i, files in enumerate((["in/a", "in/b"], ["in/b", "in/c", "in/d"])):
+        spark.createDataFrame([(f,) for f in files], "file_path string").write.parquet(f"{tmp_path}/in/listing{i}.parquet")
+    found = sj.inbox_backlog_stream(spark, f"{tmp_path}/in", "*.parquet", "file_path string", f"{tmp_path}/out")
+    assert sorted((r["snapshot"], r["files"]) for r in found.where("directory = 'in'").collect()) == [(0, 2), (1, 3)]

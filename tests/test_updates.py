@@ -199,3 +199,13 @@ def test_maintenance_after_counts_match_python_model(spark, sf):
     _, counts, _ = run_maintenance(revisions, AS_OF, 30)
     after = counts.filter("stage = 'after'").collect()[0]
     assert tuple(after[1:]) == want
+
+
+def test_survivors_do_not_name_deleted_revisions(spark):
+    from fleetscope.operators.updates import without_edges_to
+
+    schema = "revision_id long, title string, bundled_revision_ids array<long>, prerequisite_revision_ids array<long>"
+    kept = spark.createDataFrame([(5, "a", [8, 6], [8]), (6, None, [], [7])], schema)
+    found = without_edges_to(kept, spark.createDataFrame([(8,), (9,)], "revision_id long"))
+    assert found.columns == kept.columns
+    assert [tuple(r) for r in found.orderBy("revision_id").collect()] == [(5, "a", [6], []), (6, None, [], [7])]
