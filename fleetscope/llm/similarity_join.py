@@ -8,6 +8,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,13 @@ VALUES = BANDS * ROWS
 #: Values compared at a time, and the posterior probability of reaching the threshold below which a pair is dropped.
 STEP = 12
 TOLERANCE = 1e-4
-#: In buckets of up to so many texts all are compared; larger ones compare each text with a few of them.
+#: In buckets of up to so many texts all pairs become rows. Larger ones first compare each text with a few of them,
+#: then blocks of texts with each other.
 ALL_PAIRS_UP_TO = 16
 HUBS = 4
+#: Texts in a block, and their bytes.
+BLOCK_TEXTS = 2048
+BLOCK_BYTES = 16 << 20
 
 _random = np.random.default_rng(20)
 XOR, FACTORS = _random.integers(0, 1 << 64, (2, VALUES), dtype=np.uint64) | np.uint64(1)
@@ -68,8 +73,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(keys, pa.binary()),
                 pa.array([v.tobytes() for v in (values >> np.uint64(48)).astype(np.uint16)], pa.binary()),
                 pa.ListArray.from_arrays(np.arange(0, BANDS * len(batch) + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
+                pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()),
             ],
-            ["doc_id", "text_key", "signature", "bands"],
+            ["doc_id", "text_key", "signature", "bands", "n_bytes"],
         )
 
 
@@ -122,18 +128,116 @@ def _verify(similarity: float):
     return verify
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs a < b of texts that share a band."""
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``bucket`` of texts that share a band with others, the bucket's size ``n`` and its ``hubs``."""
     members = texts.select("doc_id", F.explode("bands").alias("bucket"))
     hub = lambda i: F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(i)), "doc_id"))["doc_id"]
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.array(*map(hub, range(HUBS))).alias("hubs")).where("n > 1")
-    shared = members.join(sizes, "bucket")
+    return members.join(sizes, "bucket")
+
+
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs a < b: all of small buckets, and each text of a large one with its hubs."""
     small = shared.where(F.col("n") <= ALL_PAIRS_UP_TO).select("bucket", "doc_id")
     within = small.withColumnRenamed("doc_id", "a").join(small.withColumnRenamed("doc_id", "b"), "bucket").where("a < b").select("a", "b")
     across = shared.where(F.col("n") > ALL_PAIRS_UP_TO).select("doc_id", F.explode("hubs").alias("hub")).where("doc_id <> hub")
     return within.union(across.select(F.least("doc_id", "hub"), F.greatest("doc_id", "hub"))).distinct()
 
 
+def _in_blocks(members: DataFrame, group: str, n_blocks: Column) -> DataFrame:
+    """Deal the members of each group into blocks and repeat them for every pair of blocks (``x`` <= ``y``) with theirs."""
+    dealt = members.withColumn("n_blocks", n_blocks.cast("int")).withColumn("block", F.expr(f"CAST(pmod(xxhash64(doc_id, {group}), n_blocks) AS INT)"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return dealt.withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")}).drop("n_blocks", "other")
+
+
+def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the two blocks of a pair; a block paired with itself is on both sides."""
+    block = table.column("block").to_numpy()
+    return np.flatnonzero(block == table.column("x")[0].as_py()), np.flatnonzero(block == table.column("y")[0].as_py())
+
+
+def _prune_blocks(similarity: float, tolerance: float):
+    """Likely pairs of two blocks, from different classes, by the same steps as for single pairs."""
+    fewest = fewest_matches(similarity, tolerance)
+
+    def prune(table: pa.Table) -> pa.Table:
+        left, right = _sides(table)
+        ids, classes = table.column("doc_id").to_numpy(), table.column("class").to_numpy()
+        values = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, VALUES)
+        pairs = []
+        for i in left:
+            alive = right[classes[right] != classes[i]]
+            matches = np.zeros(len(alive), dtype=np.int64)
+            for step, least in enumerate(fewest):
+                part = slice(step * STEP, (step + 1) * STEP)
+                matches = matches + (values[alive, part] == values[i, part]).sum(axis=1)
+                alive, matches = alive[matches >= least], matches[matches >= least]
+            pairs.append((np.full(len(alive), ids[i]), ids[alive]))
+        a, b = (np.concatenate(side) for side in zip(*pairs, strict=True)) if pairs else (ids[:0], ids[:0])
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return prune
+
+
+def _missed_pairs(shared: DataFrame, texts: DataFrame, groups: DataFrame, similarity: float, tolerance: float) -> DataFrame:
+    """Likely pairs in large buckets whose texts are in different classes so far."""
+    large = shared.where(F.col("n") > ALL_PAIRS_UP_TO).select("doc_id", "bucket", "n")
+    large = large.join(groups, large["doc_id"] == groups["node"], "left").select("doc_id", "bucket", "n", F.coalesce("group", "doc_id").alias("class"))
+    mixed = large.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("bucket")
+    members = _in_blocks(large.join(mixed, "bucket"), "bucket", F.ceil(F.col("n") / BLOCK_TEXTS))
+    members = members.join(texts.select("doc_id", "signature"), "doc_id")
+    return members.groupBy("bucket", "x", "y").applyInArrow(_prune_blocks(similarity, tolerance), "a long, b long").distinct()
+
+
+def _count_links(similarity: float):
+    """Links of each text with those of the other block, from a product of text-by-shingle matrices."""
+
+    def count(table: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table.column("doc_id").to_numpy(), return_index=True)[1])
+        left, right = _sides(table)
+        sets = []
+        for column in table.column("text").chunks:
+            for _, _, shingles, rows in text_shingles(column):
+                sets += [np.unique(shingles[a:b]) for a, b in zip(rows[:-1], rows[1:], strict=True)]
+        sizes = np.array([len(s) for s in sets])
+        of_text = np.repeat(np.arange(len(sets)), sizes)
+        _, shingle, texts_with = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Shingles of a single text are in no intersection.
+        several = texts_with[shingle] > 1
+        of_text, shingle = of_text[several], (np.cumsum(texts_with > 1) - 1)[shingle[several]]
+        order = np.argsort(shingle, kind="stable")
+        of_text, shingle = of_text[order], shingle[order]
+        common = np.zeros((len(left), len(right)), dtype=np.float32)
+        for first in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, BLOCK_TEXTS):
+            part = slice(*np.searchsorted(shingle, [first, first + BLOCK_TEXTS]))
+            has = np.zeros((len(sets), BLOCK_TEXTS), dtype=np.float32)
+            has[of_text[part], shingle[part] - first] = 1
+            common += has[left] @ has[right].T
+        linked = common >= similarity * (sizes[left][:, None] + sizes[right] - common.astype(np.float64))
+        linked &= left[:, None] != right
+        ids = table.column("doc_id").to_numpy()
+        counts = np.zeros(len(ids), dtype=np.int64)
+        counts[left] = linked.sum(axis=1)
+        if left[:1].tolist() != right[:1].tolist():
+            counts[right] = linked.sum(axis=0)
+        return pa.table({"doc_id": ids, "n": counts})
+
+    return count
+
+
+def _links_in_large_classes(shared: DataFrame, docs: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``first`` and ``n_links`` of all texts in the classes that reach into a large bucket."""
+    members = groups.select(F.col("node").alias("doc_id"), F.col("group").alias("class")).union(groups.select("group", "group").distinct())
+    large = shared.where(F.col("n") > ALL_PAIRS_UP_TO).select("doc_id").distinct()
+    classes = members.join(large, "doc_id", "left_semi").select("class").distinct()
+    members = members.join(classes, "class").join(texts.select("doc_id", "n_bytes"), "doc_id")
+    sizes = members.groupBy("class").agg(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES).alias("blocks"))
+    blocks = _in_blocks(members.join(sizes, "class").drop("n_bytes"), "class", F.ceil("blocks")).drop("blocks")
+    counted = blocks.join(docs, "doc_id").groupBy("class", "x", "y").applyInArrow(_count_links(similarity), "doc_id long, n long")
+    return counted.groupBy(F.col("doc_id").alias("first")).agg(F.sum("n").alias("n_links"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per document: doc_id, class_id, n_links and n_copies.
 
@@ -142,24 +246,34 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
     counts its documents, ``n_links`` the other texts it is linked to. Pairs come from MinHash bands. Their signatures
     are compared step by step, and a pair leaves when the posterior probability of reaching the threshold
     falls below ``tolerance``; the rest are compared exactly. In a bucket of very many different texts
-    each is compared with a few of them, others in every band, so there ``n_links`` counts only those.
+    each is first compared with a few of them, which connects copies of one text. Then only texts of different
+    classes are compared with each other, and the links within such a class are counted block by block.
 
     A document without words is a class of its own. Rows without an id belong to the class of an equal
     text, if any. Ids should be unique; repeated rows are returned each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = cut_lineage(docs.mapInArrow(_signatures, "doc_id long, text_key binary, signature binary, bands array<long>"))
+    signed = cut_lineage(docs.mapInArrow(_signatures, "doc_id long, text_key binary, signature binary, bands array<long>, n_bytes long"))
     copies = signed.where("text_key IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
-    texts = signed.join(copies.select(F.col("text_key").alias("key"), "first"), F.expr("text_key = key AND doc_id = first")).select("doc_id", "signature", "bands").dropDuplicates(["doc_id"])
+    texts = signed.join(copies.select(F.col("text_key").alias("key"), "first"), F.expr("text_key = key AND doc_id = first"))
+    texts = cut_lineage(texts.select("doc_id", "signature", "bands", "n_bytes").dropDuplicates(["doc_id"]))
 
     signature = lambda side: texts.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signature_{side}"))
-    likely = _candidates(texts).join(signature("a"), "a").join(signature("b"), "b").mapInArrow(_prune(similarity, tolerance), "a long, b long")
-    likely = cut_lineage(likely)
     text = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    links = cut_lineage(likely.join(text("b"), "b").join(text("a"), "a").mapInArrow(_verify(similarity), "a long, b long").distinct())
-
-    n_links = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
-    classes = copies.join(n_links, "first", "left").join(connected_groups(links).withColumnRenamed("node", "first"), "first", "left")
+    verified = lambda pairs: cut_lineage(pairs.join(text("b"), "b").join(text("a"), "a").mapInArrow(_verify(similarity), "a long, b long").distinct())
+    shared = cut_lineage(_shared_buckets(texts))
+    likely = _first_pairs(shared).join(signature("a"), "a").join(signature("b"), "b").mapInArrow(_prune(similarity, tolerance), "a long, b long")
+    links = verified(cut_lineage(likely))
+    groups = connected_groups(links)
+    missed = verified(cut_lineage(_missed_pairs(shared, texts, groups, similarity, tolerance)))
+    if not missed.isEmpty():
+        links = links.union(missed)
+        groups = connected_groups(groups.union(missed))
+
+    in_pairs = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("in_pairs"))
+    n_links = in_pairs.join(_links_in_large_classes(shared, docs, groups, texts, similarity), "first", "left")
+    n_links = n_links.select("first", F.coalesce("n_links", "in_pairs").alias("n_links"))
+    classes = copies.join(n_links, "first", "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
     joined = signed.select("doc_id", "text_key").join(classes, "text_key", "left")
     return joined.select("doc_id", F.coalesce("group", "first", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 

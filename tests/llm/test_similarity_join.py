@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from fleetscope.llm import similarity_join
 from fleetscope.llm.similarity_join import fewest_matches, near_duplicates, one_of_each_class
 
@@ -29,8 +31,11 @@ def rows_with_groups():
     return list(enumerate(texts, 10))
 
 
-def test_same_as_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(similarity_join, "ALL_PAIRS_UP_TO", 1000)
+@pytest.mark.parametrize(("all_pairs_up_to", "hubs", "block_texts"), [(1000, 4, 2048), (4, 4, 2048), (2, 1, 7)])
+def test_same_as_all_pairs(spark, monkeypatch, all_pairs_up_to, hubs, block_texts):
+    monkeypatch.setattr(similarity_join, "ALL_PAIRS_UP_TO", all_pairs_up_to)
+    monkeypatch.setattr(similarity_join, "HUBS", hubs)
+    monkeypatch.setattr(similarity_join, "BLOCK_TEXTS", block_texts)
     rows = rows_with_groups()
     sets = {i: shingles(t) for i, t in rows}
     texts = {i: tuple((t or "").split()) for i, t in rows}
@@ -46,7 +51,6 @@ def test_same_as_all_pairs(spark, monkeypatch):
     assert {i: r["class_id"] for i, r in found.items()} == group
     assert {i: r["n_links"] for i, r in found.items()} == {i: len(links[i]) for i in found}
     assert {i: r["n_copies"] for i, r in found.items()} == {i: sum(bool(t) and t == u for u in texts.values()) or 1 for i, t in texts.items()}
-    monkeypatch.setattr(similarity_join, "ALL_PAIRS_UP_TO", 4)
     kept = one_of_each_class(docs.union(spark.createDataFrame([(None, "x y", 0, "x")], docs.schema)))
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(group.values()) | {None}
 
