@@ -112,22 +112,6 @@ def _prune(similarity: float, tolerance: float):
     return prune
 
 
-def _verify(similarity: float):
-    """Keep pairs whose sets of shingles really reach the similarity."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets: list[list[np.ndarray]] = [[], []]
-            for side, column in zip(sets, ("text_a", "text_b"), strict=True):
-                for _, _, shingles, rows in text_shingles(batch.column(column)):
-                    side += [np.unique(shingles[x:y]) for x, y in zip(rows[:-1], rows[1:], strict=True)]
-            common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets, strict=True)]
-            similar = [c >= similarity * (len(x) + len(y) - c) for c, x, y in zip(common, *sets, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    return verify
-
-
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``bucket`` of texts that share a band with others, the bucket's size ``n`` and its ``hubs``."""
     members = texts.select("doc_id", F.explode("bands").alias("bucket"))
@@ -190,10 +174,13 @@ def _missed_pairs(shared: DataFrame, texts: DataFrame, groups: DataFrame, simila
     return members.groupBy("bucket", "x", "y").applyInArrow(_prune_blocks(similarity, tolerance), "a long, b long").distinct()
 
 
-def _count_links(similarity: float):
-    """Links of each text with those of the other block, from a product of text-by-shingle matrices."""
+def _link_blocks(similarity: float):
+    """Exact links between the texts of two blocks, from a product of text-by-shingle matrices.
 
-    def count(table: pa.Table) -> pa.Table:
+    For each text their number, and the least id that its links within the two blocks lead to.
+    """
+
+    def link(table: pa.Table) -> pa.Table:
         table = table.take(np.unique(table.column("doc_id").to_numpy(), return_index=True)[1])
         left, right = _sides(table)
         sets = []
@@ -208,34 +195,38 @@ def _count_links(similarity: float):
         of_text, shingle = of_text[several], (np.cumsum(texts_with > 1) - 1)[shingle[several]]
         order = np.argsort(shingle, kind="stable")
         of_text, shingle = of_text[order], shingle[order]
+        n_shingles = int(shingle[-1]) + 1 if len(shingle) else 0
         common = np.zeros((len(left), len(right)), dtype=np.float32)
-        for first in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, BLOCK_TEXTS):
+        for first in range(0, n_shingles, BLOCK_TEXTS):
             part = slice(*np.searchsorted(shingle, [first, first + BLOCK_TEXTS]))
-            has = np.zeros((len(sets), BLOCK_TEXTS), dtype=np.float32)
+            has = np.zeros((len(sets), min(BLOCK_TEXTS, n_shingles - first)), dtype=np.float32)
             has[of_text[part], shingle[part] - first] = 1
             common += has[left] @ has[right].T
         linked = common >= similarity * (sizes[left][:, None] + sizes[right] - common.astype(np.float64))
         linked &= left[:, None] != right
-        ids = table.column("doc_id").to_numpy()
-        counts = np.zeros(len(ids), dtype=np.int64)
+
+        counts = np.zeros(len(sets), dtype=np.int64)
+        counts[right] = linked.sum(axis=0)
         counts[left] = linked.sum(axis=1)
-        if left[:1].tolist() != right[:1].tolist():
-            counts[right] = linked.sum(axis=0)
-        return pa.table({"doc_id": ids, "n": counts})
+        # Rows are in the order of their ids, so the least row number is the least id.
+        least, before = np.arange(len(sets)), None
+        while linked.any() and not np.array_equal(least, before):
+            before = least.copy()
+            least[left] = np.minimum(least[left], np.where(linked, least[right], len(sets)).min(axis=1))
+            least[right] = np.minimum(least[right], np.where(linked, least[left][:, None], len(sets)).min(axis=0))
+        ids = table.column("doc_id").to_numpy()
+        return pa.table({"doc_id": ids, "n": counts, "least": ids[least]})
 
-    return count
+    return link
 
 
-def _links_in_large_classes(shared: DataFrame, docs: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``first`` and ``n_links`` of all texts in the classes that reach into a large bucket."""
+def _links(groups: DataFrame, texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Compare all texts of each group exactly; every text is shuffled once to its group, in large groups once for each block."""
     members = groups.select(F.col("node").alias("doc_id"), F.col("group").alias("class")).union(groups.select("group", "group").distinct())
-    large = shared.where(F.col("n") > ALL_PAIRS_UP_TO).select("doc_id").distinct()
-    classes = members.join(large, "doc_id", "left_semi").select("class").distinct()
-    members = members.join(classes, "class").join(texts.select("doc_id", "n_bytes"), "doc_id")
+    members = members.join(texts.select("doc_id", "n_bytes"), "doc_id")
     sizes = members.groupBy("class").agg(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES).alias("blocks"))
-    blocks = _in_blocks(members.join(sizes, "class").drop("n_bytes"), "class", F.ceil("blocks")).drop("blocks")
-    counted = blocks.join(docs, "doc_id").groupBy("class", "x", "y").applyInArrow(_count_links(similarity), "doc_id long, n long")
-    return counted.groupBy(F.col("doc_id").alias("first")).agg(F.sum("n").alias("n_links"))
+    blocks = _in_blocks(members.drop("n_bytes").join(sizes, "class"), "class", F.ceil("blocks")).drop("blocks")
+    return blocks.join(docs, "doc_id").groupBy("class", "x", "y").applyInArrow(_link_blocks(similarity), "doc_id long, n long, least long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> DataFrame:
@@ -243,11 +234,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
 
     Documents are linked if the Jaccard similarity of their five-word shingles reaches ``similarity``; a class is what links
     connect, named by its least doc_id. Equal word sequences are one text, compared once: ``n_copies``
-    counts its documents, ``n_links`` the other texts it is linked to. Pairs come from MinHash bands. Their signatures
+    counts its documents, ``n_links`` the other texts it is linked to. Likely pairs come from MinHash bands: their signatures
     are compared step by step, and a pair leaves when the posterior probability of reaching the threshold
-    falls below ``tolerance``; the rest are compared exactly. In a bucket of very many different texts
-    each is first compared with a few of them, which connects copies of one text. Then only texts of different
-    classes are compared with each other, and the links within such a class are counted block by block.
+    falls below ``tolerance``. In a bucket of very many different texts each is first compared with a few of them,
+    which connects copies of one text, and then blocks of texts that are not connected yet with each other.
+    Within each group of texts that likely pairs connect, all are compared exactly, block by block.
 
     A document without words is a class of its own. Rows without an id belong to the class of an equal
     text, if any. Ids should be unique; repeated rows are returned each.
@@ -259,21 +250,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
     texts = cut_lineage(texts.select("doc_id", "signature", "bands", "n_bytes").dropDuplicates(["doc_id"]))
 
     signature = lambda side: texts.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signature_{side}"))
-    text = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    verified = lambda pairs: cut_lineage(pairs.join(text("b"), "b").join(text("a"), "a").mapInArrow(_verify(similarity), "a long, b long").distinct())
     shared = cut_lineage(_shared_buckets(texts))
     likely = _first_pairs(shared).join(signature("a"), "a").join(signature("b"), "b").mapInArrow(_prune(similarity, tolerance), "a long, b long")
-    links = verified(cut_lineage(likely))
-    groups = connected_groups(links)
-    missed = verified(cut_lineage(_missed_pairs(shared, texts, groups, similarity, tolerance)))
+    groups = connected_groups(likely)
+    missed = cut_lineage(_missed_pairs(shared, texts, groups, similarity, tolerance))
     if not missed.isEmpty():
-        links = links.union(missed)
         groups = connected_groups(groups.union(missed))
 
-    in_pairs = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("in_pairs"))
-    n_links = in_pairs.join(_links_in_large_classes(shared, docs, groups, texts, similarity), "first", "left")
-    n_links = n_links.select("first", F.coalesce("n_links", "in_pairs").alias("n_links"))
-    classes = copies.join(n_links, "first", "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
+    links = cut_lineage(_links(groups, texts, docs, similarity))
+    n_links = links.groupBy(F.col("doc_id").alias("first")).agg(F.sum("n").alias("n_links"))
+    classes = copies.join(n_links, "first", "left").join(connected_groups(links.select("doc_id", "least")).withColumnRenamed("node", "first"), "first", "left")
     joined = signed.select("doc_id", "text_key").join(classes, "text_key", "left")
     return joined.select("doc_id", F.coalesce("group", "first", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 
