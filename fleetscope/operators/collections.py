@@ -119,8 +119,13 @@ def add_memberships(collections: DataFrame, requests: DataFrame, devices: DataFr
     Idempotent: a device that already has a direct rule there is skipped.
     One row per (collection_id, resource_id).
     """
-    existing = direct_rules(collections).groupBy("collection_id", "resource_id").agg(F.min("rule_name").alias("rule_name"))
     wanted = resolve_devices(requests, devices).select("resource_id", F.col("device_name").alias("rule_name"))
+    return add_devices(collections, wanted, collection_id)
+
+
+def add_devices(collections: DataFrame, wanted: DataFrame, collection_id: str) -> DataFrame:
+    """As ``add_memberships``, for devices known by id: ``wanted`` has resource_id and rule_name."""
+    existing = direct_rules(collections).groupBy("collection_id", "resource_id").agg(F.min("rule_name").alias("rule_name"))
     wanted = wanted.groupBy("resource_id").agg(F.min("rule_name").alias("rule_name")).withColumn(
         "collection_id", F.lit(collection_id)
     )

@@ -6,7 +6,7 @@ device table (names, MAC owners), never a per-request scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import trimmed_folded
@@ -111,30 +111,49 @@ def plan_imports(requests: DataFrame, devices: DataFrame) -> DataFrame:
     return matched.select("file_path", "line_no", "computer_name", "mac", "machine_id", action.alias("action"))
 
 
-def apply_imports(devices: DataFrame, plan: DataFrame, id_base: int) -> DataFrame:
-    """New device table after applying a plan; conflicts change nothing.
+#: New devices are numbered in so many groups by the hash of their name.
+ID_GROUPS = 4096
+
+
+def _numbered(names: DataFrame, first_id: int) -> DataFrame:
+    """Add ``machine_id``: consecutive numbers from ``first_id`` on, without bringing all names into one task."""
+    grouped = names.withColumn("_g", F.pmod(F.xxhash64("name_u"), F.lit(ID_GROUPS)))
+    sizes = grouped.groupBy("_g").agg(F.count("*").alias("_n"))
+    earlier = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_g", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_g").orderBy("name_u")) - 1
+    return grouped.withColumn("_i", place).join(offsets, "_g").withColumn("machine_id", F.lit(first_id) + F.col("_before") + F.col("_i")).drop("_g", "_i", "_before")
+
+
+def apply_imports(devices: DataFrame, plan: DataFrame, id_base: int) -> tuple[DataFrame, DataFrame]:
+    """(new device table, imported devices as machine_id and name) after applying a plan; conflicts change nothing.
 
     ``replace_discovered`` deletes the discovered record and adds a client
-    record; ``new`` adds one; ``change_mac`` and ``reinstall`` upsert the
-    upper-cased name and MAC on the existing record. New ids are
-    ``id_base`` plus a hash of the upper-cased name, so reruns give the same ids.
+    record; ``new`` adds one; ``change_mac`` and ``reinstall`` set the upper-cased
+    name on the existing record, and ``change_mac`` its MAC. New ids follow the
+    greatest one in use, from ``id_base`` on, so equal inputs give equal ids.
     """
     acts = plan.filter(F.col("action") != "mac_conflict")
     name_u = F.upper(F.trim("computer_name"))
-    new_id = F.lit(id_base) + F.abs(F.xxhash64(F.col("name_u")) % F.lit(10**12))
+    first_id = max(id_base, (devices.agg(F.max("machine_id")).first()[0] or 0) + 1)
     deleted = acts.filter(F.col("action") == "replace_discovered").select("machine_id")
     updates = (
         acts.filter(F.col("action").isin("change_mac", "reinstall"))
         .groupBy("machine_id")
-        .agg(F.max(F.struct("file_path", "line_no", name_u.alias("name_u"), F.upper("mac").alias("mac_u"))).alias("u"))
-        .select("machine_id", "u.name_u", "u.mac_u")
+        .agg(
+            F.max(F.struct("file_path", "line_no", name_u.alias("name_u"))).alias("u"),
+            F.max(F.when(F.col("action") == "change_mac", F.struct("file_path", "line_no", F.upper("mac").alias("mac_u")))).alias("m"),
+        )
+        .select("machine_id", "u.name_u", "m.mac_u")
     )
     inserts = (
         acts.filter(F.col("action").isin("new", "replace_discovered"))
         .groupBy(name_u.alias("name_u"))
         .agg(F.max(F.struct("file_path", "line_no", F.upper("mac").alias("mac_u"))).alias("u"))
-        .select(new_id.alias("machine_id"), "name_u", "u.mac_u")
+        .select("name_u", "u.mac_u")
     )
+    inserts = _numbered(inserts, first_id)
+    imported = updates.select("machine_id", F.col("name_u").alias("name")).union(inserts.select("machine_id", "name_u"))
     kept = devices.join(deleted, "machine_id", "left_anti").join(updates, "machine_id", "left")
     kept = kept.withColumn("name", F.coalesce("name_u", "name")).withColumn(
         "mac_addresses", F.when(F.col("mac_u").isNotNull(), F.array("mac_u")).otherwise(F.col("mac_addresses"))
@@ -150,4 +169,4 @@ def apply_imports(devices: DataFrame, plan: DataFrame, id_base: int) -> DataFram
         F.array().cast("array<string>").alias("ip_addresses"),
         F.array().cast("array<string>").alias("ip_subnets"),
     )
-    return kept.unionByName(fresh, allowMissingColumns=True)
+    return kept.unionByName(fresh, allowMissingColumns=True), imported

@@ -27,9 +27,8 @@ def run_import(requests: DataFrame, devices: DataFrame, collections: DataFrame,
     usable = verdicts.filter(F.col("verdict").isin("valid", "known")).select("file_path", "line_no", "computer_name", "mac")
     # The plan feeds the audit, the device changes and the memberships: compute it once.
     plan = cut_lineage(imp.plan_imports(usable, devices))
-    new_devices = imp.apply_imports(devices, plan, id_base)
-    applied = plan.filter(F.col("action") != "mac_conflict").select("computer_name")
-    rules = col.add_memberships(collections, applied, new_devices, collection_id)
+    new_devices, imported = imp.apply_imports(devices, plan, id_base)
+    rules = col.add_devices(collections, imported.select(F.col("machine_id").alias("resource_id"), F.col("name").alias("rule_name")), collection_id)
     audit = verdicts.join(
         plan.select("file_path", "line_no", "machine_id", "action"), ["file_path", "line_no"], "left"
     ).select("file_path", "line_no", "computer_name", "mac", "verdict", "action", "machine_id")
@@ -59,10 +58,15 @@ def device_import_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_imports(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the planned actions of the landed lists; returns the new device records (name and MACs)."""
+    """Apply the planned actions of the landed lists to devices and memberships; returns the new device records (name and MACs)."""
     f = Fleet(spark, root)
     requests = read_import_lists(f.file_lines)
-    plan = imp.plan_imports(requests, f.devices)
-    new_devices = imp.apply_imports(f.devices, plan, NEW_ID_BASE)
-    written = write_table(new_devices, output_dir(spark, "apply_imports/devices"))
+    plan = cut_lineage(imp.plan_imports(requests, f.devices))
+    new_devices, imported = imp.apply_imports(f.devices, plan, NEW_ID_BASE)
+    rules = col.add_devices(f.collections, imported.select(F.col("machine_id").alias("resource_id"), F.col("name").alias("rule_name")), TARGET_COLLECTION)
+    header, rule_rows = col.rules_snapshot(f.collections, rules)
+    base = output_dir(spark, "apply_imports")
+    write_table(header, f"{base}/collections")
+    write_table(rule_rows, f"{base}/collection_rules")
+    written = write_table(new_devices, f"{base}/devices")
     return written.select("machine_id", "name", "mac_addresses", "client")

@@ -17,7 +17,10 @@ SNAPSHOT_COLUMNS = ["machine_id", "namespace", "class_name", "collected_at", "pr
 
 
 def parsed_properties(col: str = "properties") -> Column:
-    return F.from_json(F.col(col), "map<string,string>")
+    """The properties of a text that is exactly one JSON object; NULL for any other text."""
+    # Inside an array, text after the object is an error instead of being ignored.
+    objects = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def split_snapshots(snapshots: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:

@@ -1,10 +1,10 @@
 """Client trace logs: ``<![LOG[message]LOG]!><time=".." date=".." component=".." ...>`` records.
 
-Lines arrive one row each (file_path, line_no, line). A record starts at a
-line holding ``<![LOG[`` and runs until the line that closes the attribute
-list (``file="...">``), so multi-line messages stay whole. Each line finds
-its record with running aggregates over the file's lines in order; lines
-outside any well-formed record are returned separately for quarantine.
+Lines arrive one row each (file_path, line_no, line) and are cut before every
+``<![LOG[``, where a record starts. It runs until its attribute list
+closes, so multi-line messages stay whole and a line may hold several records.
+Each part finds its record with running aggregates over the file's parts in
+order; parts outside any well-formed record are returned separately for quarantine.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from fleetscope.session import cut_lineage
 
 START = "<![LOG["
-END_PATTERN = r'file="[^"]*">'
-RECORD_PATTERN = (
-    r'(?s)<!\[LOG\[(.*?)\]LOG\]!><time="([^"]*)" date="([^"]*)" component="([^"]*)" '
+BEFORE_START = r"(?=<!\[LOG\[)"
+END_PATTERN = (
+    r'\]LOG\]!><time="([^"]*)" date="([^"]*)" component="([^"]*)" '
     r'context="([^"]*)" type="([^"]*)" thread="([^"]*)" file="([^"]*)">'
 )
+RECORD_PATTERN = r"(?s)<!\[LOG\[(.*?)" + END_PATTERN
 RECORD_COLUMNS = [
     "host", "file_path", "line_no", "message", "ts", "bias", "component", "context", "severity", "thread", "source_file",
 ]
@@ -46,6 +47,8 @@ def _parse_ts(date: F.Column, time12: F.Column) -> F.Column:
 
 
 BLOCK_LINES = 1 << 16
+#: While records are assembled, ``line_no`` holds the line number and, in so many low bits, the part of the line.
+PART_BITS = 20
 
 
 def _last_marks(rows: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def _last_marks(rows: DataFrame) -> DataFrame:
     earlier blocks comes from a per-block summary (one row per block). A huge
     file is therefore spread over many tasks instead of one.
     """
-    rows = rows.withColumn("_blk", F.floor(F.col("line_no") / BLOCK_LINES))
+    rows = rows.withColumn("_blk", F.floor(F.shiftright("line_no", PART_BITS) / BLOCK_LINES))
     in_block = Window.partitionBy("file_path", "_blk").orderBy("line_no")
     starts = F.when(F.col("_start"), F.col("line_no"))
     ends = F.when(F.col("_close"), F.col("line_no"))
@@ -85,7 +88,11 @@ def parse_trace_lines(lines: DataFrame, prefix: str = "clientlogs/", materialize
     marked lines are checkpointed once, so writing both outputs does not
     repeat the marking.
     """
-    rows = lines.filter(F.col("file_path").startswith(prefix)).select("file_path", "line_no", "line")
+    parts = lines.filter(F.col("file_path").startswith(prefix)).select(
+        "file_path", "line_no", F.posexplode_outer(F.split("line", BEFORE_START)).alias("part", "line")
+    )
+    place = F.shiftleft(F.col("line_no").cast("long"), PART_BITS) + F.coalesce("part", F.lit(0))
+    rows = parts.select("file_path", place.alias("line_no"), "line")
     marked = _last_marks(
         rows.withColumn("_start", F.instr("line", START) > 0).withColumn("_close", F.col("line").rlike(END_PATTERN))
     )
@@ -113,7 +120,7 @@ def parse_trace_lines(lines: DataFrame, prefix: str = "clientlogs/", materialize
     records = good.select(
         F.try_element_at(F.split("file_path", "/"), F.lit(2)).alias("host"),
         "file_path",
-        "line_no",
+        F.shiftright("line_no", PART_BITS).alias("line_no"),
         _field(1).alias("message"),
         _parse_ts(_field(3), time.substr(F.lit(1), F.lit(12))).alias("ts"),
         time.substr(F.lit(13), F.length(time)).try_cast("int").alias("bias"),
@@ -124,4 +131,4 @@ def parse_trace_lines(lines: DataFrame, prefix: str = "clientlogs/", materialize
         _field(8).alias("source_file"),
     )
     quarantine = stray.unionByName(unclosed).unionByName(bad.select("file_path", "line_no", "line"))
-    return records, quarantine
+    return records, quarantine.withColumn("line_no", F.shiftright("line_no", PART_BITS))

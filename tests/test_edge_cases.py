@@ -77,7 +77,8 @@ def test_import_apply_and_membership_idempotence(spark):
     )
     plan = imp.plan_imports(reqs, devices)
     assert {(r.line_no, r.action) for r in plan.collect()} == {(1, "change_mac"), (2, "replace_discovered"), (3, "mac_conflict"), (4, "new")}
-    after = imp.apply_imports(devices, plan, 5_000_000)
+    after, imported = imp.apply_imports(devices, plan, 5_000_000)
+    assert {r.name for r in imported.collect()} == {"PC01", "PC02", "NEW01"}
     rows = {r.name: (r.machine_id, r.mac_addresses) for r in after.collect()}
     assert rows["PC01"] == (1600, ["02:00:00:00:00:99"])
     assert rows["PC03"] == (1601, ["02:00:00:00:00:03"])
@@ -183,3 +184,28 @@ def test_shortest_hops_matches_breadth_first_search(spark):
                 frontier = nxt - seen
                 seen |= nxt
         assert got == want
+
+
+def test_import_keeps_adapters_and_leaves_conflicts_out(spark):
+    from fleetscope.plans.device_import import run_import
+
+    # Devices made up for the test: 1 has two adapters, 2 and 3 share a name, 4 owns the MAC requested for that name.
+    devices = spark.createDataFrame(
+        [(1, "A01", ["02:00:00:00:00:01", "02:00:00:00:00:11"]), (2, "B01", ["02:00:00:00:00:02"]), (3, "B01", ["02:00:00:00:00:03"]), (4, "C01", ["02:00:00:00:00:04"]), (6_000_000, "D01", None)],
+        "machine_id long, name string, mac_addresses array<string>",
+    )
+    plan = spark.createDataFrame(
+        [("f", 1, "a01", "02:00:00:00:00:01", 1, "reinstall"), ("f", 2, "b01", "02:00:00:00:00:02", 2, "reinstall"), ("f", 3, "b01", "02:00:00:00:00:04", 3, "mac_conflict")]
+        + [("f", 10 + i, f"new{i}", f"02:00:00:00:01:{i:02}", None, "new") for i in range(50)],
+        "file_path string, line_no long, computer_name string, mac string, machine_id long, action string",
+    )
+    after, imported = imp.apply_imports(devices, plan, 5_000_000)
+    rows = {r.machine_id: r for r in after.collect()}
+    assert len(rows) == 55 and rows[1].mac_addresses == ["02:00:00:00:00:01", "02:00:00:00:00:11"]
+    assert set(rows) == {1, 2, 3, 4, *range(6_000_000, 6_000_051)}
+    assert {r.machine_id for r in imported.collect()} == set(rows) - {3, 4, 6_000_000}
+
+    colls = spark.createDataFrame([("C1", [])], "collection_id string, rules array<struct<rule_type string, rule_name string, resource_id long, ref_collection_id string>>")
+    requests = spark.createDataFrame([("f", 1, "a01", "02:00:00:00:00:01")], "file_path string, line_no long, computer_name string, mac string")
+    _, _, rules = run_import(requests, devices, colls, "C1", 5_000_000)
+    assert [tuple(r) for r in rules.select("collection_id", "resource_id", "rule_name").collect()] == [("C1", 1, "A01")]

@@ -94,3 +94,31 @@ def test_raw_log_files_parse_like_landed_lines(spark):
     table_requests, _, _ = parse_web_lines(landed)
     cols = raw_requests.columns
     assert rows_of(raw_requests.toPandas(), cols) == rows_of(table_requests.toPandas(), cols)
+
+
+def test_only_whole_json_objects_are_snapshots(spark):
+    # Deliberately broken properties, made up for the test.
+    texts = ['{"a": 1}', ' {"a": {"b": 2}} ', "{}", '{"a": 1} junk', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', "{'a': 1}", "[]", "", "null", '{"a": ', None]
+    rows = spark.createDataFrame([(i, "root", "X", None, t) for i, t in enumerate(texts)], "machine_id long, namespace string, class_name string, collected_at timestamp, properties string")
+    good, bad = split_snapshots(rows)
+    assert {r.machine_id for r in good.collect()} == {0, 1, 2}
+    assert {r.machine_id for r in bad.collect()} == set(range(3, len(texts)))
+
+
+def test_several_trace_records_on_a_line(spark):
+    from fleetscope.sources.trace_log import parse_trace_lines
+
+    # Log lines made up for the test.
+    end = ']LOG]!><time="01:02:03.004+60" date="05-06-2026" component="c" context="" type="1" thread="7" file="f.cpp:1">'
+    lines = [
+        "lost",
+        f"<![LOG[one{end}<![LOG[two{end}",
+        '<![LOG[has file="x"> inside',
+        f"and goes on{end}<![LOG[next",
+        f"ends{end}",
+        "lost too<![LOG[never closed",
+    ]
+    rows = spark.createDataFrame([("clientlogs/H1/a.log", i, line) for i, line in enumerate(lines, 1)], "file_path string, line_no long, line string")
+    records, quarantine = parse_trace_lines(rows)
+    assert sorted((r.line_no, r.message) for r in records.collect()) == [(2, "one"), (2, "two"), (3, 'has file="x"> inside\nand goes on'), (4, "next\nends")]
+    assert sorted((r.line_no, r.line) for r in quarantine.collect()) == [(1, "lost"), (6, "<![LOG[never closed"), (6, "lost too")]
