@@ -3,7 +3,7 @@
     python -m fleetscope list
     python -m fleetscope <job> <root> [--out FOLDER] [--show N] [--master local[8]]
 
-A job is any public function ``(spark, root) -> DataFrame`` in the job,
+A job is any public function ``(spark, root) -> DataFrame`` (further parameters have defaults) in the job,
 plan and streaming modules. ``--out`` writes the result as Parquet.
 """
 
@@ -26,8 +26,8 @@ def discover() -> dict:
             for name, fn in inspect.getmembers(module, inspect.isfunction):
                 if name.startswith("_") or fn.__module__ != module.__name__:
                     continue
-                params = list(inspect.signature(fn).parameters)
-                if params == ["spark", "root"]:
+                params = list(inspect.signature(fn).parameters.values())
+                if [p.name for p in params[:2]] == ["spark", "root"] and all(p.default is not p.empty for p in params[2:]):
                     jobs[name.removesuffix("_job")] = fn
     return jobs
 

@@ -91,6 +91,16 @@ def hour_of(col: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
+def ts_text(col: Column | str, millis: bool = False) -> Column:
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss``, with ``millis`` also ``.SSS``; the rest of the fraction is cut off.
+
+    The session's time zone plays no part, unlike in ``date_format``, which moves times that daylight saving skips there.
+    """
+    text = (F.col(col) if isinstance(col, str) else col).cast("timestamp_ntz").cast("string")
+    seconds = F.substring(text, 1, 19)
+    return F.concat(seconds, F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0")) if millis else seconds
+
+
 def ntz_literal(value) -> Column:
     """A zone-less timestamp literal that does not depend on the session or Python time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -10,8 +10,9 @@ from fleetscope.jobs.settings import AS_OF_DATE, sql_str
 from fleetscope.operators import collections as col
 from fleetscope.session import output_dir, reports_dir
 from fleetscope.sources.import_lists import read_import_lists
-from fleetscope.sources.sinks import write_csv_report, write_table
+from fleetscope.sources.sinks import write_csv_report
 from fleetscope.sources.tables import Fleet
+from fleetscope.sources.versions import VersionedFleet, with_direct_rules, write_version
 
 LOOKUP_NAMES = ["All Workstations", "pilot ring ", "BROAD RING   ", "No Such Collection"]
 FOLDER = "/NRT/Software"
@@ -94,20 +95,22 @@ WHERE starts_with(lower(c.collection_id), {sql_str(SITE_CODE.lower())})
 """
 
 
-def _write_snapshot(spark: SparkSession, collections: DataFrame, direct: DataFrame, name: str) -> DataFrame:
-    header, rules = col.rules_snapshot(collections, direct)
-    base = output_dir(spark, name)
-    write_table(header, f"{base}/collections")
-    written = write_table(rules, f"{base}/collection_rules")
-    return written.filter(F.col("rule_type") == "direct").select("collection_id", "resource_id", "rule_name")
+def _write_rules(fleet: VersionedFleet, direct: DataFrame, store: str | None, name: str) -> DataFrame:
+    """Write the fleet's next version with these direct rules, and return them from there."""
+    store = store or output_dir(fleet.spark, name)
+    after = write_version(fleet, store, {"collection_rules": with_direct_rules(fleet.collection_rules, direct)})
+    return col.direct_rules(after.collection_rules)
 
 
-def add_direct_memberships(spark: SparkSession, root: str) -> DataFrame:
-    """Add the devices named in the landed import lists to one collection; writes the new snapshot."""
-    f = Fleet(spark, root)
+def add_direct_memberships(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Add the devices named in the landed import lists to one collection.
+
+    Starts from the newest version in ``store`` and writes the next one there; without a store, from the landed tables to a new one.
+    """
+    f = VersionedFleet(spark, root, store)
     requests = read_import_lists(f.file_lines)
-    direct = col.add_memberships(f.collections, requests, f.devices, MEMBERSHIP_COLLECTION)
-    return _write_snapshot(spark, f.collections, direct, "collections_after_add")
+    direct = col.add_memberships(f.collections, requests, f.devices, MEMBERSHIP_COLLECTION, f.collection_rules)
+    return _write_rules(f, direct, store, "collections_after_add")
 
 
 ADD_DIRECT_MEMBERSHIPS_SQL = f"""
@@ -126,12 +129,12 @@ WHERE EXISTS (SELECT 1 FROM collections c WHERE c.collection_id = {sql_str(MEMBE
 """
 
 
-def remove_direct_memberships(spark: SparkSession, root: str) -> DataFrame:
-    """Remove the devices named in the landed import lists from every collection; writes the new snapshot."""
-    f = Fleet(spark, root)
+def remove_direct_memberships(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Remove the devices named in the landed import lists from every collection; ``store`` as in ``add_direct_memberships``."""
+    f = VersionedFleet(spark, root, store)
     names = read_import_lists(f.file_lines).select(F.col("computer_name").alias("name"))
-    direct = col.remove_memberships(f.collections, f.devices, names, None)
-    return _write_snapshot(spark, f.collections, direct, "collections_after_remove")
+    direct = col.remove_memberships(f.collection_rules, f.devices, names, None)
+    return _write_rules(f, direct, store, "collections_after_remove")
 
 
 REMOVE_DIRECT_MEMBERSHIPS_SQL = f"""

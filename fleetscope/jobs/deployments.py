@@ -108,3 +108,23 @@ SELECT collection_name, count(DISTINCT machine_id) AS devices,
   count(DISTINCT CASE WHEN c = 5 THEN machine_id END) AS failed
 FROM r GROUP BY 1
 """
+
+
+def host_deployments(spark: SparkSession, root: str) -> DataFrame:
+    """Application deployments of every host with the latest reported state and time."""
+    f = Fleet(spark, root)
+    return dep.host_deployments(f.deployment_results, f.devices)
+
+
+HOST_DEPLOYMENTS_SQL = """
+WITH latest AS (
+  SELECT machine_id, assignment_id, application_name, collection_name, enforcement_state, last_compliance_time FROM deployment_results
+  QUALIFY row_number() OVER (PARTITION BY machine_id, assignment_id, application_name, collection_name
+    ORDER BY last_compliance_time DESC NULLS LAST, enforcement_state DESC NULLS LAST) = 1),
+types AS (
+  SELECT machine_id, assignment_id, application_name, collection_name, count(DISTINCT descript) AS deployment_types
+  FROM deployment_results GROUP BY ALL)
+SELECT l.machine_id, l.assignment_id, l.application_name, l.collection_name, d.name, t.deployment_types, l.enforcement_state,
+  coalesce(strftime(l.last_compliance_time, '%Y/%m/%d %H:%M:%S'), 'N/A') AS last_reported
+FROM latest l JOIN types t USING (machine_id, assignment_id, application_name, collection_name) LEFT JOIN devices d ON d.machine_id = l.machine_id
+"""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import logs as lg
+from fleetscope.operators.timeline import host_event_timeline as merged_timeline
 from fleetscope.session import output_dir
+from fleetscope.sources.log_store import lines_of_day, store_lines
 from fleetscope.sources.sinks import write_table
 from fleetscope.sources.tables import Fleet
 from fleetscope.sources.trace_log import RECORD_COLUMNS, parse_trace_lines
@@ -15,6 +19,7 @@ RECENT_N = 100
 #: Last requests of each file in which one client's requests are looked for.
 CLIENT_N = 1000
 CLIENT_IP = "10.0.1.24"
+WEB_DAY = dt.date(2026, 5, 1)
 
 
 def _trace_records(spark: SparkSession, root: str) -> DataFrame:
@@ -223,3 +228,54 @@ SELECT split_part(file_path, '/', 2) AS server, date_trunc('hour', ts) AS hour,
   CAST(count(*) FILTER (WHERE sc_status >= 500) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS error_share
 FROM r WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def web_requests_of_day(spark: SparkSession, root: str, day: dt.date = WEB_DAY, store: str | None = None) -> DataFrame:
+    """All requests from the log files of one day.
+
+    ``store`` names a folder of lines stored by kind and day (``sources.log_store``), of which only that day's are read. Without it
+    the landed lines are stored first.
+    """
+    stored = spark.read.parquet(store) if store else store_lines(Fleet(spark, root).file_lines, output_dir(spark, "log_store"))
+    requests, _, _ = parse_web_lines(lines_of_day(stored, "iislogs", day))
+    return requests
+
+
+WEB_REQUESTS_OF_DAY_SQL = f"SELECT * FROM ({WEB_REQUESTS_SQL}) WHERE starts_with(string_split(file_path, '/')[-1], 'u_ex{WEB_DAY:%y%m%d}')"
+
+
+def client_request_load(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of each client per management-point web server, its busiest hour and its devices."""
+    return lg.client_request_load(_web_requests(spark, root), Fleet(spark, root).devices)
+
+
+CLIENT_REQUEST_LOAD_SQL = f"""
+WITH r AS (SELECT split_part(file_path, '/', 2) AS server, c_ip, date_trunc('hour', ts) AS hour FROM ({WEB_REQUESTS_SQL}) WHERE c_ip IS NOT NULL),
+h AS (SELECT server, c_ip, hour, count(*) AS n FROM r WHERE hour IS NOT NULL GROUP BY ALL),
+b AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY server, c_ip ORDER BY n DESC, hour) = 1),
+o AS (SELECT ip, list_sort(list_distinct(list(machine_id))) AS ids FROM (SELECT machine_id, unnest(ip_addresses) AS ip FROM devices) GROUP BY 1),
+t AS (SELECT server, c_ip, count(*) AS requests FROM r GROUP BY ALL)
+SELECT t.server, t.c_ip, t.requests, b.hour AS busiest_hour, coalesce(b.n, 0) AS busiest_hour_requests, coalesce(o.ids, []) AS machine_ids
+FROM t LEFT JOIN b ON b.server = t.server AND b.c_ip = t.c_ip LEFT JOIN o ON o.ip = t.c_ip
+"""
+
+
+def host_event_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Everything known of each host in order of time, to troubleshoot a machine in one place."""
+    f = Fleet(spark, root)
+    return merged_timeline(_trace_records(spark, root), f.status_messages, f.state_messages, f.deployment_results, f.devices)
+
+
+HOST_EVENT_TIMELINE_SQL = f"""
+WITH e AS (
+  SELECT host, ts AS event_time, 'log' AS source, severity AS code, message AS detail FROM ({TRACE_RECORDS_SQL})
+  UNION ALL
+  SELECT machine_name, msg_time, 'status', message_id, component FROM (SELECT DISTINCT ON (record_id) * FROM status_messages)
+  UNION ALL
+  SELECT d.name, s.message_time, 'state', s.state_id, s.topic_id FROM (SELECT DISTINCT * FROM state_messages) s JOIN devices d USING (machine_id)
+  UNION ALL
+  SELECT d.name, r.last_compliance_time, 'deployment', r.enforcement_state, r.application_name
+  FROM (SELECT DISTINCT * FROM deployment_results) r JOIN devices d USING (machine_id))
+SELECT upper(trim(host)) AS host, event_time, source, CAST(code AS INTEGER) AS code, detail FROM e
+WHERE trim(host) <> '' AND event_time IS NOT NULL
+"""

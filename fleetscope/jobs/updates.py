@@ -51,7 +51,7 @@ def decline_superseded(spark: SparkSession, root: str) -> DataFrame:
     base = output_dir(spark, "decline_superseded")
     written = write_table(after, f"{base}/update_revisions")
     declined = upd.superseded_candidates(revisions, AS_OF, SUPERSEDED_AGE_DAYS).select(
-        F.format_string("Declining update %s (Creation Date %s) - %s", "update_id", "details_creation_date", "title").alias("m"),
+        F.concat_ws(" ", F.lit("Superseded and out of use:"), "update_id", "title", F.lit("of"), "details_creation_date").alias("m"),
         F.lit(1).alias("sev"),
     )
     write_trace_log(trace_records(declined, "m", "decline_superseded", "sev"), f"{base}/audit")

@@ -28,8 +28,8 @@ def collection_rules(collections: DataFrame) -> DataFrame:
     )
 
 
-def direct_rules(collections: DataFrame) -> DataFrame:
-    return collection_rules(collections).filter(F.col("rule_type") == "direct").select(
+def direct_rules(rules: DataFrame) -> DataFrame:
+    return rules.filter(F.col("rule_type") == "direct").select(
         "collection_id", "resource_id", "rule_name"
     )
 
@@ -113,19 +113,23 @@ def resolve_devices(requests: DataFrame, devices: DataFrame, name_col: str = "co
     return requests.withColumn("_k", trimmed_folded(name_col)).join(dev, "_k", "inner").drop("_k")
 
 
-def add_memberships(collections: DataFrame, requests: DataFrame, devices: DataFrame, collection_id: str) -> DataFrame:
+def add_memberships(
+    collections: DataFrame, requests: DataFrame, devices: DataFrame, collection_id: str, rules: DataFrame | None = None
+) -> DataFrame:
     """All direct rules after adding the resolved requested devices to ``collection_id``.
 
     Idempotent: a device that already has a direct rule there is skipped.
-    One row per (collection_id, resource_id).
+    One row per (collection_id, resource_id). ``rules`` has one row per rule; by default they are
+    taken from the lists in ``collections``.
     """
     wanted = resolve_devices(requests, devices).select("resource_id", F.col("device_name").alias("rule_name"))
-    return add_devices(collections, wanted, collection_id)
+    return add_devices(collections, wanted, collection_id, rules)
 
 
-def add_devices(collections: DataFrame, wanted: DataFrame, collection_id: str) -> DataFrame:
+def add_devices(collections: DataFrame, wanted: DataFrame, collection_id: str, rules: DataFrame | None = None) -> DataFrame:
     """As ``add_memberships``, for devices known by id: ``wanted`` has resource_id and rule_name."""
-    existing = direct_rules(collections).groupBy("collection_id", "resource_id").agg(F.min("rule_name").alias("rule_name"))
+    rules = collection_rules(collections) if rules is None else rules
+    existing = direct_rules(rules).groupBy("collection_id", "resource_id").agg(F.min("rule_name").alias("rule_name"))
     wanted = wanted.groupBy("resource_id").agg(F.min("rule_name").alias("rule_name")).withColumn(
         "collection_id", F.lit(collection_id)
     )
@@ -136,31 +140,21 @@ def add_devices(collections: DataFrame, wanted: DataFrame, collection_id: str) -
 
 
 def remove_memberships(
-    collections: DataFrame, devices: DataFrame, names: DataFrame, collection_ids: Sequence[str] | None = None
+    rules: DataFrame, devices: DataFrame, names: DataFrame, collection_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """Remaining direct rules after removing listed device names from listed collections.
 
     A rule goes only if its device name (case-insensitive, trailing blanks
     ignored) is listed and a device of that name still exists. ``names`` has
-    a ``name`` column; ``collection_ids`` None means every collection.
+    a ``name`` column; ``collection_ids`` None means every collection. ``rules`` has one row per rule.
     """
     listed = names.select(folded("name").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     existing_names = devices.select(folded("name").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     removable = listed.join(existing_names, "_k", "left_semi")
-    rules = direct_rules(collections).withColumn("_k", folded("rule_name"))
+    rules = direct_rules(rules).withColumn("_k", folded("rule_name"))
     if collection_ids is None:
         return rules.join(removable, "_k", "left_anti").drop("_k")
     scope = F.col("collection_id").isin(list(collection_ids))
     kept_in_scope = rules.filter(scope).join(removable, "_k", "left_anti")
     return kept_in_scope.unionByName(rules.filter(~scope)).drop("_k")
 
-
-def rules_snapshot(collections: DataFrame, direct: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New collection snapshot in normalised form: (collection header rows, rule rows)."""
-    header = collections.drop("rules")
-    others = collection_rules(collections).filter(F.col("rule_type") != "direct")
-    directs = direct.select(
-        "collection_id", F.lit("direct").alias("rule_type"), "rule_name", "resource_id",
-        F.lit(None).cast("string").alias("ref_collection_id"),
-    )
-    return header, others.unionByName(directs)

@@ -43,6 +43,30 @@ def latest_snapshot(snaps: DataFrame, keys: list[str]) -> DataFrame:
     return latest.withColumn("props", parsed_properties())
 
 
+REBOOT_FLAGS = ["servicing", "windows_update", "sdk", "rename_or_join", "file_rename"]
+
+
+def reboot_flags() -> list[Column]:
+    """Why a host needs a reboot, from the ``props`` of its reboot signals; NULL where a signal doesn't exist on it."""
+    none = F.array().cast("array<string>")
+    has = lambda keys, key: F.array_contains(F.coalesce(prop_array(keys), none), key)
+    hard, soft = prop_bool("SdkHard"), prop_bool("SdkSoft")
+    renamed = F.coalesce(prop("ActiveComputerName") != prop("PendingComputerName"), F.lit(False))
+    flags = [
+        F.when(~F.coalesce(prop("Build", "int") < 6001, F.lit(False)), has("ServicingKeys", "RebootPending")),
+        has("UpdateKeys", "RebootRequired"),
+        F.when(hard.isNotNull() | soft.isNotNull(), F.coalesce(hard, F.lit(False)) | F.coalesce(soft, F.lit(False))),
+        renamed | has("NetlogonKeys", "JoinDomain") | has("NetlogonKeys", "AvoidSpnSet"),
+        F.size(F.coalesce(prop_array("FileRenames"), none)) > 0,
+    ]
+    return [flag.alias(name) for flag, name in zip(flags, REBOOT_FLAGS, strict=True)]
+
+
+def reboot_pending() -> Column:
+    """Whether any of the reboot flags is set."""
+    return F.greatest(*(F.coalesce(F.col(name), F.lit(False)) for name in REBOOT_FLAGS))
+
+
 def pending_reboot(snapshots: DataFrame, devices: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(report, errors): reboot signals from each host's latest parsable reboot-signal snapshot.
 
@@ -53,36 +77,10 @@ def pending_reboot(snapshots: DataFrame, devices: DataFrame, materialize: bool =
         latest = cut_lineage(latest.drop("props")).withColumn("props", parsed_properties())
     errors = latest.filter(prop("Error").isNotNull()).select("machine_id", prop("Error").alias("error"))
     ok = latest.filter(prop("Error").isNull())
-    build = prop("Build", "int")
-    servicing = F.when(build < 6001, F.lit(None).cast("boolean")).otherwise(
-        F.array_contains(prop_array("ServicingKeys"), "RebootPending")
-    )
-    wu = F.array_contains(prop_array("UpdateKeys"), "RebootRequired")
-    hard, soft = prop_bool("SdkHard"), prop_bool("SdkSoft")
-    sdk = F.when(hard.isNull() & soft.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(hard, F.lit(False)) | F.coalesce(soft, F.lit(False))
-    )
-    netlogon = prop_array("NetlogonKeys")
-    rename = (prop("ActiveComputerName") != prop("PendingComputerName")) | F.array_contains(netlogon, "JoinDomain") | F.array_contains(
-        netlogon, "AvoidSpnSet"
-    )
-    renames = prop_array("FileRenames")
-    file_rename = F.size(F.coalesce(renames, F.array().cast("array<string>"))) > 0
-    flags = ok.select(
-        "machine_id",
-        servicing.alias("servicing"),
-        F.coalesce(wu, F.lit(False)).alias("windows_update"),
-        sdk.alias("sdk"),
-        F.coalesce(rename, F.lit(False)).alias("rename_or_join"),
-        file_rename.alias("file_rename"),
-    )
-    pending = None
-    for c in ["servicing", "windows_update", "sdk", "rename_or_join", "file_rename"]:
-        term = F.coalesce(F.col(c), F.lit(False))
-        pending = term if pending is None else (pending | term)
-    report = flags.withColumn("reboot_pending", pending).join(devices.select("machine_id", "name"), "machine_id", "left")
+    report = ok.select("machine_id", *reboot_flags()).withColumn("reboot_pending", reboot_pending())
+    report = report.join(devices.select("machine_id", "name"), "machine_id", "left")
     return (
-        report.select("machine_id", "name", "servicing", "windows_update", "sdk", "rename_or_join", "file_rename", "reboot_pending"),
+        report.select("machine_id", "name", *REBOOT_FLAGS, "reboot_pending"),
         errors,
     )
 
@@ -427,3 +425,25 @@ def hotfix_coverage(devices: DataFrame, snapshots: DataFrame) -> DataFrame:
         "os_version", "hotfix_id", "clients_with", "clients",
         (F.col("clients_with").cast("double") / F.col("clients").cast("double")).alias("coverage"),
     )
+
+
+def hotfix_id(text: Column) -> Column:
+    """Hotfix ids compare without case and outer blanks."""
+    return F.upper(F.trim(text))
+
+
+def required_hotfix_gaps(requirements: DataFrame, devices: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """One row per client and hotfix that its OS version requires and none of its snapshots reports.
+
+    Required and reported hotfixes meet as two short lists on each client's row. ``reported`` is false for clients without any
+    hotfix snapshot, which lack all that is required.
+    """
+    required = requirements.groupBy("os_version").agg(F.collect_set(hotfix_id(F.col("hotfix_id"))).alias("required"))
+    installed = snapshot_class(snapshots, "QuickFixEngineering").groupBy("machine_id").agg(F.collect_set(hotfix_id(prop("HotFixID"))).alias("installed"))
+    clients = devices.filter(F.col("client") == 1).select("machine_id", "name", "os_version")
+    missing = F.array_except("required", F.coalesce("installed", F.array().cast("array<string>")))
+    return (
+        clients.join(required, "os_version")
+        .join(installed, "machine_id", "left")
+        .select("machine_id", F.explode(missing).alias("hotfix_id"), "name", "os_version", F.col("installed").isNotNull().alias("reported"))
+    )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.columns import site_of
+from fleetscope.functions.columns import site_of, ts_text
 from fleetscope.functions.lookups import ENFORCEMENT_STATES, map_lookup
 from fleetscope.sources.snapshots import prop, snapshot_class
 
@@ -42,12 +42,6 @@ def deployment_state_pivot(results: DataFrame) -> DataFrame:
     return pairs.groupBy("collection_name", "enforcement_state").agg(F.count(F.lit(1)).alias("devices"))
 
 
-def deployment_state_matrix(results: DataFrame, states: Sequence[int]) -> DataFrame:
-    """Wide pivot: one column per listed state, distinct devices per collection."""
-    pairs = deployment_state_pivot(results)
-    return pairs.groupBy("collection_name").pivot("enforcement_state", list(states)).agg(F.first("devices"))
-
-
 def deployment_success_by_site(
     results: DataFrame, devices: DataFrame, site_rules: Sequence[tuple[str, str]], default: str = "Global"
 ) -> DataFrame:
@@ -126,3 +120,19 @@ def deployment_state_matrix(results: DataFrame) -> DataFrame:
     return per_device.groupBy("collection_name").agg(
         F.count(F.lit(1)).alias("devices"), *[F.sum(name).cast("bigint").alias(name) for _, name in STATE_CLASSES]
     )
+
+
+def host_deployments(results: DataFrame, devices: DataFrame) -> DataFrame:
+    """Application deployments of each host with the latest result: its state code and its time, ``N/A`` if it has none.
+
+    Results without a time count as earliest, and among equal times the greatest state is the latest.
+    """
+    keys = ["machine_id", "assignment_id", "application_name", "collection_name"]
+    latest = results.groupBy(*keys).agg(
+        F.size(F.collect_set("descript")).cast("bigint").alias("deployment_types"),
+        F.max(F.struct("last_compliance_time", "enforcement_state")).alias("latest"),
+    )
+    reported = F.replace(ts_text("latest.last_compliance_time"), F.lit("-"), F.lit("/"))
+    return latest.join(devices.select("machine_id", "name"), "machine_id", "left").select(
+        *keys, "name", "deployment_types", "latest.enforcement_state", F.coalesce(reported, F.lit("N/A")).alias("last_reported")
+    )

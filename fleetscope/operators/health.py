@@ -46,7 +46,9 @@ def hourly_online_clients(samples: DataFrame, as_of: dt.datetime, days: int = 30
     """Hourly sums of the online gauges over all servers; the look-back applies to the truncated hour."""
     hour = hour_of("sample_time")
     return (
-        samples.withColumn("hour", hour)
+        # The bound on the sample time follows from that on the hour, and skips older row groups.
+        samples.filter(F.col("sample_time") > ntz_literal(as_of - dt.timedelta(days=days)))
+        .withColumn("hour", hour)
         .filter(F.col("hour") > ntz_literal(as_of - dt.timedelta(days=days)))
         .groupBy("hour")
         .agg(

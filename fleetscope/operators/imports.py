@@ -115,8 +115,8 @@ def plan_imports(requests: DataFrame, devices: DataFrame) -> DataFrame:
 ID_GROUPS = 4096
 
 
-def _numbered(names: DataFrame, first_id: int) -> DataFrame:
-    """Add ``machine_id``: consecutive numbers from ``first_id`` on, without bringing all names into one task."""
+def number_devices(names: DataFrame, first_id: int) -> DataFrame:
+    """Add ``machine_id`` to distinct names (``name_u``): consecutive numbers from ``first_id`` on, without bringing all names into one task."""
     grouped = names.withColumn("_g", F.pmod(F.xxhash64("name_u"), F.lit(ID_GROUPS)))
     sizes = grouped.groupBy("_g").agg(F.count("*").alias("_n"))
     earlier = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
@@ -152,7 +152,7 @@ def apply_imports(devices: DataFrame, plan: DataFrame, id_base: int) -> tuple[Da
         .agg(F.max(F.struct("file_path", "line_no", F.upper("mac").alias("mac_u"))).alias("u"))
         .select("name_u", "u.mac_u")
     )
-    inserts = _numbered(inserts, first_id)
+    inserts = number_devices(inserts, first_id)
     imported = updates.select("machine_id", F.col("name_u").alias("name")).union(inserts.select("machine_id", "name_u"))
     kept = devices.join(deleted, "machine_id", "left_anti").join(updates, "machine_id", "left")
     kept = kept.withColumn("name", F.coalesce("name_u", "name")).withColumn(

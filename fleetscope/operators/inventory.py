@@ -18,6 +18,7 @@ from fleetscope.functions.columns import (
     os_name_of,
     site_of,
     ts_micros,
+    ts_text,
 )
 from fleetscope.functions.lookups import CHASSIS_NAMES, NOTEBOOK_CHASSIS, map_lookup
 from fleetscope.sources.snapshots import latest_by, prop, snapshot_class
@@ -46,7 +47,7 @@ def latest_bios(bios: DataFrame, devices: DataFrame | None = None) -> DataFrame:
         "serial_number",
         F.trim("manufacturer").alias("bios_manufacturer"),
         F.trim("bios_version").alias("bios_version"),
-        F.date_format("release_date", "yyyy-MM-dd HH:mm:ss.SSS").alias("bios_date"),
+        ts_text("release_date", millis=True).alias("bios_date"),
     )
     if devices is None:
         return out
@@ -146,14 +147,17 @@ def _ipv4_like(x: Column) -> Column:
     return x.like("%.%.%.%") & ~x.like("169.%.%.%") & (x != "0.0.0.0")
 
 
+def _address_lists() -> dict[str, Column]:
+    return {
+        "mac_list": _joined_list(F.col("mac_addresses")),
+        "ip_list": _joined_list(F.col("ip_addresses"), _ipv4_like),
+        "subnet_list": _joined_list(F.col("ip_subnets"), _ipv4_like),
+    }
+
+
 def network_address_lists(devices: DataFrame) -> DataFrame:
     """Sorted ';'-joined MAC, IPv4 and subnet lists; link-local and zero addresses dropped."""
-    return devices.select(
-        "machine_id",
-        _joined_list(F.col("mac_addresses")).alias("mac_list"),
-        _joined_list(F.col("ip_addresses"), _ipv4_like).alias("ip_list"),
-        _joined_list(F.col("ip_subnets"), _ipv4_like).alias("subnet_list"),
-    )
+    return devices.select("machine_id", *(c.alias(name) for name, c in _address_lists().items()))
 
 
 def domain_and_last_logon(devices: DataFrame, default_domain: str) -> DataFrame:
@@ -261,20 +265,16 @@ def device_inventory(
     Each child table becomes one row per device first (one scan each), then
     left-joins on ``machine_id``; Catalyst prunes every unused column.
     """
-    ws = active_workstations(devices)
+    ws = active_workstations(devices).withColumns(_address_lists())
     bios_l = latest_bios(bios)
     cpu = cpu_rollup(cpus)
     mem = memory_rollup(memory)
     disk = disk_rollup(disks)
-    nets = network_address_lists(ws)
-    dom = domain_and_last_logon(ws, default_domain)
     j = (
         ws.join(bios_l, "machine_id", "left")
         .join(cpu, "machine_id", "left")
         .join(mem, "machine_id", "left")
         .join(disk, "machine_id", "left")
-        .join(nets, "machine_id", "left")
-        .join(dom.withColumnRenamed("domain", "domain_resolved"), "machine_id", "left")
     )
     out = j.select(
         F.col("machine_id").alias("MachineID"),
@@ -286,7 +286,7 @@ def device_inventory(
         F.col("model").alias("Model"),
         chassis_label(F.col("chassis_type")).alias("ChassisType"),
         F.col("serial_number").alias("SerialNumber"),
-        F.col("domain_resolved").alias("Domain"),
+        F.coalesce("domain", F.lit(default_domain)).alias("Domain"),
         F.col("cpu_count").alias("CPUCount"),
         F.coalesce(F.col("cpu_cores"), F.lit(1).cast("bigint")).alias("CPUCores"),
         F.col("cpu_speed").alias("CPUSpeed"),
@@ -307,7 +307,7 @@ def device_inventory(
         F.col("subnet_list").alias("IPSubnet"),
         os_name_of(F.col("os_caption")).alias("OperatingSystem"),
         os_edition_of(F.col("os_caption")).alias("OSEdition"),
-        F.date_format("last_logon", "yyyy-MM-dd HH:mm:ss.SSS").alias("LastLogonTime"),
+        ts_text("ad_last_logon", millis=True).alias("LastLogonTime"),
         F.col("percent_free").alias("PercentFreeStorageSpace"),
     )
     # machine_id is the devices key and every child is one row per device, so no distinct is needed.

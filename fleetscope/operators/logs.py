@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.columns import hour_of, ntz_literal
 from fleetscope.functions.lookups import SCAN_ERROR_CODES
 
 SCAN_DONE = "successfully completed scan."
@@ -101,8 +102,6 @@ def firewall_state(lines: DataFrame) -> DataFrame:
 
 def stale_scan_hosts(records: DataFrame, as_of, days: int) -> DataFrame:
     """Hosts with trace logs whose last successful scan is missing or older than ``days`` before ``as_of``."""
-    from fleetscope.functions.columns import ntz_literal
-
     hosts = records.select("host").distinct()
     last = scan_completions(records).groupBy("host").agg(F.max("ts").alias("last_scan"))
     cutoff = ntz_literal(as_of)
@@ -116,8 +115,6 @@ def stale_scan_hosts(records: DataFrame, as_of, days: int) -> DataFrame:
 def web_error_rate(requests: DataFrame) -> DataFrame:
     """Per web server (the folder under the log root) and hour: requests, server errors (status 500
     and above) and their share; requests without a time are left out."""
-    from fleetscope.functions.columns import hour_of
-
     rows = requests.filter(F.col("ts").isNotNull()).select(
         F.element_at(F.split("file_path", "/"), 2).alias("server"), hour_of("ts").alias("hour"), "sc_status"
     )
@@ -126,3 +123,21 @@ def web_error_rate(requests: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("sc_status") >= 500).alias("server_errors"))
         .withColumn("error_share", F.col("server_errors").cast("double") / F.col("requests").cast("double"))
     )
+
+
+def client_request_load(requests: DataFrame, devices: DataFrame) -> DataFrame:
+    """Requests per web server and client address, the client's busiest hour there and the devices with that address.
+
+    Requests are first counted by hour, so a client that sends a third of them is only a few rows when its hours are compared. The
+    earliest of equally busy hours counts; requests without a time have no hour.
+    """
+    server = F.element_at(F.split("file_path", "/"), 2)
+    hours = requests.filter(F.col("c_ip").isNotNull()).groupBy(server.alias("server"), "c_ip", hour_of("ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.min(F.when(F.col("hour").isNotNull(), F.struct((-F.col("n")).alias("less"), "hour")))
+    load = hours.groupBy("server", "c_ip").agg(F.sum("n").alias("requests"), busiest.alias("busiest"))
+    owners = devices.select("machine_id", F.explode("ip_addresses").alias("c_ip")).groupBy("c_ip").agg(F.array_sort(F.collect_set("machine_id")).alias("machine_ids"))
+    return load.join(owners, "c_ip", "left").select(
+        "server", "c_ip", "requests", F.col("busiest.hour").alias("busiest_hour"),
+        F.coalesce(-F.col("busiest.less"), F.lit(0)).cast("bigint").alias("busiest_hour_requests"),
+        F.coalesce("machine_ids", F.array().cast("array<bigint>")).alias("machine_ids"),
+    )

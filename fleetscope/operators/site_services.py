@@ -27,6 +27,37 @@ STATE_MESSAGE_CODES = [
 MAX_AGENT_THREADS = 200
 MAX_CONNECTIONS = 500
 WEB_PORTS = [80, 8530]
+MANAGEMENT_POINT = "SMS Management Point"
+
+
+def management_points(servers: DataFrame) -> DataFrame:
+    """State of every management point that reports clients, one row for each distinct set of role flags.
+
+    ``servers`` has one row per server with lists of roles, clients and connections. The lists are folded within
+    their row, so a server with a million clients costs one pass over its list and no shuffle. Online clients are NULL
+    if no client's status is known; unknown threads don't count as overload.
+    """
+    flags = F.transform(
+        F.filter("roles", lambda r: r["role_name"] == MANAGEMENT_POINT),
+        lambda r: F.struct(r["internet_enabled"].alias("internet_enabled"), r["shared"].alias("shared"), r["ssl_state"].alias("ssl_state")),
+    )
+    online = F.aggregate(
+        "clients", F.lit(None).cast("bigint"), lambda n, c: F.coalesce(n + c["online_status"], n, c["online_status"].cast("bigint"))
+    )
+    on_web_port = lambda c: (F.lower(c["state"]) == "established") & c["local_port"].isin(WEB_PORTS)
+    established = F.aggregate("connections", F.lit(0).cast("bigint"), lambda n, c: n + F.when(on_web_port(c), 1).otherwise(0))
+    threads = F.col("thread_count")
+    return (
+        servers.filter(F.size("clients") > 0)
+        .select(
+            "server_id", "site_code", F.lower("server_name").alias("server_name"), F.explode(F.array_distinct(flags)).alias("role"), "report_time",
+            online.alias("online_clients"), established.alias("connections"), threads.alias("threads"),
+        )
+        .select(
+            "server_id", "site_code", "server_name", "role.*", "report_time", "online_clients", "connections", "threads",
+            (F.coalesce(F.col("threads") >= MAX_AGENT_THREADS, F.lit(False)) | (F.col("connections") >= MAX_CONNECTIONS)).alias("overloaded"),
+        )
+    )
 
 
 def online_clients_per_server(roles: DataFrame, servers: DataFrame, status: DataFrame, role: str) -> DataFrame:

@@ -117,6 +117,11 @@ def blocked_deletions(revisions: DataFrame, targets: DataFrame | None = None, ed
     )
 
 
+def _guard_columns(revisions: DataFrame) -> DataFrame:
+    """What the deletion guards look at, without titles and lists."""
+    return revisions.select("revision_id", "local_update_id", "explicitly_deployable", "update_type", "is_locally_published")
+
+
 def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool = False) -> DataFrame:
     """Revisions to delete for the unblocked ``targets`` (column ``local_update_id``), pooled.
 
@@ -126,15 +131,17 @@ def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool
     revision outside the candidates points to it, and then every candidate
     below a spared one (edges from a higher to a lower id; all edges with
     ``closure``) is spared too. The rest is deleted.
+    """
+    return _plan_deletion(cut_lineage(_guard_columns(revisions)), cut_lineage(revision_edges(revisions)), targets, closure)
 
-    Intermediates used several times (the revision columns, the edge list,
-    the unblocked targets' revisions, the candidates) are checkpointed: they
-    are read back instead of recomputed, and their file sizes let the planner
-    broadcast the small ones.
+
+def _plan_deletion(revs: DataFrame, edges: DataFrame, targets: DataFrame, closure: bool = False) -> DataFrame:
+    """``plan_update_deletion`` over narrow tables of revisions and edges.
+
+    Intermediates used several times are checkpointed: they are read back instead of recomputed, and their file sizes let the
+    planner broadcast the small ones.
     """
     reuse = cut_lineage
-    revs = reuse(revisions.select("revision_id", "local_update_id", "explicitly_deployable", "update_type", "is_locally_published"))
-    edges = reuse(revision_edges(revisions))
     blocked = blocked_deletions(revs, targets.select("local_update_id").distinct(), edges)
     unblocked = blocked.filter(~F.col("blocked")).select("local_update_id")
     own = reuse(revs.join(unblocked, "local_update_id", "left_semi"))
@@ -173,26 +180,24 @@ def plan_update_deletion(revisions: DataFrame, targets: DataFrame, closure: bool
 def purge_updates(revisions: DataFrame, select_targets: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Delete the selected updates under the deletion guards, round after round, until nothing changes.
 
-    Returns (new catalogue, deleted revisions with the round they went in).
-    Each round's state is checkpointed, so a lost executor re-reads a round,
-    not the whole history. Every round deletes at least one revision, so the
-    loop ends after at most as many rounds as there are revisions.
+    Returns (new catalogue, deleted revisions with the round they went in). The rounds work on narrow tables: ids and flags of the
+    revisions left, and the edges between them. A deleted revision's edges go with it, which is what frees
+    the next round's updates. The catalogue itself is read once more at the end, to apply all deletions together.
+    Each round is checkpointed, so a lost executor re-reads a round, not the whole history. Every round
+    deletes at least one revision, so the loop ends after at most as many rounds as there are revisions.
     """
-    current = cut_lineage(revisions)
-    removed = []
+    revs, edges = cut_lineage(_guard_columns(revisions)), cut_lineage(revision_edges(revisions))
+    targets = cut_lineage(select_targets(revisions))
+    rounds = revs.select("revision_id", F.lit(0).alias("round")).limit(0)
     for round_no in itertools.count(1):
-        plan = cut_lineage(plan_update_deletion(current, select_targets(current)).select("revision_id"))
+        plan = cut_lineage(_plan_deletion(revs, edges, targets).select("revision_id", F.lit(round_no).alias("round")))
         if plan.isEmpty():
             break
-        removed.append(cut_lineage(current.join(plan, "revision_id", "left_semi").withColumn("round", F.lit(round_no))))
-        current = cut_lineage(current.join(plan, "revision_id", "left_anti"))
-    if removed:
-        deleted = removed[0]
-        for part in removed[1:]:
-            deleted = deleted.unionByName(part)
-    else:
-        deleted = current.limit(0).withColumn("round", F.lit(0))
-    return without_edges_to(current, deleted), deleted
+        rounds = rounds.unionByName(plan)
+        revs = cut_lineage(revs.join(plan, "revision_id", "left_anti"))
+        edges = cut_lineage(edges.join(plan.withColumnRenamed("revision_id", "parent"), "parent", "left_anti"))
+    deleted = cut_lineage(revisions.join(rounds, "revision_id"))
+    return without_edges_to(revisions.join(rounds, "revision_id", "left_anti"), deleted), deleted
 
 
 def without_edges_to(revisions: DataFrame, deleted: DataFrame) -> DataFrame:

@@ -6,37 +6,49 @@ They produce the same shapes as the landed tables (``file_lines``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SNAPSHOT_SCHEMA = "machine_id bigint, namespace string, class_name string, collected_at timestamp_ntz, properties string"
 
 
+def relative_path(full: Column, base: str) -> Column:
+    """A file's path below the folder ``base``, from its full path or URL."""
+    base = base.rstrip("/")
+    local = base.split("://", 1)[-1] if "://" in base else base
+    full = F.url_decode(full)
+    at = F.instr(full, local + "/")
+    return F.when(at > 0, full.substr(at + F.lit(len(local) + 1), F.length(full))).otherwise(full)
+
+
 def split_file_texts(files: DataFrame, base: str) -> DataFrame:
     """(file_path, line_no, line) from whole-file rows (``_full`` path, ``value`` text).
 
     ``file_path`` is made relative to ``base``; line numbers start at 1 and a
     final line break does not add an empty last line.
     """
-    base = base.rstrip("/")
-    local = base.split("://", 1)[-1] if "://" in base else base
-    full = F.url_decode(F.col("_full"))
-    at = F.instr(full, local + "/")
-    rel = F.when(at > 0, full.substr(at + F.lit(len(local) + 1), F.length(full))).otherwise(full)
     text = F.regexp_replace("value", r"\r?\n$", "")
-    return files.select(rel.alias("file_path"), F.posexplode(F.split(text, r"\r?\n", -1)).alias("_i", "line")).select(
+    return files.select(relative_path(F.col("_full"), base).alias("file_path"), F.posexplode(F.split(text, r"\r?\n", -1)).alias("_i", "line")).select(
         "file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"
     )
 
 
 def read_landed_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """(file_path, line_no, line) for every text file under ``path`` (recursively).
+    """(file_path, line_no, line) for every line of the text files under ``path`` (recursively).
 
-    Each file is read whole and split on line breaks, so line numbers follow
-    the file's own order; ``file_path`` is relative to ``path``.
+    Large files are read by many tasks, each a stretch of the file. The lines of every stretch are counted first, and
+    the lines before a stretch give its first line's number. ``file_path`` is relative to ``path``; a line
+    may end in LF or CR LF, and an empty file has no lines.
     """
-    raw = spark.read.text(path.rstrip("/"), wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return split_file_texts(raw.select(F.col("_metadata.file_path").alias("_full"), "value"), path)
+    raw = spark.read.text(path.rstrip("/"), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+    # Within a task the ids rise by one from line to line. Both uses below read the same list of files, so they see the same ids.
+    lines = raw.select(F.col("_metadata.file_path").alias("_full"), F.col("_metadata.file_block_start").alias("_from"), F.monotonically_increasing_id().alias("_id"), "value")
+    stretches = lines.groupBy("_full", "_from").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_full").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.select("_full", "_from", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(stretches, ["_full", "_from"]).select(
+        relative_path(F.col("_full"), path).alias("file_path"), (F.col("_id") + F.col("_shift")).alias("line_no"), F.regexp_replace("value", r"\r$", "").alias("line")
+    )
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:

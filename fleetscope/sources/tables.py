@@ -17,6 +17,10 @@ FLEET_TABLES = (
     "online_samples",
     "host_snapshots",
     "file_lines",
+    "required_hotfixes",
+    "staged_imports",
+    "site_servers",
+    "state_messages",
 )
 
 

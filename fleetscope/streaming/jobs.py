@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,13 +22,15 @@ from fleetscope.jobs.health import INBOX_BACKLOG_SQL
 from fleetscope.jobs.logs import TRACE_RECORDS_SQL
 from fleetscope.operators.health import inbox_backlog
 from fleetscope.operators.logs import successful_scans
+from fleetscope.operators.update_states import count_states, latest_states, update_messages, with_titles
 from fleetscope.session import state_dir
 from fleetscope.sources.files import split_file_texts
 from fleetscope.sources.tables import read_table
 from fleetscope.sources.trace_log import parse_trace_lines
 
 HOURLY_DELAY = "2 hours"
-STATUS_DELAY = "4 days"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def landed_paths(folder: str, pattern: str) -> str:
@@ -80,6 +83,20 @@ def _run(stream: DataFrame, checkpoint: str, sink: str, transform, mode: str = "
     query.awaitTermination()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Streams started meanwhile keep their state in RocksDB, not in the executors' heap; the session's setting is put back."""
+    before = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, before)
+
+
 def _read_sink(spark: SparkSession, sink: str, ddl: str) -> DataFrame:
     """The sink's batches, or an empty table of the sink's columns before the first batch."""
     try:
@@ -130,20 +147,20 @@ def hourly_online_stream(
 
 
 def status_volume_stream(
-    spark: SparkSession, folder: str, pattern: str, schema, out: str, delay: str = STATUS_DELAY, max_files: int | None = None
+    spark: SparkSession, folder: str, pattern: str, schema, out: str, delay: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Daily message counts per upper-cased component with repeated deliveries removed.
 
-    ``dropDuplicatesWithinWatermark`` keeps each record id for ``delay`` and
-    emits it once; each micro-batch's new messages are counted and appended,
-    so the total per (day, component) is the sum over batches.
+    A repeat may come long after its original, so the ids of all messages stay in the stream's state: by hash over its
+    partitions, on disk in RocksDB, and in the checkpoint. With ``delay`` an id is forgotten once the newest message is
+    that much later, and messages further behind may be dropped. Each micro-batch's new messages are counted and
+    appended; the total per day and component is the sum over batches.
     """
     msgs = landed(spark, folder, pattern, schema, max_files)
-    fresh = (
-        msgs.withColumn("_t", event_time("msg_time"))
-        .withWatermark("_t", delay)
-        .dropDuplicatesWithinWatermark(["record_id"])
-    )
+    if delay:
+        fresh = msgs.withColumn("_t", event_time("msg_time")).withWatermark("_t", delay).dropDuplicatesWithinWatermark(["record_id"])
+    else:
+        fresh = msgs.select("record_id", "msg_time", "component").dropDuplicates(["record_id"])
 
     def count_batch(batch: DataFrame, _):
         return batch.groupBy(F.to_date("msg_time").alias("day"), F.upper("component").alias("component")).agg(
@@ -151,10 +168,25 @@ def status_volume_stream(
         )
 
     sink = f"{out}/sink"
-    _run(fresh, f"{out}/checkpoint", sink, count_batch, mode="append")
+    with _state_on_disk(spark):
+        _run(fresh, f"{out}/checkpoint", sink, count_batch, mode="append")
     return _read_sink(spark, sink, "day date, component string, messages bigint").groupBy("day", "component").agg(F.sum("messages").alias("messages"))
 
 
+def update_compliance_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, max_files: int | None = None) -> DataFrame:
+    """Devices per update and reported state (see ``operators.update_states``) as state messages land, in any order.
+
+    The stream keeps the latest message of every device and update as keyed state and writes each one that changed.
+    Of what was written, the latest again replaces the earlier ones, so a device counts once, in its last state.
+    """
+    latest = latest_states(update_messages(landed(spark, folder, pattern, schema, max_files)))
+    sink = f"{out}/sink"
+    with _state_on_disk(spark):
+        _run(latest, f"{out}/checkpoint", sink, lambda b, _: b, mode="update")
+    rows = _read_sink(spark, sink, "update_id string, machine_id bigint, message_time timestamp_ntz, state_id int")
+    return count_states(latest_states(rows))
+
+
 def scan_matches_stream(spark: SparkSession, folder: str, pattern: str, schema, out: str, max_files: int | None = None) -> DataFrame:
     """Scan-completion records as trace-log files land (each landed file carries whole logs)."""
     lines = landed(spark, folder, pattern, schema, max_files)
@@ -225,6 +257,7 @@ FROM online_samples GROUP BY 1
 
 
 def stream_status_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Daily status messages per component as they land; none is dropped as late."""
     schema = read_table(spark, root, "status_messages").schema
     return status_volume_stream(spark, root, "status_messages.parquet", schema, _state_dir(spark, "status_volume", root))
 
@@ -235,6 +268,13 @@ FROM status_messages GROUP BY 1, 2
 """
 
 
+def stream_update_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """The update compliance report, kept up to date as state messages land."""
+    schema = read_table(spark, root, "state_messages").schema
+    counts = update_compliance_stream(spark, root, "state_messages.parquet", schema, _state_dir(spark, "update_compliance", root))
+    return with_titles(counts, read_table(spark, root, "update_revisions"))
+
+
 def stream_scan_matches(spark: SparkSession, root: str) -> DataFrame:
     schema = read_table(spark, root, "file_lines").schema
     return scan_matches_stream(spark, root, "file_lines.parquet", schema, _state_dir(spark, "scan_matches", root))

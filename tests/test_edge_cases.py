@@ -11,6 +11,7 @@ from fleetscope.operators import imports as imp
 from fleetscope.operators import inventory as inv
 from fleetscope.operators.health import clients_per_management_point
 from fleetscope.plans.readiness import hardware_readiness
+from fleetscope.sources.versions import with_direct_rules
 
 SNAP = "machine_id long, namespace string, class_name string, collected_at timestamp_ntz, properties string"
 T0 = dt.datetime(2026, 6, 1)
@@ -88,12 +89,9 @@ def test_import_apply_and_membership_idempotence(spark):
         [("C1", [("direct", "PC01", 1600, None)])], "collection_id string, rules array<struct<rule_type string, rule_name string, resource_id long, ref_collection_id string>>"
     )
     once = col.add_memberships(colls, reqs, devices, "C1")
-    header, rules = col.rules_snapshot(colls, once)
-    again_colls = header.join(
-        rules.groupBy("collection_id").agg(F.collect_list(F.struct("rule_type", "rule_name", "resource_id", "ref_collection_id")).alias("rules")),
-        "collection_id",
-    )
-    twice = col.add_memberships(again_colls, reqs, devices, "C1")
+    rules = with_direct_rules(col.collection_rules(colls), once)
+    twice = col.add_memberships(colls, reqs, devices, "C1", rules)
+
     def key(df):
         return sorted((r.collection_id, r.resource_id, r.rule_name) for r in df.collect())
 

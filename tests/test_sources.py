@@ -122,3 +122,27 @@ def test_several_trace_records_on_a_line(spark):
     records, quarantine = parse_trace_lines(rows)
     assert sorted((r.line_no, r.message) for r in records.collect()) == [(2, "one"), (2, "two"), (3, 'has file="x"> inside\nand goes on'), (4, "next\nends")]
     assert sorted((r.line_no, r.line) for r in quarantine.collect()) == [(1, "lost"), (6, "<![LOG[never closed"), (6, "lost too")]
+
+
+def test_large_files_are_read_in_stretches(spark, tmp_path):
+    """Line numbers count on over the stretches of a file, whatever their borders cut."""
+    texts = {
+        "iis/big.log": "".join(f"line {i} {'x' * (i % 97)}\r\n" for i in range(20_000)),
+        "iis/open end.log": "one\n\ntwo\rstill two\n\nlast",
+        "small.log": "only\n",
+        "empty.log": "",
+    }
+    for name, text in texts.items():
+        path = tmp_path / "logs" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = files.read_landed_lines(spark, str(tmp_path / "logs"))
+        assert lines.select("line").rdd.getNumPartitions() > 1
+        rows = sorted((r.file_path, r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(name, i + 1, line.removesuffix("\r")) for name, text in texts.items() if text for i, line in enumerate(text.removesuffix("\n").split("\n"))]
+    assert rows == sorted(want)
