@@ -112,7 +112,7 @@ def common_grams(docs: DataFrame, spec: Windows) -> tuple[np.ndarray, int]:
             for _, _, data, offsets in text_slices(batch.column("text")):
                 symbols, _ = spec.symbols(data, offsets)
                 total += len(symbols)
-                parts.append(SliceHasher(symbols).grams(spec.gram)[::step])
+                parts.append(SliceHasher(symbols).grams(spec.gram)[::step].copy())  # a view would keep all grams in memory
             grams, n = np.unique(np.concatenate([*parts, np.zeros(0, dtype=np.uint64)]), return_counts=True)
             often = n > max(4, COMMON_SHARE * n.sum())
             yield pa.RecordBatch.from_arrays(
