@@ -13,7 +13,7 @@ from fleetscope.sources.log_store import lines_of_day, store_lines
 from fleetscope.sources.sinks import write_table
 from fleetscope.sources.tables import Fleet
 from fleetscope.sources.trace_log import RECORD_COLUMNS, parse_trace_lines
-from fleetscope.sources.web_log import REQUEST_COLUMNS, parse_web_lines
+from fleetscope.sources.web_log import REQUEST_COLUMNS, flag_web_lines, parse_web_lines
 
 RECENT_N = 100
 #: Last requests of each file in which one client's requests are looked for.
@@ -73,12 +73,10 @@ TRACE_LOG_INGEST_SQL = TRACE_RECORDS_SQL
 
 
 def web_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Parse web logs by each file's header; writes requests and both quarantines."""
-    requests, bad_files, bad_lines = parse_web_lines(Fleet(spark, root).file_lines)
-    base = output_dir(spark, "web_log_ingest")
-    write_table(bad_files, f"{base}/quarantine_files")
-    write_table(bad_lines, f"{base}/quarantine_lines")
-    return write_table(requests, f"{base}/requests").select(*REQUEST_COLUMNS)
+    """Parse web logs by each file's header, in one pass; requests and both kinds of quarantined lines are partitions of one table."""
+    flagged = flag_web_lines(Fleet(spark, root).file_lines)
+    written = write_table(flagged, output_dir(spark, "web_log_ingest/lines"), ["outcome"])
+    return written.filter("outcome = 'request'").select(*REQUEST_COLUMNS)
 
 
 WEB_REQUESTS_SQL = """
@@ -197,7 +195,7 @@ def stale_scan_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Hosts whose last successful update scan is missing or older than a week before the reporting day."""
     from fleetscope.jobs.settings import AS_OF
 
-    return lg.stale_scan_hosts(_trace_records(spark, root), AS_OF, STALE_SCAN_DAYS)
+    return lg.stale_scan_hosts(Fleet(spark, root).file_lines, _trace_records(spark, root), AS_OF, STALE_SCAN_DAYS)
 
 
 def _stale_sql() -> str:
@@ -205,7 +203,7 @@ def _stale_sql() -> str:
 
     return f"""
 WITH t AS ({TRACE_RECORDS_SQL}),
-h AS (SELECT DISTINCT host FROM t),
+h AS (SELECT DISTINCT split_part(file_path, '/', 2) AS host FROM file_lines WHERE starts_with(file_path, 'clientlogs/')),
 l AS (SELECT host, max(ts) AS last_scan FROM t WHERE contains(lower(message), 'successfully completed scan.') GROUP BY 1)
 SELECT h.host, l.last_scan, CAST(date_diff('day', CAST(l.last_scan AS DATE), DATE '{AS_OF.date().isoformat()}') AS INTEGER) AS days_since
 FROM h LEFT JOIN l ON l.host = h.host

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.session import output_dir
 from fleetscope.sources.sinks import write_table
-from fleetscope.sources.snapshots import SNAPSHOT_COLUMNS, split_snapshots
+from fleetscope.sources.snapshots import SNAPSHOT_COLUMNS, flag_snapshots
 from fleetscope.sources.tables import Fleet
 
 
 def host_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct parsable snapshots written partitioned by class; malformed ones quarantined."""
-    good, bad = split_snapshots(Fleet(spark, root).host_snapshots, materialize=True)
-    base = output_dir(spark, "host_snapshot_load")
-    write_table(bad, f"{base}/quarantine")
-    return write_table(good, f"{base}/snapshots", partition_by=["class_name"]).select(*SNAPSHOT_COLUMNS)
+    """Distinct snapshots, written once: under ``parsed=true`` by class, and malformed ones apart under ``parsed=false``."""
+    flagged = flag_snapshots(Fleet(spark, root).host_snapshots)
+    written = write_table(flagged, f"{output_dir(spark, 'host_snapshot_load')}/snapshots", partition_by=["parsed", "class_name"])
+    return written.filter("parsed = 'true'").select(*SNAPSHOT_COLUMNS)
 
 
 HOST_SNAPSHOT_LOAD_SQL = """

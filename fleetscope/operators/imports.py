@@ -73,11 +73,10 @@ def directory_prefix_check(requests: DataFrame, devices: DataFrame) -> DataFrame
     reqs = requests.filter(F.col("computer_name").isNotNull() & (F.col("computer_name") != "")).withColumn(
         "_k", F.lower("computer_name")
     )
-    lengths = sorted(r[0] for r in reqs.select(F.length("_k")).distinct().collect())
-    names = devices.select(F.lower(F.trim("name")).alias("_n")).filter(F.col("_n").isNotNull())
+    lengths = reqs.agg(F.collect_set(F.length("_k"))).scalar()
+    names = devices.select(F.lower(F.trim("name")).alias("_n"), lengths.alias("_lengths")).filter(F.col("_n").isNotNull())
     cuts = F.filter(
-        F.transform(F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>"),
-                    lambda n: F.when(F.length("_n") >= n, F.col("_n").substr(F.lit(1), n))),
+        F.transform("_lengths", lambda n: F.when(F.length("_n") >= n, F.col("_n").substr(F.lit(1), n))),
         lambda x: x.isNotNull(),
     )
     prefixes = names.select(F.explode(cuts).alias("_k")).distinct().withColumn("has_prefix_match", F.lit(True))

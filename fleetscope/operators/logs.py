@@ -100,9 +100,13 @@ def firewall_state(lines: DataFrame) -> DataFrame:
     )
 
 
-def stale_scan_hosts(records: DataFrame, as_of, days: int) -> DataFrame:
-    """Hosts with trace logs whose last successful scan is missing or older than ``days`` before ``as_of``."""
-    hosts = records.select("host").distinct()
+def stale_scan_hosts(lines: DataFrame, records: DataFrame, as_of, days: int) -> DataFrame:
+    """Hosts with client logs whose last successful scan is missing or older than ``days`` before ``as_of``.
+
+    Hosts come from the paths of the landed ``lines``, so one whose logs hold no readable record is listed too.
+    """
+    logs = lines.filter(F.col("file_path").startswith("clientlogs/"))
+    hosts = logs.select(F.element_at(F.split("file_path", "/"), 2).alias("host")).distinct()
     last = scan_completions(records).groupBy("host").agg(F.max("ts").alias("last_scan"))
     cutoff = ntz_literal(as_of)
     return (

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.session import cut_lineage
-
 SNAPSHOT_COLUMNS = ["machine_id", "namespace", "class_name", "collected_at", "properties"]
 
 
@@ -23,21 +21,16 @@ def parsed_properties(col: str = "properties") -> Column:
     return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
-def split_snapshots(snapshots: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(good, quarantine): distinct rows, system classes (``__*``) dropped.
-
-    ``good`` holds rows whose properties parse as one JSON object; the rest
-    go to ``quarantine`` with the same columns. With ``materialize`` the
-    deduplicated, flagged rows are checkpointed once, so writing both outputs
-    does not repeat the dedupe shuffle and the parse.
-    """
+def flag_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Distinct rows without system classes (``__*``), with ``parsed``: whether the properties are one JSON object."""
     rows = snapshots.select(*SNAPSHOT_COLUMNS).filter(~F.col("class_name").startswith("__")).distinct()
-    flagged = rows.withColumn("_ok", parsed_properties().isNotNull())
-    if materialize:
-        flagged = cut_lineage(flagged)
-    good = flagged.filter("_ok").drop("_ok")
-    bad = flagged.filter(~F.col("_ok")).drop("_ok")
-    return good, bad
+    return rows.withColumn("parsed", parsed_properties().isNotNull())
+
+
+def split_snapshots(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, quarantine) of ``flag_snapshots``."""
+    flagged = flag_snapshots(snapshots)
+    return flagged.filter("parsed").drop("parsed"), flagged.filter("NOT parsed").drop("parsed")
 
 
 def snapshot_class(snapshots: DataFrame, class_name: str, distinct: bool = False) -> DataFrame:

@@ -20,6 +20,8 @@ from tests.oracle import assert_same
 
 CASES = [
     (site_servers.management_point_report, site_servers.MANAGEMENT_POINT_REPORT_SQL),
+    (site_servers.service_endpoints, site_servers.SERVICE_ENDPOINTS_SQL),
+    (site_servers.decode_state_messages, site_servers.DECODE_STATE_MESSAGES_SQL),
     (update_states.update_compliance_report, update_states.UPDATE_COMPLIANCE_REPORT_SQL),
     (deployments.host_deployments, deployments.HOST_DEPLOYMENTS_SQL),
     (compliance.required_hotfix_gaps, compliance.REQUIRED_HOTFIX_GAPS_SQL),
