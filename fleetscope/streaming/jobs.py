@@ -259,7 +259,7 @@ FROM online_samples GROUP BY 1
 def stream_status_volume(spark: SparkSession, root: str) -> DataFrame:
     """Daily status messages per component as they land; none is dropped as late."""
     schema = read_table(spark, root, "status_messages").schema
-    return status_volume_stream(spark, root, "status_messages.parquet", schema, _state_dir(spark, "status_volume", root))
+    return status_volume_stream(spark, root, "status_messages.parquet", schema, _state_dir(spark, "status_volume_by_id", root))
 
 
 STREAM_STATUS_VOLUME_SQL = """
