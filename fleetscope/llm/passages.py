@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.text_arrays import SliceHasher, text_slices, word_bounds, word_hashes
+from fleetscope.llm.text_arrays import SliceHasher, slice_hashes, text_slices, word_bounds
 from fleetscope.session import cut_lineage
 
 #: A gram with more than this share of all grams is common; so at most 1/share are.
@@ -52,7 +52,7 @@ class Windows:
         if not self.words:
             return data, offsets
         starts, ends, word_offsets = word_bounds(data, offsets)
-        return word_hashes(data, starts, ends), word_offsets
+        return slice_hashes(data, starts, ends), word_offsets
 
 
 def _is_common(grams: np.ndarray, common: np.ndarray) -> np.ndarray:

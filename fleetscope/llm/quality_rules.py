@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.boosted_trees import BoostedTrees, fit_boosted_trees
-from fleetscope.llm.text_arrays import SliceHasher, text_slices, word_bounds, word_hashes
+from fleetscope.llm.text_arrays import SliceHasher, slice_hashes, text_slices, word_bounds
 from fleetscope.sources.tables import read_table
 
 FEWEST_WORDS = 50
@@ -81,12 +81,12 @@ def document_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         line_ends = np.sort(np.concatenate([breaks, offsets[1:]]), kind="stable")
         owner = np.repeat(np.arange(rows), _per_text(data == 10, offsets) + 1)
         with_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
-        lines = SliceHasher(data).slices(line_starts, line_ends)[with_word]
+        lines = slice_hashes(data, line_starts[with_word], line_ends[with_word])
         owner = owner[with_word]
         n_lines = np.bincount(owner, minlength=rows)
         n_dup_lines = np.bincount(owner, _repeats(lines, owner)[0], rows).astype(np.int64)
 
-        words = word_hashes(data, starts, ends)
+        words = slice_hashes(data, starts, ends)
         owner = np.repeat(np.arange(rows), n_words)
         distinct = n_words - np.bincount(owner, _repeats(words, owner)[0], rows).astype(np.int64)
         grams = SliceHasher(words).grams(3)

@@ -99,6 +99,8 @@ def scan_history(versions: DataFrame, ledger_path: str, rules: dict[str, tuple[R
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger_path)
     scan_new_blobs(versions, spark.read.schema(LEDGER).parquet(ledger_path), rules).write.mode("append").parquet(ledger_path)
     found = spark.read.schema(LEDGER).parquet(ledger_path).where(F.col("rule_version").isin(list(rules)) & (F.size("findings") > 0))
+    # Two runs at once may both have entered a blob.
+    found = found.dropDuplicates(["blob", "rule_version"])
     by_blob = found.groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings"))
     paths = versions.select("path", F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
     return paths.join(by_blob, "blob", "left").select("path", "blob", F.coalesce("findings", F.array().cast(by_blob.schema["findings"].dataType)).alias("findings"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.groups import connected_groups
-from fleetscope.llm.text_arrays import SliceHasher, scramble, text_slices, word_bounds, word_hashes
+from fleetscope.llm.text_arrays import SliceHasher, scramble, slice_hashes, text_slices, word_bounds
 from fleetscope.session import cut_lineage
 from fleetscope.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def text_shingles(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
     """
     for first, end, data, offsets in text_slices(column):
         starts, ends, at = word_bounds(data, offsets)
-        hasher = SliceHasher(word_hashes(data, starts, ends))
+        hasher = SliceHasher(slice_hashes(data, starts, ends))
         n_words = np.diff(at)
         counts = np.where(n_words > 0, np.maximum(n_words - SHINGLE + 1, 1), 0)
         rows = np.append(0, np.cumsum(counts))

@@ -7,6 +7,7 @@ tokenise and hash all of them at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ import pyarrow as pa
 BASE = 0x5851F42D4C957F2D
 #: Texts are handled in slices of about this many bytes, so working arrays stay small.
 SLICE_BYTES = 2 << 20
+#: Slices of more bytes get a hash of their own.
+LONG_SLICE = 128
 
 _powers: list[np.ndarray] = []
 
@@ -95,11 +98,12 @@ class SliceHasher:
         return scramble((self.sums[size:] - self.sums[:count]) * self.inverse[:count])
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return SliceHasher(data).slices(starts, ends)
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of slices of bytes, whatever their size.
 
-
-def text_keys(column: pa.Array) -> np.ndarray:
-    """One 64-bit hash per text."""
-    parts = [SliceHasher(data).slices(offsets[:-1], offsets[1:]) for _, _, data, offsets in text_slices(column)]
-    return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
+    Some long texts that differ in a regular way have equal polynomials modulo 2**64, so long slices are hashed one by one.
+    """
+    hashes = SliceHasher(data).slices(starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_SLICE):
+        hashes[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return hashes

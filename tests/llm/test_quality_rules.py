@@ -32,6 +32,12 @@ def test_counts_match_plain_python():
     assert document_statistics(pa.array(ODD, pa.string()))[0].tolist() == [by_hand(t) for t in ODD]
 
 
+def test_long_lines_with_letters_exchanged_are_different():
+    line = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    text = "\n".join([line, line.translate(str.maketrans("ab", "ba")), line])
+    assert document_statistics(pa.array([text]))[0].tolist() == [by_hand(text)]
+
+
 def test_whole_table_and_held_out_accuracy(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")

@@ -33,5 +33,13 @@ def test_spans_and_ledger(spark, tmp_path):
         assert spark.read.parquet(ledger).count() == per_blob * len({t or "" for _, t, _ in rows})
 
 
+def test_a_blob_entered_twice_is_reported_once(spark, tmp_path):
+    versions, ledger = spark.createDataFrame([(1, "token = made-up-1")], "path long, text string"), str(tmp_path / "ledger")
+    once = scan_history(versions, ledger).collect()
+    spark.read.parquet(ledger).write.parquet(str(tmp_path / "copy"))
+    spark.read.parquet(str(tmp_path / "copy")).write.mode("append").parquet(ledger)
+    assert once[0]["findings"] and scan_history(versions, ledger).collect() == once
+
+
 def test_empty_history(spark, tmp_path):
     assert scan_history(spark.createDataFrame([], "path long, text string"), str(tmp_path / "ledger")).count() == 0

@@ -93,3 +93,11 @@ def test_shards_of_one_bucket_are_merged():
     whole, split = (earlier_windows(6, shard)(text, offsets, docs).tolist() for shard in (1 << 20, 10))
     assert whole == split
     assert [i for i, x in enumerate(whole) if x] == [1, 2, 3, 20, 21, 22, 23, 24]
+
+
+def test_long_words_with_letters_exchanged_are_different(spark):
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    others = " ".join(f"w{i}" for i in range(49))
+    rows = [(1, f"{word} {others}"), (2, f"{word.translate(str.maketrans('ab', 'ba'))} {others}"), (3, f"{word} {others}")]
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeated_word_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == dict(rows) | {3: ""}
