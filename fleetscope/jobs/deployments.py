@@ -128,3 +128,21 @@ SELECT l.machine_id, l.assignment_id, l.application_name, l.collection_name, d.n
   coalesce(strftime(l.last_compliance_time, '%Y/%m/%d %H:%M:%S'), 'N/A') AS last_reported
 FROM latest l JOIN types t USING (machine_id, assignment_id, application_name, collection_name) LEFT JOIN devices d ON d.machine_id = l.machine_id
 """
+
+
+def deployment_rollout_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each deployment spreads: devices done per day and the share of targeted devices reached."""
+    return dep.rollout_progress(Fleet(spark, root).deployment_results)
+
+
+DEPLOYMENT_ROLLOUT_PROGRESS_SQL = """
+WITH done AS (
+  SELECT assignment_id, machine_id, CAST(min(last_compliance_time) AS DATE) AS day FROM deployment_results
+  WHERE enforcement_state BETWEEN 1000 AND 1999 AND last_compliance_time IS NOT NULL GROUP BY 1, 2),
+days AS (SELECT assignment_id, day, count(*) AS new_devices FROM done GROUP BY 1, 2),
+targets AS (SELECT assignment_id, count(DISTINCT machine_id) AS targeted FROM deployment_results GROUP BY 1)
+SELECT d.assignment_id, d.day, d.new_devices,
+  (SELECT count(*) FROM done x WHERE x.assignment_id = d.assignment_id AND x.day <= d.day) AS done_devices, t.targeted,
+  (SELECT count(*) FROM done x WHERE x.assignment_id = d.assignment_id AND x.day <= d.day) / t.targeted AS share
+FROM days d JOIN targets t ON t.assignment_id = d.assignment_id
+"""

@@ -277,3 +277,20 @@ WITH e AS (
 SELECT upper(trim(host)) AS host, event_time, source, CAST(code AS INTEGER) AS code, detail FROM e
 WHERE trim(host) <> '' AND event_time IS NOT NULL
 """
+
+
+def client_log_error_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Kinds of errors in all client logs; messages that differ only in numbers or GUIDs count together."""
+    return lg.error_patterns(_trace_records(spark, root))
+
+
+CLIENT_LOG_ERROR_PATTERNS_SQL = rf"""
+WITH e AS (
+  SELECT component, host, ts,
+    regexp_replace(regexp_replace(message, '{lg.GUID}', '#', 'g'), '(0[xX][0-9a-fA-F]+)|[0-9]+', '\1' || chr(1), 'g') AS marked
+  FROM ({TRACE_RECORDS_SQL}) WHERE severity = 3)
+SELECT component,
+  trim(regexp_replace(replace(regexp_replace(marked, '(0[xX][0-9a-fA-F]+)' || chr(1), '\1', 'g'), chr(1), '#'), '[ \t\r\n]+', ' ', 'g')) AS pattern,
+  count(*) AS records, count(DISTINCT host) AS hosts, min(ts) AS first_seen, max(ts) AS last_seen
+FROM e GROUP BY 1, 2
+"""

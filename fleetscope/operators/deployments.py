@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import site_of, ts_text
@@ -136,3 +136,19 @@ def host_deployments(results: DataFrame, devices: DataFrame) -> DataFrame:
     return latest.join(devices.select("machine_id", "name"), "machine_id", "left").select(
         *keys, "name", "deployment_types", "latest.enforcement_state", F.coalesce(reported, F.lit("N/A")).alias("last_reported")
     )
+
+
+def rollout_progress(results: DataFrame) -> DataFrame:
+    """Devices that first succeeded in each assignment by day, those done so far and their share of all targeted devices.
+
+    A device counts on the day of its first success; successes without a time are ignored. Results are combined by device first,
+    so the running sums see one row per assignment and day only.
+    """
+    success = F.col("enforcement_state").between(1000, 1999)
+    per_device = results.groupBy("assignment_id", "machine_id").agg(F.min(F.when(success, F.col("last_compliance_time"))).alias("done"))
+    per_day = per_device.groupBy("assignment_id", F.to_date("done").alias("day")).agg(F.count("*").alias("new_devices"))
+    whole = Window.partitionBy("assignment_id")
+    # Devices without a success have no day and come last.
+    so_far = whole.orderBy(F.col("day").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = per_day.select("*", F.sum("new_devices").over(so_far).alias("done_devices"), F.sum("new_devices").over(whole).alias("targeted"))
+    return counted.filter(F.col("day").isNotNull()).withColumn("share", F.col("done_devices") / F.col("targeted"))

@@ -145,3 +145,24 @@ def client_request_load(requests: DataFrame, devices: DataFrame) -> DataFrame:
         F.coalesce(-F.col("busiest.less"), F.lit(0)).cast("bigint").alias("busiest_hour_requests"),
         F.coalesce("machine_ids", F.array().cast("array<bigint>")).alias("machine_ids"),
     )
+
+
+GUID = "[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}"
+#: What lies between two runs of digits, error codes such as 0x80240022 included.
+BEFORE_DIGITS = r"\G((?:0[xX][0-9a-fA-F]++|[^0-9]++)*+)[0-9]+"
+
+
+def error_patterns(records: DataFrame) -> DataFrame:
+    """Errors in client logs by component and pattern: records, hosts, first and last time seen.
+
+    The pattern is the message with ``#`` for every GUID and number; error codes stay, and white space is made even.
+    """
+    numbers = F.regexp_replace(F.regexp_replace("message", GUID, "#"), BEFORE_DIGITS, "$1#")
+    pattern = F.trim(F.regexp_replace(numbers, r"[ \t\r\n]+", " "))
+    return (
+        records.filter(F.col("severity") == 3)
+        .groupBy("component", pattern.alias("pattern"), "host")
+        .agg(F.count("*").alias("records"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+        .groupBy("component", "pattern")
+        .agg(F.sum("records").alias("records"), F.count("host").alias("hosts"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    )
