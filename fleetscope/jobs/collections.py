@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fleetscope.jobs.imports import IMPORT_REQUESTS_SQL
 from fleetscope.jobs.settings import AS_OF_DATE, sql_str
 from fleetscope.operators import collections as col
+from fleetscope.operators import membership
 from fleetscope.session import output_dir, reports_dir
 from fleetscope.sources.import_lists import read_import_lists
-from fleetscope.sources.sinks import write_csv_report
+from fleetscope.sources.sinks import write_csv_report, write_table
 from fleetscope.sources.tables import Fleet
 from fleetscope.sources.versions import VersionedFleet, with_direct_rules, write_version
 
@@ -147,3 +148,12 @@ removable AS (
 SELECT collection_id, resource_id, rule_name FROM r
 WHERE rule_type = 'direct' AND NOT coalesce(lower(rtrim(rule_name)) IN (SELECT k FROM removable), false)
 """
+
+
+def collection_members(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that each collection holds, as far as rules list them; writes them, and the circular collections beside them."""
+    f = Fleet(spark, root)
+    members, circular = membership.collection_members(f.collections, f.devices)
+    base = output_dir(spark, "collection_members")
+    write_table(circular, f"{base}/circular")
+    return write_table(members, f"{base}/members")
