@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm.simhash import bits, fingerprints, normalised
@@ -35,14 +35,33 @@ def _near_fingerprints(windows: DataFrame, items: DataFrame) -> DataFrame:
     return of_windows.join(of_items, ["size", "block", "value"]).where(near).select("doc_id", "start", "size", "item_id").distinct()
 
 
+def _windows_to_compare(found: DataFrame, similarity: float) -> DataFrame:
+    """All windows that share enough of an item's shingles to be that similar: doc_id, item_id, size, start, cut.
+
+    ``found`` has a row for each place of a document with a shingle of an item. The weight that a window shares changes only
+    where one of them enters or leaves it. Windows may be ``cut`` by the end of the text where the item's shingles are in place.
+    """
+    passage = ["doc_id", "item_id", "size", "total"]
+    places = found.groupBy(*passage, "at").agg(F.first("weight").alias("weight"))
+    change = lambda start, weight: F.struct(start.alias("start"), weight.alias("weight"))
+    enters, leaves = change(F.col("at") - F.col("size") + SHINGLE, F.col("weight")), change(F.col("at") + 1, -F.col("weight"))
+    changes = places.select(*passage, F.explode(F.array(enters, leaves)).alias("c")).groupBy(*passage, "c.start").agg(F.sum("c.weight").alias("weight"))
+    by_start = Window.partitionBy(*passage).orderBy("start")
+    shared = changes.select(*passage, "start", F.sum("weight").over(by_start).alias("shared"), F.lead("start").over(by_start).alias("next"))
+    enough = shared.where((F.col("shared") >= similarity * F.col("total") - 1e-6) & (F.col("next") > 0))
+    whole = enough.select("doc_id", "item_id", "size", F.explode(F.sequence(F.greatest("start", F.lit(0)), F.col("next") - 1)).alias("start"), F.lit(False).alias("cut"))
+    in_place = found.groupBy("doc_id", "item_id", "size", (F.col("at") - F.col("item_at")).alias("start")).agg(F.count_distinct("at").alias("n"))
+    in_place = in_place.where(F.col("n") >= 0.4 * (F.col("size") - SHINGLE + 1))
+    return whole.union(in_place.select("doc_id", "item_id", "size", F.greatest("start", F.lit(0)), F.lit(True)))
+
+
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of documents that resemble a benchmark item: doc_id, item_id, start, size (in words), similarity.
 
     A passage is a window as long as the item. Its similarity is the weight of the five-word shingles in both over that
-    of the shingles in either; a shingle of several items weighs less, by their number. The windows to look at
-    are those that hold a run of the item's shingles in place: a window at 0.8 or more shares nearly nine tenths of
-    them, broken by one change at most, so two fifths in place lose none. They are fingerprinted, matched with
-    the fingerprints of all items of that length, and the close ones compared exactly.
+    of the shingles in either; a shingle of several items weighs less, by their number. Every window that shares enough
+    weight is looked at. Fingerprints match windows with all items of that length; as they can miss some of the less
+    similar ones, windows are also compared with the item whose shingles they share.
 
     Words are in lower case, without punctuation at their ends. Items and documents of fewer than five words, null
     texts and null ids match nothing. Items with equal texts are each reported; repeated rows count once.
@@ -51,21 +70,25 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: flo
     items = cut_lineage(items.where("shingles IS NOT NULL").select("item_id", "words", "shingles", F.size("words").alias("size")))
     item_shingles = items.select("item_id", "size", F.posexplode("shingles").alias("item_at", "shingle"))
     weights = item_shingles.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
-    weighted = item_shingles.select("item_id", "shingle").distinct().join(weights, "shingle").groupBy("item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted"))
+    weighted = item_shingles.select("item_id", "shingle").distinct().join(weights, "shingle").groupBy("item_id")
+    weighted = cut_lineage(weighted.agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted"), F.sum("weight").alias("total")))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    found = _with_shingles(texts).select("doc_id", F.posexplode_outer("shingles").alias("at", "shingle")).join(item_shingles, "shingle")
-    in_place = found.groupBy("doc_id", "item_id", "size", (F.col("at") - F.col("item_at")).alias("start")).agg(F.count_distinct("at").alias("n"))
-    starts = in_place.where(F.col("n") >= 0.4 * (F.col("size") - SHINGLE + 1)).select("doc_id", F.struct(F.greatest("start", F.lit(0)).alias("start"), "size").alias("window"))
-    wanted = cut_lineage(starts.groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
+    # Weights join what is found: with them, the items would look too large to be sent to the documents.
+    found = cut_lineage(_with_shingles(texts).select("doc_id", F.posexplode_outer("shingles").alias("at", "shingle")).join(item_shingles, "shingle"))
+    found = found.join(weights, "shingle").join(weighted.select("item_id", "total"), "item_id")
+    compared = cut_lineage(_windows_to_compare(found, similarity))
+    wanted = compared.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size", "cut")).alias("windows"))
 
     cut = lambda column, w, less: F.slice(column, w["start"] + 1, w["size"] - less)
     windows = _with_shingles(texts.join(wanted, "doc_id")).select("doc_id", "words", "shingles", F.explode("windows").alias("w"))
-    windows = windows.select("doc_id", "w.*", cut("words", F.col("w"), 0).alias("words"), F.array_distinct(cut("shingles", F.col("w"), SHINGLE - 1)).alias("shingles"))
+    windows = windows.where("w.cut OR w.start = 0 OR w.start + w.size <= size(words)")
+    windows = windows.select("doc_id", "w.start", "w.size", cut("words", F.col("w"), 0).alias("words"), F.array_distinct(cut("shingles", F.col("w"), SHINGLE - 1)).alias("shingles"))
     windows = cut_lineage(windows.dropDuplicates(["doc_id", "start", "size"]))
 
     simhash = lambda rows, keys: fingerprints(rows.select(*keys, F.posexplode("words").alias("at", "word")), keys)
     pairs = _near_fingerprints(simhash(windows, ["doc_id", "start", "size"]), simhash(items, ["item_id", "size"]))
+    pairs = pairs.union(compared.select("doc_id", "start", "size", "item_id")).distinct()
     both = pairs.join(windows, ["doc_id", "start", "size"]).join(weighted, "item_id")
     weigh = lambda entries: F.aggregate(entries, F.lit(0.0), lambda total, s: total + s["weight"])
     shared = F.filter("weighted", lambda s: F.array_contains("shingles", s["shingle"]))

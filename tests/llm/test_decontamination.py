@@ -59,13 +59,36 @@ def test_same_as_comparing_all_windows(spark):
     for r in contaminated_passages(frame, benchmark).collect():
         found[r["doc_id"], r["item_id"]] = max(found.get((r["doc_id"], r["item_id"]), 0), r["similarity"])
     expected = brute_force(docs, items)
-    clear = {k for k, v in expected.items() if v >= 0.9}
-    assert found.keys() <= expected.keys() and clear <= found.keys() and len(found) >= 0.95 * len(expected)
+    assert found.keys() == expected.keys()
     assert all(v == pytest.approx(expected[k]) for k, v in found.items())
     kept = remove_contaminated_documents(frame, benchmark)
     assert kept.columns == frame.columns and {r["doc_id"] for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in found} | {None}
 
 
+def test_every_window_is_compared(spark):
+    rng = random.Random(4)
+    make = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items = [make(38) for _ in range(60)] + [make(120), "a b c a b c a b c a b c d e f g".split()]
+    docs = [make(9) + item[:35] + make(12) for item in items[:60]]
+    # Two words inserted at the thirds leave no long run in place.
+    docs += [make(3) + items[60][:40] + ["x"] + items[60][40:80] + ["y"] + items[60][80:] + make(3), ["a", "b", "c"] * 4 + items[61] + make(20), items[5], items[5][:35]]
+    of = lambda name, rows: spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{name} long, text string")
+    found = contaminated_passages(of("doc_id", docs), of("item_id", items)).collect()
+    often = Counter(s for w in items for s in shingles(w))
+    expected = {}
+    for d, words_of in enumerate(docs):
+        for i, item in enumerate(items):
+            mine = shingles(item)
+            for start in range(max(1, len(words_of) - len(item) + 1)):
+                window = shingles(words_of[start : start + len(item)])
+                score = sum(1 / often[s] for s in mine & window) / (sum(1 / often[s] for s in mine) + len(window - mine))
+                if score >= 0.8:
+                    expected[d, i, start] = score
+    scores = {(r["doc_id"], r["item_id"], r["start"]): r["similarity"] for r in found}
+    assert scores.keys() ^ expected.keys() == set() and scores == pytest.approx(expected)
+    assert {d for d, _, _ in expected} == set(range(64))
+
+
 def test_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert remove_contaminated_documents(docs, none).count() == 1
