@@ -18,20 +18,15 @@ def app_deployment_status(results: DataFrame, devices: DataFrame) -> DataFrame:
 
     Repeated result rows collapse; an undocumented state code keeps its row with a NULL label.
     """
-    # One shuffle of the large table: the distinct after the join combines repeated rows
-    # map-side (partial aggregation) before its exchange.
+    # Rows are dealt out before they are made distinct: the other way round, each task would first gather
+    # all different rows of its part of the file in memory.
     rows = results.filter(F.col("enforcement_state").isNotNull()).join(
         devices.select("machine_id", F.col("name").alias("machine_name")), "machine_id", "inner"
     )
-    return rows.select(
-        "machine_name",
-        "application_name",
-        "collection_name",
-        "descript",
-        "enforcement_state",
-        map_lookup(ENFORCEMENT_STATES, F.col("enforcement_state")).alias("state_label"),
-        "last_compliance_time",
-    ).distinct()
+    columns = ["machine_name", "application_name", "collection_name", "descript", "enforcement_state", "last_compliance_time"]
+    different = rows.select(*columns).repartition(*columns).distinct()
+    label = map_lookup(ENFORCEMENT_STATES, F.col("enforcement_state")).alias("state_label")
+    return different.select(*columns[:-1], label, columns[-1])
 
 
 def deployment_state_pivot(results: DataFrame) -> DataFrame:

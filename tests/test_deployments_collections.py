@@ -3,6 +3,7 @@ import pytest
 from fleetscope.jobs import collections as cj
 from fleetscope.jobs import deployments as dj
 from fleetscope.jobs import imports as ij
+from fleetscope.operators import deployments
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -32,3 +33,14 @@ CASES = [
 def test_matches_sql(spark, job, sql, sf):
     root = data_dir(sf)
     assert_same(job(spark, root), root, sql)
+
+
+def test_rows_are_dealt_out_before_they_are_made_distinct(spark):
+    columns = "machine_id long, application_name string, collection_name string, descript string, enforcement_state int, last_compliance_time timestamp"
+    row = (1, "app", "all", None, 1000, None)
+    results = spark.createDataFrame([row, row, (1, "app", "all", None, 9999, None), (2, *row[1:]), (1, "app", "all", None, None, None)], columns)
+    report = deployments.app_deployment_status(results, spark.createDataFrame([(1, "pc")], "machine_id long, name string"))
+    found = {(r["machine_name"], r["enforcement_state"], r["state_label"]) for r in report.collect()}
+    assert report.count() == 2 and found == {("pc", 1000, "Success"), ("pc", 9999, None)}
+    steps = report._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION_BY_COL" in steps.split("Join")[0]
