@@ -36,10 +36,10 @@ def _near_fingerprints(windows: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _windows_to_compare(found: DataFrame, similarity: float) -> DataFrame:
-    """All windows that share enough of an item's shingles to be that similar: doc_id, item_id, size, start, cut.
+    """All windows that share enough of an item's shingles to be that similar: doc_id, item_id, size, start.
 
     ``found`` has a row for each place of a document with a shingle of an item. The weight that a window shares changes only
-    where one of them enters or leaves it. Windows may be ``cut`` by the end of the text where the item's shingles are in place.
+    where one of them enters or leaves it. Windows may begin before the text (``start`` is negative then) or end after it.
     """
     passage = ["doc_id", "item_id", "size", "total"]
     places = found.groupBy(*passage, "at").agg(F.first("weight").alias("weight"))
@@ -48,17 +48,15 @@ def _windows_to_compare(found: DataFrame, similarity: float) -> DataFrame:
     changes = places.select(*passage, F.explode(F.array(enters, leaves)).alias("c")).groupBy(*passage, "c.start").agg(F.sum("c.weight").alias("weight"))
     by_start = Window.partitionBy(*passage).orderBy("start")
     shared = changes.select(*passage, "start", F.sum("weight").over(by_start).alias("shared"), F.lead("start").over(by_start).alias("next"))
-    enough = shared.where((F.col("shared") >= similarity * F.col("total") - 1e-6) & (F.col("next") > 0))
-    whole = enough.select("doc_id", "item_id", "size", F.explode(F.sequence(F.greatest("start", F.lit(0)), F.col("next") - 1)).alias("start"), F.lit(False).alias("cut"))
-    in_place = found.groupBy("doc_id", "item_id", "size", (F.col("at") - F.col("item_at")).alias("start")).agg(F.count_distinct("at").alias("n"))
-    in_place = in_place.where(F.col("n") >= 0.4 * (F.col("size") - SHINGLE + 1))
-    return whole.union(in_place.select("doc_id", "item_id", "size", F.greatest("start", F.lit(0)), F.lit(True)))
+    enough = shared.where((F.col("shared") >= similarity * F.col("total") - 1e-6) & F.col("next").isNotNull())
+    return enough.select("doc_id", "item_id", "size", F.explode(F.sequence("start", F.col("next") - 1)).alias("start"))
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of documents that resemble a benchmark item: doc_id, item_id, start, size (in words), similarity.
 
-    A passage is a window as long as the item. Its similarity is the weight of the five-word shingles in both over that
+    A passage is a window as long as the item, or what the text holds of it: at its ends, a window may begin before the text or
+    end after it, as in a text that breaks off within an item. Its similarity is the weight of the five-word shingles in both over that
     of the shingles in either; a shingle of several items weighs less, by their number. Every window that shares enough
     weight is looked at. Fingerprints match windows with all items of that length; as they can miss some of the less
     similar ones, windows are also compared with the item whose shingles they share.
@@ -78,12 +76,12 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: flo
     found = cut_lineage(_with_shingles(texts).select("doc_id", F.posexplode_outer("shingles").alias("at", "shingle")).join(item_shingles, "shingle"))
     found = found.join(weights, "shingle").join(weighted.select("item_id", "total"), "item_id")
     compared = cut_lineage(_windows_to_compare(found, similarity))
-    wanted = compared.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size", "cut")).alias("windows"))
+    wanted = compared.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
 
-    cut = lambda column, w, less: F.slice(column, w["start"] + 1, w["size"] - less)
     windows = _with_shingles(texts.join(wanted, "doc_id")).select("doc_id", "words", "shingles", F.explode("windows").alias("w"))
-    windows = windows.where("w.cut OR w.start = 0 OR w.start + w.size <= size(words)")
-    windows = windows.select("doc_id", "w.start", "w.size", cut("words", F.col("w"), 0).alias("words"), F.array_distinct(cut("shingles", F.col("w"), SHINGLE - 1)).alias("shingles"))
+    first, end = F.greatest("w.start", F.lit(0)), F.least(F.col("w.start") + F.col("w.size"), F.size("words"))
+    within = lambda column, less: F.slice(column, first + 1, end - first - less)
+    windows = windows.select("doc_id", "w.start", "w.size", within("words", 0).alias("words"), F.array_distinct(within("shingles", SHINGLE - 1)).alias("shingles"))
     windows = cut_lineage(windows.dropDuplicates(["doc_id", "start", "size"]))
 
     simhash = lambda rows, keys: fingerprints(rows.select(*keys, F.posexplode("words").alias("at", "word")), keys)
@@ -94,7 +92,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, similarity: flo
     shared = F.filter("weighted", lambda s: F.array_contains("shingles", s["shingle"]))
     others = F.size("shingles") - F.size(shared)
     score: Column = weigh(shared) / (weigh(F.col("weighted")) + others)
-    return both.select("doc_id", "item_id", "start", "size", score.alias("similarity")).where(F.col("similarity") >= similarity)
+    passages = both.select("doc_id", "item_id", F.greatest("start", F.lit(0)).alias("start"), F.size("words").alias("size"), score.alias("similarity"))
+    # In a text shorter than the item, several windows hold the same words.
+    return passages.where(F.col("similarity") >= similarity).dropDuplicates(["doc_id", "item_id", "start", "size"])
 
 
 def remove_contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

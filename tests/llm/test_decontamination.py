@@ -18,6 +18,11 @@ def shingles(w):
     return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
 
 
+def windows(text, size):
+    """Start and words of all windows of a text; at its ends, they hold what is left of them."""
+    return {(max(0, i), len(text[max(0, i) : i + size])): text[max(0, i) : i + size] for i in range(5 - size, len(text) - 4)}.items()
+
+
 def brute_force(docs, items):
     parts = {i: words(t) for i, t in items if len(words(t)) >= 5}
     often = Counter(s for w in parts.values() for s in shingles(w))
@@ -26,8 +31,8 @@ def brute_force(docs, items):
         w = words(text)
         for i, item in parts.items():
             mine = shingles(item)
-            for start in range(max(1, len(w) - len(item) + 1)):
-                window = shingles(w[start : start + len(item)])
+            for _, part in windows(w, len(item)):
+                window = shingles(part)
                 score = sum(1 / often[s] for s in mine & window) / (sum(1 / often[s] for s in mine) + len(window - mine))
                 if score >= 0.8:
                     out[d, i] = max(out.get((d, i), 0), score)
@@ -79,14 +84,25 @@ def test_every_window_is_compared(spark):
     for d, words_of in enumerate(docs):
         for i, item in enumerate(items):
             mine = shingles(item)
-            for start in range(max(1, len(words_of) - len(item) + 1)):
-                window = shingles(words_of[start : start + len(item)])
+            for at, part in windows(words_of, len(item)):
+                window = shingles(part)
                 score = sum(1 / often[s] for s in mine & window) / (sum(1 / often[s] for s in mine) + len(window - mine))
                 if score >= 0.8:
-                    expected[d, i, start] = score
-    scores = {(r["doc_id"], r["item_id"], r["start"]): r["similarity"] for r in found}
+                    expected[d, i, *at] = score
+    scores = {(r["doc_id"], r["item_id"], r["start"], r["size"]): r["similarity"] for r in found}
+    assert len(scores) == len(found)
     assert scores.keys() ^ expected.keys() == set() and scores == pytest.approx(expected)
-    assert {d for d, _, _ in expected} == set(range(64))
+    assert {d for d, *_ in expected} == set(range(64))
+
+
+def test_texts_that_begin_or_end_within_an_item(spark):
+    item, other = [f"w{i}" for i in range(200)], [f"o{i}" for i in range(300)]
+    # Two words inserted at the thirds leave no long run in place.
+    changed = [*item[:65], "x", *item[65:130], "y", *item[130:]]
+    docs = [other + changed[:-14], changed[14:] + other, changed[10:-10], other + changed[:60]]
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    found = contaminated_passages(frame, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == {0, 1, 2}
 
 
 def test_empty_tables(spark):
