@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.text_arrays import SliceHasher, slice_hashes, text_slices, word_bounds
+from fleetscope.llm.text_arrays import SliceHasher, scramble, slice_hashes, text_slices, word_bounds
 from fleetscope.session import cut_lineage
 
 #: A gram with more than this share of all grams is common; so at most 1/share are.
@@ -136,6 +136,36 @@ def _later_copies(docs: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 RUN_FIELDS = {"docs": np.int64, "starts": np.int32, "counts": np.uint16, "anchors": np.uint32, "texts": np.uint64}
+FOUND_FIELDS = {name: RUN_FIELDS[name] for name in ("docs", "starts", "counts", "anchors")}
+
+
+def _pack(name: str, values: np.ndarray) -> bytes:
+    """Values of one field, first the low bytes of all and the high ones last, which compress well; documents as steps from one to the next."""
+    values = np.diff(values, prepend=values.dtype.type(0)) if name == "docs" else np.ascontiguousarray(values)
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpack(name: str, packed: pa.Scalar) -> np.ndarray:
+    kind = np.dtype(RUN_FIELDS[name])
+    planes = np.frombuffer(packed.as_buffer(), dtype=np.uint8).reshape(kind.itemsize, -1)
+    values = np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.cumsum(values) if name == "docs" else values
+
+
+def _packed_groups(key: str, groups: np.ndarray, fields: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per group with its packed fields, from rows sorted by group."""
+    cuts = np.unique(groups, return_index=True)[1]
+    ends = np.append(cuts, len(groups))[1:]
+    columns = [pa.array([_pack(k, v[a:b]) for a, b in zip(cuts, ends, strict=True)], pa.binary()) for k, v in fields.items()]
+    return pa.RecordBatch.from_arrays([pa.array(groups[cuts].astype(np.int32), pa.int32()), *columns], [key, *fields])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], fields: dict[str, type]) -> list[np.ndarray]:
+    parts: dict[str, list[np.ndarray]] = {k: [] for k in fields}
+    for batch in batches:
+        for name in fields:
+            parts[name] += [_unpack(name, x) for x in batch.column(name)]
+    return [np.concatenate(x) for x in parts.values()]
 
 
 def _runs_by_bucket(spec: Windows, buckets: int):
@@ -160,13 +190,8 @@ def _runs_by_bucket(spec: Windows, buckets: int):
             texts[order[later]] = 0
             bucket = (anchors % np.uint64(buckets)).astype(np.int32)
             order = np.lexsort((starts, docs, bucket))
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            used = np.flatnonzero(np.diff(cuts))
-            columns = [pa.array(used, pa.int32())]
-            for values, kind in zip((docs, starts, counts, anchors >> np.uint64(32), texts), RUN_FIELDS.values(), strict=True):
-                values = values[order].astype(kind)
-                columns.append(pa.array([values[cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", *RUN_FIELDS])
+            values = (docs, starts, counts, anchors >> np.uint64(32), texts)
+            yield _packed_groups("bucket", bucket[order], {k: v[order].astype(t) for (k, t), v in zip(RUN_FIELDS.items(), values, strict=True)})
 
     return pack
 
@@ -179,26 +204,33 @@ def _by_document(docs: np.ndarray, **lists: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(docs[cuts], pa.int64()), *columns], ["doc_id", *lists])
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of one bucket: covered ones (no anchors), and those whose anchor has other texts too."""
-    parts: dict[str, list[np.ndarray]] = {k: [] for k in RUN_FIELDS}
-    for batch in batches:
-        for name, kind in RUN_FIELDS.items():
-            parts[name] += [np.frombuffer(x.as_buffer(), dtype=kind) for x in batch.column(name)]
-    docs, starts, counts, keys, texts = (np.concatenate(x) for x in parts.values())
-    covered = texts == 0
-    order, opens, later = _later_copies(docs, texts, keys)
-    opens &= ~covered[order]
-    later |= covered[order]
-    new_anchor = np.append(True, keys[order][1:] != keys[order][:-1])
-    group = np.cumsum(new_anchor) - 1
-    several = np.bincount(group, weights=opens)[group] > 1
-    for rows, is_open in ((order[later], False), (order[~later & several], True)):
-        rows = rows[np.lexsort((starts[rows], docs[rows]))]
-        for part in np.split(rows, range(1 << 20, len(rows), 1 << 20)):
-            lists = {"starts": starts[part], "counts": counts[part].astype(np.int32), "anchors": keys[part].astype(np.int64)}
-            found = _by_document(docs[part], **lists)
-            yield found if is_open else found.set_column(3, "anchors", pa.nulls(len(found), pa.list_(pa.int64())))
+def _meet(buckets: int):
+    """Runs of one bucket, packed by document: covered ones, and open ones, whose anchor has other texts too."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, starts, counts, keys, texts = _unpacked(batches, RUN_FIELDS)
+        covered = texts == 0
+        order, opens, later = _later_copies(docs, texts, keys)
+        opens &= ~covered[order]
+        later |= covered[order]
+        new_anchor = np.append(True, keys[order][1:] != keys[order][:-1])
+        group = np.cumsum(new_anchor) - 1
+        several = np.bincount(group, weights=opens)[group] > 1
+        part = (scramble(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        for rows, is_open in ((order[later], False), (order[~later & several], True)):
+            rows = rows[np.lexsort((starts[rows], docs[rows], part[rows]))]
+            found = _packed_groups("part", part[rows], {k: v[rows] for k, v in zip(FOUND_FIELDS, (docs, starts, counts, keys), strict=True)})
+            yield found.append_column("open", pa.array([is_open] * len(found), pa.bool_()))
+
+    return meet
+
+
+def _runs_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a part, with lists of its runs."""
+    docs, starts, counts, anchors = _unpacked(batches, FOUND_FIELDS)
+    order = np.argsort(docs, kind="stable")
+    for rows in np.split(order, np.searchsorted(docs[order], docs[order][1 << 20 :: 1 << 20])):
+        yield _by_document(docs[rows], starts=starts[rows], counts=counts[rows].astype(np.int32), anchors=anchors[rows].astype(np.int64))
 
 
 def _passages(spec: Windows, shards: int):
@@ -256,18 +288,21 @@ def shared_windows(docs: DataFrame, spec: Windows, index: Index) -> DataFrame:
     common, symbols = common_grams(docs, spec)
     spec = Windows(spec.window, spec.gram, spec.words, common)
     buckets = 1 + int(2 * symbols / (spec.window - spec.gram + 2) / RUNS_PER_BUCKET)
-    fields = ", ".join(f"{k} binary" for k in RUN_FIELDS)
+    binary = lambda fields: ", ".join(f"{k} binary" for k in fields)
     lists = "doc_id long, starts array<int>, counts array<int>"
-    met = docs.mapInArrow(_runs_by_bucket(spec, buckets), f"bucket int, {fields}").groupBy("bucket").applyInArrow(_meet, f"{lists}, anchors array<long>")
-    met = cut_lineage(met)
-
-    still_open = met.where("anchors IS NOT NULL")
-    shards = 1 + (still_open.agg(F.sum(F.size("starts"))).first()[0] or 0) // PASSAGES_PER_SHARD
-    passages = docs.join(_per_document(still_open), "doc_id", "left").mapInArrow(
+    runs = docs.mapInArrow(_runs_by_bucket(spec, buckets), f"bucket int, {binary(RUN_FIELDS)}")
+    # Packed, as a row for each document of each bucket would make far more rows than there are documents.
+    met = cut_lineage(runs.groupBy("bucket").applyInArrow(_meet(buckets), f"part int, {binary(FOUND_FIELDS)}, open boolean"))
+    of_documents = lambda found: found.groupBy("part").applyInArrow(_runs_of_documents, f"{lists}, anchors array<long>")
+
+    still_open = met.where("open")
+    n_open = still_open.agg(F.sum(F.octet_length("starts"))).first()[0] or 0
+    shards = 1 + n_open // np.dtype(FOUND_FIELDS["starts"]).itemsize // PASSAGES_PER_SHARD
+    passages = docs.join(of_documents(still_open), "doc_id", "left").mapInArrow(
         _passages(spec, shards), "shard int, doc_id long, start int, symbols binary"
     )
     compared = passages.groupBy("shard").applyInArrow(_compare(spec, index), lists)
-    both = _per_document(met.where("anchors IS NULL").drop("anchors").unionByName(compared))
+    both = _per_document(of_documents(met.where("NOT open")).drop("anchors").unionByName(compared))
     return docs.join(both, "doc_id", "left")
 
 

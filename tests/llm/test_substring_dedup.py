@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from fleetscope.llm import passages
 from fleetscope.llm.fm_index import WaveletTree
 from fleetscope.llm.substring_dedup import remove_repeated_byte_passages, remove_repeated_word_passages
 from fleetscope.llm.suffix_arrays import earlier_windows, suffix_array
@@ -101,3 +102,16 @@ def test_long_words_with_letters_exchanged_are_different(spark):
     rows = [(1, f"{word} {others}"), (2, f"{word.translate(str.maketrans('ab', 'ba'))} {others}"), (3, f"{word} {others}")]
     kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeated_word_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert kept == dict(rows) | {3: ""}
+
+
+def test_runs_of_many_documents_travel_in_few_rows(spark, monkeypatch):
+    """Not a row for each document of each bucket, which would grow with the square of the corpus."""
+    made, keep = [], passages.cut_lineage
+    monkeypatch.setattr(passages, "cut_lineage", lambda df: made.append(keep(df)) or made[-1])
+    monkeypatch.setattr(passages, "RUNS_PER_BUCKET", 2000)
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghij ", k=300)) for _ in range(150)]
+    rows = [(i, texts[i % 150]) for i in range(300)]
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeated_byte_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {i: t if i < 150 else "" for i, t in rows}
+    assert 1 < made[0].count() < 150
