@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import trimmed_folded
 from fleetscope.operators.imports import MAC_LENGTH, number_devices
+from fleetscope.session import cut_lineage
 
 #: Ids of records that discovery made, not a client, start like this.
 DISCOVERED = "20"
@@ -69,6 +70,8 @@ def import_staged(judged: DataFrame, devices: DataFrame, rules: DataFrame, first
     get one, with the MAC of their first request and ids from ``first_id`` on. All records of an imported name become direct members of
     the request's collection, once each. Nothing changes for other requests, so a second run on the result adds nothing.
     """
+    # Both results need the requests several times, and a run on the results of another would judge them anew each time.
+    judged = cut_lineage(judged)
     imported = judged.filter(F.col("outcome").isin(IMPORTED))
     replaced = judged.filter("outcome = 'replaced'").select("_name").distinct()
     named = devices.withColumn("_name", trimmed_folded("name"))
